@@ -1,0 +1,59 @@
+"""One writer at a time for a table folder, without a lock server."""
+
+import random
+import threading
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from runlore.errors import TableBusyError
+from runlore.sources.storage import Folder
+
+LEASE_SECONDS = 30.0
+RENEWALS_PER_LEASE = 10
+
+
+@contextmanager
+def writer_lease(
+    claims: Folder, wait: bool = False, seconds: float = LEASE_SECONDS
+) -> Iterator[None]:
+    """Hold the right to write for the length of the block.
+
+    A writer keeps renewing a claim file of its own. A claim that has not been renewed for
+    ``seconds`` belongs to a dead process and is ignored, so a restart needs no manual unlocking.
+    A rival that proves to be alive raises ``TableBusyError``, unless ``wait`` is set.
+    """
+    claim = uuid.uuid4().hex
+    released = threading.Event()
+
+    def renew() -> None:
+        while not released.wait(seconds / RENEWALS_PER_LEASE):
+            claims.touch(claim)
+
+    _acquire(claims, claim, wait, seconds)
+    renewer = threading.Thread(target=renew, daemon=True)
+    renewer.start()
+    try:
+        yield
+    finally:
+        released.set()
+        renewer.join()
+        claims.discard(claim)
+
+
+def _acquire(claims: Folder, claim: str, wait: bool, seconds: float) -> None:
+    """Claim first and look second: of two racing writers, at least one sees the other."""
+    first_seen: dict[str, float] = {}
+    while True:
+        claims.touch(claim)
+        renewals = claims.modification_times()
+        now = renewals.pop(claim)
+        rivals = {name: at for name, at in renewals.items() if now - at < seconds}
+        if not rivals:
+            return
+        claims.discard(claim)
+        first_seen = rivals | first_seen
+        if not wait and any(at > first_seen[name] for name, at in rivals.items()):
+            raise TableBusyError(f"Another writer holds {claims.uri}.")
+        time.sleep(random.uniform(0.2, 0.5) * seconds / RENEWALS_PER_LEASE)

@@ -1,5 +1,6 @@
 """Small conveniences for building expressions."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,8 +15,8 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def sql_string(text: str) -> str:
-    """``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a Spark SQL string literal, safe from ``${...}`` substitution too."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def ordered_list(value: str, order: str = "rank") -> Column:

@@ -29,13 +29,19 @@ def load_jobs(workspace: Workspace, jobs: DataFrame) -> DataFrame:
     return workspace.jobs.read()
 
 
+def import_runs(workspace: Workspace, runs: DataFrame) -> DataFrame:
+    """Replace the run table by a history that is typed already, and return it."""
+    runs = conform(runs, schemas.JOB_RUNS)
+    require_filled(runs, schemas.JOB_RUNS)
+    return _replace_runs(workspace, runs)
+
+
 def load_runs(workspace: Workspace, records: DataFrame, jobs: DataFrame) -> DataFrame:
     """Replace the run table by the runs that the valid records describe, and return it."""
     checked = check_records(conform(records, schemas.RUN_RECORDS), jobs)
     invalid = checked.where(f"NOT {IS_VALID}").select("record_id").distinct().count()
     log.log(logging.WARNING if invalid else logging.INFO, "Left out %d invalid records.", invalid)
-    _replace(workspace, workspace.runs, runs_from_records(checked))
-    return workspace.runs.read()
+    return _replace_runs(workspace, runs_from_records(checked))
 
 
 def quarantine_records(workspace: Workspace, records: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -64,6 +70,14 @@ def _replace(workspace: Workspace, table: CatalogTable, rows: DataFrame) -> int:
     return table.overwrite(rows)
 
 
+def _replace_runs(workspace: Workspace, runs: DataFrame) -> DataFrame:
+    _replace(workspace, workspace.runs, runs)
+    history = _history_of(workspace)
+    if history.table.exists():
+        history.start_from(workspace.runs.read(), afresh=True)
+    return workspace.runs.read()
+
+
 class RunHistory:
     """A stored run table into which new and corrected records are merged.
 
@@ -79,10 +93,10 @@ class RunHistory:
         """The runs, each with its ``merge_action``."""
         return self.table.read().select(*schemas.JOB_RUNS.names, "merge_action")
 
-    def start_from(self, runs: DataFrame) -> None:
-        """Store an existing history as the table, unless the table exists."""
+    def start_from(self, runs: DataFrame, afresh: bool = False) -> None:
+        """Store a history as the table; one that exists is kept, unless ``afresh`` is set."""
         with self.table.lease():
-            if not self.table.exists():
+            if afresh or not self.table.exists():
                 untouched = ["bigint(NULL) AS record_id", "'kept' AS merge_action"]
                 self.table.replace(conform(runs, schemas.JOB_RUNS).selectExpr("*", *untouched))
 
@@ -104,3 +118,21 @@ class RunHistory:
         merged, inserted = self.table.upsert(changes), tally.get["inserted"]
         log.info("Inserted %d runs and updated %d.", inserted, merged - inserted)
         return inserted
+
+
+def run_history(workspace: Workspace) -> RunHistory:
+    """The workspace's history for merging into, which begins as its run table if it has one."""
+    history = _history_of(workspace)
+    if workspace.runs.exists():
+        history.start_from(workspace.runs.read())
+    return history
+
+
+def current_runs(workspace: Workspace) -> DataFrame:
+    """The workspace's runs: those last loaded, with all that was merged since."""
+    history = _history_of(workspace)
+    return history.read().drop("merge_action") if history.table.exists() else workspace.runs.read()
+
+
+def _history_of(workspace: Workspace) -> RunHistory:
+    return RunHistory(workspace.spark, workspace.path(f"live/{workspace.runs_table}"))

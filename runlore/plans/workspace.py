@@ -1,6 +1,6 @@
 """Where one installation keeps its tables, documents and indexes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -12,6 +12,7 @@ from runlore.operators.embedding import WORD_COUNTS, Embedder
 from runlore.plans.vector_index import VectorIndex
 from runlore.session import new_folder
 from runlore.sources.catalog import CatalogTable, ensure_schema
+from runlore.sources.storage import Folder
 
 # Marks a chunk table whose changes an index follows by chunk_id.
 CHANGE_TRACKING = {"runlore.changeTracking": "true"}
@@ -45,6 +46,17 @@ class Workspace:
         """Create the workspace's catalog schema if it is absent."""
         ensure_schema(self.spark, self.schema, self.path("tables"))
 
+    def attach(self) -> None:
+        """Register the tables that an earlier session stored, for catalogs that do not persist."""
+        for table in (self.jobs, self.runs, self.quarantine, self.chunks):
+            if Folder(self.spark, table.location).exists():
+                self.ensure_schema()
+                table.ensure()
+
+    def seen_from(self, spark: SparkSession) -> Self:
+        """The same workspace in another session."""
+        return replace(self, spark=spark)
+
     @property
     def documents(self) -> str:
         """The folder of Markdown pages."""
@@ -77,8 +89,8 @@ class Workspace:
         """The vector index. Each embedder has its own, so vector spaces are never mixed."""
         return VectorIndex(self.spark, self.path(f"index/{self.embedder.name}"), self.embedder)
 
-    def _table(self, name: str, schema: StructType, comment: str, **properties: str) -> CatalogTable:
-        location = self.path(f"tables/{name}")
-        return CatalogTable(
-            self.spark, f"{self.schema}.{name}", location, schema, comment, properties
-        )
+    def _table(
+        self, name: str, schema: StructType, comment: str, **properties: str
+    ) -> CatalogTable:
+        qualified, location = f"{self.schema}.{name}", self.path(f"tables/{name}")
+        return CatalogTable(self.spark, qualified, location, schema, comment, properties)

@@ -86,11 +86,15 @@ class KeyedTable:
         if not self.exists():
             return changes.selectExpr("*", "false AS is_stored")
         offered = f"struct({', '.join(revision)})"
-        stored = self.matching(changes).selectExpr(
-            *self.key, f"{offered} AS stored_revision", "NOT deleted AS is_stored"
+        # All rows of a key were written together, so they agree in every revision column.
+        held = f"struct({', '.join(f'max({name}) AS {name}' for name in revision)})"
+        stored = (
+            self.matching(changes)
+            .groupBy(self.key)
+            .agg(F.expr(f"{held} AS stored_revision"), F.expr("any(NOT deleted) AS is_stored"))
         )
         return (
-            changes.join(stored.distinct(), self.key, "left")
+            changes.join(stored, self.key, "left")
             .where(f"stored_revision IS NULL OR {offered} > stored_revision")
             .drop("stored_revision")
             .fillna({"is_stored": False})

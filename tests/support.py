@@ -1,15 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
+import hashlib
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
+from itertools import groupby
 from pathlib import Path
+from unicodedata import category
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from runlore.schemas import TABLES, column_list
 from runlore.session import local_rows
@@ -34,6 +41,46 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping], **defaults: o
     return local_rows(spark, values, column_list(schema))
 
 
+def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Add one Parquet file to each named table of a folder, and return the folder."""
+    for name, rows in tables.items():
+        location = folder / f"{name}.parquet"
+        location.mkdir(parents=True, exist_ok=True)
+        content = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
+        # A running stream must never see a half-written file.
+        pq.write_table(content, location / "_draft")
+        (location / "_draft").rename(location / f"part-{len(list(location.iterdir()))}.parquet")
+    return str(folder)
+
+
+def stored(folder: str, name: str) -> list[dict]:
+    """The rows of a test table, read without Spark."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def word_counts(text: str | None) -> list[float]:
+    """A text's hashed word counts, computed one character at a time."""
+    counts = [0.0] * 256
+    for is_word, letters in groupby((text or "").lower(), lambda c: category(c)[0] in "LN"):
+        if is_word:
+            counts[hashlib.md5("".join(letters).encode()).digest()[3]] += 1
+    return counts
+
+
+def directions(vectors: Mapping[object, list | None], dimensions: int) -> tuple[list, np.ndarray]:
+    """The keys of the usable vectors, and those vectors at length 1."""
+    arrays = {k: np.array(v, float) for k, v in vectors.items() if v and len(v) == dimensions}
+    usable = {k: v for k, v in arrays.items() if np.isfinite(v).all() and v.any()}
+    return list(usable), np.array([v / np.linalg.norm(v) for v in usable.values()])
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def records(rows: DataFrame) -> list[dict]:
     """All rows as plain dictionaries, with times in UTC."""
     return rows.toArrow().to_pylist()

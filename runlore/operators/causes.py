@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runlore.functions.text import error_signature
 from runlore.operators.components import connected_components, links_by_shared_key
-from runlore.operators.joins import lookup
+from runlore.operators.joins import salted_lookup
 from runlore.operators.run_stats import IS_FAILED, runs_with_errors
 from runlore.session import materialize
 
@@ -68,7 +68,8 @@ def error_families(runs: DataFrame) -> DataFrame:
         F.expr("count(*) AS family_size"),
         F.expr("sum(occurrences) AS family_occurrences"),
     )
-    return lookup(members, families, ["component"], spread_by="node").drop("component", "node")
+    related = salted_lookup(members, families, ["component"], spread_by="node")
+    return related.drop("component", "node")
 
 
 def _one_word_blanked(signatures: DataFrame) -> DataFrame:
@@ -115,5 +116,5 @@ def co_failure_groups(runs: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
     )
-    grouped = lookup(members, groups, ["component"], spread_by="node")
+    grouped = salted_lookup(members, groups, ["component"], spread_by="node")
     return grouped.selectExpr("node AS job_id", "group_id", "group_size")

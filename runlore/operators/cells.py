@@ -23,6 +23,7 @@ ENTRIES_PER_CELL = 512
 MAX_CENTRE_ELEMENTS = 1 << 23
 # The most queries, and the most entries, that one group is meant to hold.
 TILE_ROWS = 16_384
+TILES_PER_TASK = 8
 
 # Given some queries and their cosines with all centres, which cells each should visit.
 CellChooser = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
@@ -59,8 +60,10 @@ class CellIndex:
         A cell with many entries or many visitors is cut into tiles on both sides, so that no
         group is large however the vectors crowd.
         """
-        search, entry_columns = self.search, self.entries.drop("cell").columns
-        tiling = F.broadcast(self._tiling(queries, choose))
+        spark, search = queries.sparkSession, self.search
+        entry_columns = self.entries.drop("cell").columns
+        parts = self._tiling(queries, choose)
+        tiling = F.broadcast(spark.createDataFrame(parts))
         visitors = self._route(queries, choose, queries.columns).join(tiling, "cell")
         visitors = visitors.selectExpr(
             "cell",
@@ -81,17 +84,21 @@ class CellIndex:
             return search.hits(queries, entries.select(entry_columns))
 
         tile = ["cell", "query_part", "entry_part"]
-        tiles = visitors.groupBy(tile).cogroup(residents.groupBy(tile))
+        # The work is in comparing, so tasks are sized by tiles and not merged by their bytes.
+        tile_count = np.dot(parts["query_parts"], parts["entry_parts"].cast("int64"))
+        cores = spark.sparkContext.defaultParallelism
+        tasks = int(max(1, min(tile_count, cores), tile_count // TILES_PER_TASK))
+        asking = visitors.repartition(tasks, *tile).groupBy(tile)
+        answering = residents.repartition(tasks, *tile).groupBy(tile)
         schema = search.hit_columns(queries, self.entries.drop("cell"))
-        return search.rank(tiles.applyInArrow(match, schema))
+        return search.rank(asking.cogroup(answering).applyInArrow(match, schema))
 
-    def _tiling(self, queries: DataFrame, choose: CellChooser) -> DataFrame:
+    def _tiling(self, queries: DataFrame, choose: CellChooser) -> pa.Table:
         """For each visited cell, into how many parts its queries and its entries are cut."""
         visits = self._route(queries, choose, ["k"]).groupBy("cell").count().toArrow()
         cell, visitors = (column.to_numpy() for column in visits.columns)
         parts = np.ceil(np.stack([visitors, self.sizes[cell]]) / TILE_ROWS).astype(np.int32)
-        tiling = pa.table({"cell": cell, "query_parts": parts[0], "entry_parts": parts[1]})
-        return queries.sparkSession.createDataFrame(tiling)
+        return pa.table({"cell": cell, "query_parts": parts[0], "entry_parts": parts[1]})
 
     def _route(self, queries: DataFrame, choose: CellChooser, columns: list[str]) -> DataFrame:
         """The given columns of each usable query, once for every ``cell`` that it visits."""
@@ -113,7 +120,8 @@ class CellIndex:
 
 def _without_surplus_copies(entries: DataFrame, search: Search) -> DataFrame:
     """Of entries with one and the same vector, only the ``k`` lowest keys can ever be hits."""
-    same_vector = [F.xxhash64("embedding"), "embedding"]
+    # A 128-bit fingerprint sorts much faster than the vector itself.
+    same_vector = [F.expr(f"xxhash64({seed}, embedding)") for seed in (0, 1)]
     if search.one_per_group:
         entries = first_per_group(entries, [*same_vector, search.entry_key[0]], search.entry_key)
     return top_per_group(entries, same_vector, search.entry_key, search.k).drop("rank")

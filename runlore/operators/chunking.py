@@ -5,6 +5,7 @@ the UTF-8 text from its start every time, which is quadratic in the length of a
 Lengths and offsets count code points.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -91,8 +92,8 @@ def chunk_on_newlines(
     return (
         rows.select(*others, F.explode(F.array(parts)).alias("parts"))
         .selectExpr("*", f"explode(array({ends})) AS ends")
-        .selectExpr("*", f"posexplode(filter({spans}, s -> s.content != '')) AS (chunk_index, span)")
-        .select(*others, "chunk_index", "span.*")
+        .selectExpr("*", f"posexplode(filter({spans}, s -> s.content != '')) AS (chunk_index, s)")
+        .select(*others, "chunk_index", "s.*")
     )
 
 
@@ -151,8 +152,22 @@ def chunk_changes(
         .selectExpr(
             "file_name AS source_file",
             "chunk_index",
-            "CASE '' WHEN old THEN 'insert' WHEN new THEN 'delete' ELSE 'update' END AS change_type",
+            "if(old = '', 'insert', if(new = '', 'delete', 'update')) AS change_type",
             "nullif(old, '') AS old_content",
             "nullif(new, '') AS new_content",
         )
     )
+
+
+def change_feed(old: DataFrame, new: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The changes that turn one table of chunks into another, judged by the ``values`` columns.
+
+    Each has a ``chunk_id``, a ``change_type`` and the new values, which are null for a delete. Of
+    the old table only digests are shuffled.
+    """
+    digest = f"unhex(sha2(to_json(struct({', '.join(values)})), 256))"
+    wanted = new.selectExpr("chunk_id", *values, f"{digest} AS wanted")
+    held = old.selectExpr("chunk_id", f"{digest} AS held")
+    change_type = "nvl2(held, nvl2(wanted, 'update_postimage', 'delete'), 'insert') AS change_type"
+    differing = wanted.join(held, "chunk_id", "full").where("NOT wanted <=> held")
+    return differing.selectExpr("chunk_id", change_type, *values)

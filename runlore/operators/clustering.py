@@ -11,14 +11,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlore.functions.vectors import row_blocks, to_matrix, to_vectors, usable_rows, vector_sum
+from runlore.functions.vectors import (
+    row_blocks,
+    to_matrix,
+    to_vectors,
+    unit_rows,
+    usable_rows,
+    vector_sum,
+)
 from runlore.schemas import column_list
+from runlore.session import materialize
 
 # The most vector elements fetched as a sample (128 MB of doubles).
 MAX_SAMPLE_ELEMENTS = 1 << 24
 # The most multiplications spent on that sample; beyond it, the cluster does the fitting.
 MAX_SAMPLE_WORK = 10**11
 MAX_PASSES = 100
+# A table much larger than this settles its cells on so many of its rows first.
+REHEARSAL_ROWS = 2_000_000
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -65,20 +75,45 @@ def settled_cells(
     Each centre is exactly the mean of its cell, and at most ``unsettled_share`` of the entries
     lie nearer to another one.
     """
-    dividers = rough_centres(entries, entries.count(), dimensions, cells, per_cell=512, passes=60)
-    centres, _ = _refine(entries, dividers, dividers)
+    count = entries.count()
+    dividers = rough_centres(entries, count, dimensions, cells, per_cell=1024, passes=60)
+    if count > 4 * REHEARSAL_ROWS:
+        rehearsal = materialize(entries.select("embedding").sample(REHEARSAL_ROWS / count, seed=0))
+        _, dividers = _settle(rehearsal, dividers, unsettled_share / 4)
+    dividers, centres = _settle(entries, dividers, unsettled_share)
+    return with_cells(entries, dividers, centres), centres
+
+
+def _settle(
+    vectors: DataFrame, dividers: np.ndarray, unsettled_share: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Refine until few vectors move; returns the points that divide the cells, and their means."""
+    centres, _ = _refine(vectors, dividers, dividers)
     for _ in range(MAX_PASSES):
         if np.allclose(centres, dividers, rtol=0, atol=1e-7):
             break
-        following, unsettled = _refine(entries, centres, dividers)
+        following, unsettled = _refine(vectors, centres, dividers)
         if unsettled <= unsettled_share:
             break
         dividers, centres = centres, following
-    return with_cells(entries, dividers, centres), centres
+    return dividers, centres
+
+
+def cells_near(vectors: DataFrame, centres: np.ndarray, depth: int) -> list[int]:
+    """The cells that are among the ``depth`` nearest for at least one of the vectors."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, points = usable_rows(batch, centres.shape[1])
+            nearest_first = np.argsort(-points @ unit_rows(centres).T, axis=1)
+            yield pa.record_batch({"cell": np.unique(nearest_first[:, :depth])})
+
+    chosen = vectors.select("embedding").mapInArrow(choose, "cell bigint").distinct()
+    return sorted(cell for (cell,) in chosen.collect())
 
 
 def with_cells(entries: DataFrame, dividers: np.ndarray, centres: np.ndarray) -> DataFrame:
-    """Add each usable entry's ``cell``, its nearest divider, and its ``distance`` to that centre."""
+    """Add each usable entry's ``cell``, by the nearest divider, and ``distance`` to its centre."""
     shared = entries.sparkSession.sparkContext.broadcast((dividers, centres))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlore.operators.joins import lookup
-from runlore.session import materialize, materialize_counted
+from runlore.operators.joins import lookup, salted_lookup
+from runlore.session import materialize, materialize_counted, stage
 
 # A graph that has shrunk to this many links (8 MB) is finished in one task.
 LINKS_PER_TASK = 500_000
@@ -26,7 +26,7 @@ def links_by_shared_key(members: DataFrame, key: list[str], node: str) -> DataFr
         .where("a < highest")
         .drop("highest")
     )
-    spokes = lookup(members, hubs, key, spread_by=node)
+    spokes = lookup(members, stage(hubs), key, spread_by=node)
     return spokes.selectExpr("a", f"{node} AS b").where("a != b")
 
 
@@ -46,7 +46,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     labels = materialize(links.coalesce(1).mapInArrow(_label, "node bigint, component bigint"))
     for parents in reversed(merges):
         of_parent = labels.withColumnRenamed("node", "parent")
-        labelled = lookup(parents, of_parent, ["parent"], spread_by="node", how="left")
+        labelled = salted_lookup(parents, of_parent, ["parent"], spread_by="node", how="left")
         labels = materialize(labelled.selectExpr("node", "nvl(component, parent) AS component"))
     return labels
 
@@ -68,7 +68,8 @@ def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
 def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
     """The links between the parents of each link's ends."""
     for end, other in (("a", "b"), ("b", "a")):
-        joined = lookup(links, parents.withColumnRenamed("node", end), [end], spread_by=other)
+        of_end = parents.withColumnRenamed("node", end)
+        joined = salted_lookup(links, of_end, [end], spread_by=other)
         links = joined.selectExpr(f"parent AS {end}", other)
     return links
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from runlore.functions.columns import ColumnOrName
 from runlore.functions.vectors import to_vectors
-from runlore.operators.joins import lookup
+from runlore.operators.joins import salted_lookup
 from runlore.schemas import VECTOR
+from runlore.session import spread
 
 WORD_BUCKETS = 256
 _WORD = re.compile(r"[^\W_]+")
@@ -48,11 +49,11 @@ class Embedder:
 
 
 def hashed_words(texts: pa.Array, buckets: int) -> np.ndarray:
-    """One number for each word of each text: the text's position times ``buckets``, plus the word's
-    bucket. Words are runs of letters and digits in lower case; the first four bytes of a word's
-    MD5 choose its bucket.
+    """For each word of each text: the text's position times ``buckets``, plus the word's bucket.
 
-    Arrow splits at blanks and finds the distinct pieces, so Python sees each spelling once.
+    Words are runs of letters and digits in lower case, and the first four bytes of a word's MD5
+    choose its bucket. Arrow splits at blanks and finds the distinct pieces, so Python sees each
+    spelling only once.
     """
 
     def bucket(word: str) -> int:
@@ -110,12 +111,8 @@ def with_embedding(rows: DataFrame, text: str, embedder: Embedder = WORD_COUNTS)
 
 
 def with_costly_embedding(rows: DataFrame, key: str, text: str, embedder: Embedder) -> DataFrame:
-    """Like ``with_embedding``, for a model that costs more than a shuffle.
-
-    Each distinct text is embedded once, and the texts are spread evenly over the cluster.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Like ``with_embedding``, for a model that costs more than a shuffle: once per text."""
     digested = rows.selectExpr("*", f"unhex(sha2(coalesce({text}, ''), 256)) AS digest")
     distinct = digested.select("digest", text).dropDuplicates(["digest"])
-    vectors = with_embedding(distinct.repartition(partitions), text, embedder).drop(text)
-    return lookup(digested, vectors, ["digest"], spread_by=key).drop("digest")
+    vectors = with_embedding(spread(distinct), text, embedder).drop(text)
+    return salted_lookup(digested, vectors, ["digest"], spread_by=key).drop("digest")

@@ -9,18 +9,18 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlore.operators.joins import lookup
 from runlore.operators.requests import each_once, request_hour
 from runlore.operators.run_stats import HAS_VERDICT, IS_BAD, IS_TIMED_SUCCESS
-from runlore.session import materialize
+from runlore.session import stage
 
 # What is known about a run when it starts, besides its job, and may change its risk.
 CIRCUMSTANCES = {"trigger": "coalesce(triggered_by, '')", "day_part": "hour(start_time) div 4"}
 # The number of expected failures at which a circumstance's effect is half believed.
-CIRCUMSTANCE_EVIDENCE = 50
+EVIDENCE = 50
 
 WEEK_HOURS = 7 * 24
 HISTORY_WEEKS = 9
@@ -40,7 +40,7 @@ def predict_run_failure(runs: DataFrame, cutoff: datetime) -> DataFrame:
         *(f"{value} AS {name}" for name, value in CIRCUMSTANCES.items()),
     )
     training, upcoming = _split_at(outcomes, cutoff)
-    tallies = materialize(
+    tallies = stage(
         training.groupBy("job_id", *CIRCUMSTANCES).agg(
             F.expr("count(*) AS runs"), F.expr("count_if(failed) AS failures")
         )
@@ -52,20 +52,17 @@ def predict_run_failure(runs: DataFrame, cutoff: datetime) -> DataFrame:
     job_rates = per_job.selectExpr(
         "job_id", f"(failures + {usual_rate * weight}D) / (runs + {weight}D) AS job_rate"
     )
-    expected = lookup(tallies, job_rates, ["job_id"], spread_by="trigger")
+    expected = tallies.join(job_rates, "job_id")
+    factor = f"(sum(failures) + {EVIDENCE}) / (sum(runs * job_rate) + {EVIDENCE})"
     scored = lookup(upcoming, job_rates, ["job_id"], spread_by="run_id", how="left")
     risk = f"coalesce(job_rate, {usual_rate}D)"
     for name in CIRCUMSTANCES:
-        seen, foreseen = (f"(sum({c}) + {CIRCUMSTANCE_EVIDENCE})" for c in _SEEN_AND_FORESEEN)
-        factors = expected.groupBy(name).agg(F.expr(f"{seen} / {foreseen} AS {name}_factor"))
-        scored = scored.join(factors, name, "left")
+        factors = stage(expected.groupBy(name).agg(F.expr(f"{factor} AS {name}_factor")))
+        scored = lookup(scored, factors, [name], spread_by="run_id", how="left")
         risk += f" * coalesce({name}_factor, 1)"
     return scored.selectExpr("run_id", "job_id", "failed", f"least({risk}, 1) AS probability")
 
 
-_SEEN_AND_FORESEEN = ("failures", "runs * job_rate")
-
-
 def _failure_prior(per_job: DataFrame) -> tuple[float, float]:
     """The mean failure rate of jobs, and the number of runs that this knowledge is worth.
 
@@ -88,14 +85,13 @@ def predict_run_duration(jobs: DataFrame, runs: DataFrame, cutoff: datetime) ->
     is expected to behave like the typical job of its type, or failing that like the typical run.
     """
     training, upcoming = _split_at(runs.where(IS_TIMED_SUCCESS), cutoff)
-    middle = "percentile_approx(duration_seconds, array(0.49D, 0.51D), 1000)"
     per_job = training.groupBy("job_id").agg(
-        F.expr("count(*) AS runs"), F.expr(f"sqrt(double({middle}[0]) * {middle}[1]) AS of_job")
+        F.expr("count(*) AS runs"), _median("duration_seconds").alias("of_job")
     )
     typed = jobs.selectExpr("job_id", "lower(job_type) AS job_type")
-    known = materialize(per_job.join(typed, "job_id", "full"))
-    (overall,) = known.where("runs > 0").selectExpr("percentile(round(of_job), 0.5, runs)").first()
-    per_type = known.groupBy("job_type").agg(F.expr("percentile_approx(of_job, 0.5) AS of_type"))
+    known = stage(per_job.join(typed, "job_id", "full"))
+    (overall,) = known.where("runs > 0").select(_median("of_job", weight="runs")).first()
+    per_type = known.groupBy("job_type").agg(_median("of_job").alias("of_type"))
     usual = lookup(known, per_type, ["job_type"], spread_by="job_id", how="left").selectExpr(
         "job_id", "coalesce(of_job, of_type) AS seconds"
     )
@@ -107,6 +103,16 @@ def predict_run_duration(jobs: DataFrame, runs: DataFrame, cutoff: datetime) ->
     )
 
 
+def _median(seconds: str, weight: str = "1") -> Column:
+    """Aggregate to the median of positive values, taken at four significant digits.
+
+    The aggregate keeps a count per distinct value, so the rounding bounds its size. Unlike a
+    sketch, it gives the same model however the history is partitioned.
+    """
+    unit = f"power(10, greatest(floor(log10({seconds})) - 3, 0))"
+    return F.expr(f"percentile(rint({seconds} / {unit}) * {unit}, 0.5, {weight})")
+
+
 def _split_at(runs: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     is_earlier = F.col("start_time") < cutoff
     return runs.where(is_earlier), runs.where(~is_earlier)

@@ -23,17 +23,27 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per key; ``how`` is inner or left.
 
-    A small dimension is broadcast. Otherwise the facts of each hot key are salted over as many
-    partitions as their share deserves, and the dimension's row is repeated for each. The salt is
-    a hash of ``spread_by``, a column that varies within a key, so a retried task sends every row
-    to the same place again.
+    A small dimension is broadcast and a large one joined with salt. Its size is judged by the files
+    that it is read from, so pass a computed one through ``session.stage`` first.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
+    return salted_lookup(facts, dimension, on, spread_by, how)
+
+
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, on: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``lookup`` for a dimension that grows with the facts and is therefore never broadcast.
+
+    The facts of each hot key are spread over as many partitions as their share deserves, and the
+    dimension's row is repeated for each. The salt is a hash of ``spread_by``, a column that varies
+    within a key, so a retried task sends every row to the same place again.
+    """
     key_hash = f"xxhash64({', '.join(on)})"
     salts = _salts_of_hot_keys(facts, key_hash)
     if not salts:
-        return facts.join(dimension, on, how)
+        return facts.join(dimension.hint("merge"), on, how)
     pairs = ", ".join(f"{key}L, {count}" for key, count in salts.items())
     salt_count = f"coalesce(try_element_at(map({pairs}), {key_hash}), 1)"
     salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salt_count})) AS salt")
@@ -42,7 +52,7 @@ def lookup(
     repeated = dimension.withColumns(same_types).selectExpr(
         "*", f"explode(sequence(0, {salt_count} - 1)) AS salt"
     )
-    return salted.join(repeated, [*on, "salt"], how).drop("salt")
+    return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def _salts_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
@@ -50,7 +60,7 @@ def _salts_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tracked = min(partitions, HOT_KEYS_TRACKED)
     total, frequent = facts.selectExpr(
-        "count(*)", f"approx_top_k({key_hash}, {tracked}, {10 * tracked})"
+        "count(*)", f"approx_top_k({key_hash}, {tracked}, {10 * HOT_KEYS_TRACKED})"
     ).first()
     shares = {key: math.ceil(count * partitions / total) for key, count in frequent}
     return {key: share for key, share in shares.items() if share > 1}

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from runlore.functions.vectors import row_blocks, to_matrix, to_vectors, unit_rows, vector_sum
 from runlore.operators.embedding import Embedder, hashed_words
+from runlore.session import spread
 
 BUCKETS = 4096
 # Directions carried along beyond those kept, which makes the kept ones converge sooner.
 SPARE_DIRECTIONS = 16
+# Every task returns a whole matrix, so it should get at least this much stored text.
+MIN_TEXT_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,7 @@ class LatentSpace:
     @classmethod
     def learn(cls, texts: DataFrame, dimensions: int = 64, passes: int = 2) -> Self:
         """Fit the space to a DataFrame with one text column."""
+        texts = spread(texts, MIN_TEXT_BYTES)
         text_counts = _count_texts_per_bucket(texts)
         total = max(text_counts[BUCKETS], 1)
         rarity = np.log((total + 1) / (text_counts[:BUCKETS] + 0.5))

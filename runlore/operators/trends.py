@@ -1,6 +1,6 @@
 """The run history over time: daily health, active jobs, concurrency and drifting durations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlore.functions.columns import percentiles
@@ -10,6 +10,7 @@ from runlore.operators.run_stats import IS_TIMED_SUCCESS, RECENT_RUNS, recent_ru
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 SKETCH_BITS = 15
 CONCURRENCY_SLOT_SECONDS = 600
+_WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def daily_run_health(jobs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -120,14 +121,25 @@ def duration_regressions(
         .groupBy("job_id", "duration_seconds")
         .agg(F.expr("sum(recent) AS recent"), F.expr("sum(earlier) AS earlier"))
     )
+    places = [
+        f"sum({part}) OVER (PARTITION BY job_id ORDER BY duration_seconds {frame}) AS {part}_{name}"
+        for part in ("recent", "earlier")
+        for name, frame in (("so_far", "ROWS UNBOUNDED PRECEDING"), ("total", _WHOLE_GROUP))
+    ]
     return (
-        histogram.groupBy("job_id")
-        .agg(
-            F.expr("sum(earlier) AS earlier_runs"),
-            F.expr("percentile(duration_seconds, 0.5, recent) AS recent_median_sec"),
-            F.expr("percentile(duration_seconds, 0.5, earlier) AS earlier_median_sec"),
-        )
+        histogram.selectExpr("*", *places)
+        .groupBy("job_id")
+        .agg(F.expr("sum(earlier) AS earlier_runs"), _median("recent"), _median("earlier"))
         .where(f"earlier_runs >= {n}")
         .selectExpr("*", "recent_median_sec / earlier_median_sec AS ratio")
         .selectExpr("*", f"ratio >= {slower_ratio} AS slower")
     )
+
+
+def _median(part: str) -> Column:
+    """The mean of the durations at which a running count reaches and passes half its total."""
+    low, high = (
+        f"min(duration_seconds) FILTER (WHERE 2 * {part}_so_far {reaches} {part}_total)"
+        for reaches in (">=", ">")
+    )
+    return F.expr(f"{low} / 2 + {high} / 2 AS {part}_median_sec")

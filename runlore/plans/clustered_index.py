@@ -1,0 +1,47 @@
+"""A copy of a vector index laid out in cells, so that a search needs to read only a few."""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runlore import schemas
+from runlore.functions.vectors import to_matrix
+from runlore.operators.clustering import cells_near, settled_cells
+from runlore.session import local_rows
+
+_ENTRIES = f"{schemas.column_list(schemas.INDEX)}, distance double, cell int"
+_CENTRES = "cell int, centre array<double>"
+
+
+@dataclass(frozen=True)
+class ClusteredIndex:
+    """Entries in one folder per ``cell`` of similar vectors, beside a table of the centres."""
+
+    spark: SparkSession
+    path: str
+    dimensions: int
+
+    def build(self, index: DataFrame, cells: int = 32) -> None:
+        """Cluster an index's usable entries and store them at a path that is still unused."""
+        placed, centres = settled_cells(index.select(schemas.INDEX.names), self.dimensions, cells)
+        placed.hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{self.path}/entries")
+        numbered = local_rows(self.spark, list(enumerate(centres.tolist())), _CENTRES)
+        numbered.coalesce(1).write.parquet(f"{self.path}/centres")
+
+    def read(self) -> DataFrame:
+        """All entries, each with its ``cell`` and its ``distance`` from that cell's centre."""
+        return self.spark.read.schema(_ENTRIES).parquet(f"{self.path}/entries")
+
+    def centres(self) -> np.ndarray:
+        """The centre of each cell, in order."""
+        stored = self.spark.read.schema(_CENTRES).parquet(f"{self.path}/centres")
+        return to_matrix(stored.toArrow().sort_by("cell")["centre"], self.dimensions)
+
+    def near(self, queries: DataFrame, depth: int = 4) -> DataFrame:
+        """The entries in the ``depth`` cells nearest to each query's ``embedding``.
+
+        The folders of all other cells are not read.
+        """
+        return self.read().where(F.col("cell").isin(cells_near(queries, self.centres(), depth)))

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlore import schemas
@@ -10,6 +10,7 @@ from runlore.errors import IntegrityError
 from runlore.functions.tags import default_tags
 from runlore.operators.records import IS_VALID, check_records, runs_from_records
 from runlore.plans.workspace import Workspace
+from runlore.session import RowCounter
 from runlore.sources.catalog import CatalogTable
 from runlore.sources.keyed_table import KeyedTable
 from runlore.sources.tables import conform, require_count, require_filled
@@ -38,7 +39,9 @@ def import_runs(workspace: Workspace, runs: DataFrame) -> DataFrame:
 
 def load_runs(workspace: Workspace, records: DataFrame, jobs: DataFrame) -> DataFrame:
     """Replace the run table by the runs that the valid records describe, and return it."""
-    checked = check_records(conform(records, schemas.RUN_RECORDS), jobs)
+    records = conform(records, schemas.RUN_RECORDS)
+    require_filled(records, schemas.RUN_RECORDS)
+    checked = check_records(records, jobs)
     invalid = checked.where(f"NOT {IS_VALID}").select("record_id").distinct().count()
     log.log(logging.WARNING if invalid else logging.INFO, "Left out %d invalid records.", invalid)
     return _replace_runs(workspace, runs_from_records(checked))
@@ -46,15 +49,15 @@ def load_runs(workspace: Workspace, records: DataFrame, jobs: DataFrame) -> Data
 
 def quarantine_records(workspace: Workspace, records: DataFrame, jobs: DataFrame) -> DataFrame:
     """Store the invalid records, whole and with their reasons, and return that table."""
-    records, tally = conform(records, schemas.RUN_RECORDS), Observation()
+    records = conform(records, schemas.RUN_RECORDS)
     checked = check_records(records, jobs)
     # Only the id of a valid record is shuffled, which is enough to count it once.
     verdicts = checked.selectExpr(
         "record_id", f"if({IS_VALID}, NULL, struct({', '.join(schemas.QUARANTINE.names)})) AS bad"
     )
-    verdicts = verdicts.distinct().observe(tally, F.expr("count_if(bad IS NULL) AS good"))
-    rejected = verdicts.where("bad IS NOT NULL").select("bad.*")
-    bad, good = _replace(workspace, workspace.quarantine, rejected), tally.get["good"]
+    valid = RowCounter(verdicts.distinct(), where="bad IS NULL")
+    rejected = valid.rows.where("bad IS NOT NULL").select("bad.*")
+    bad, good = _replace(workspace, workspace.quarantine, rejected), valid.count
     received = records.select("record_id").distinct().count()
     if good + bad != received:
         raise IntegrityError(f"{good} good and {bad} bad records do not add up to {received}.")
@@ -109,15 +112,11 @@ class RunHistory:
     def apply(self, records: DataFrame, jobs: DataFrame) -> int:
         """Merge without checks, for a caller who holds the lease; returns the runs added."""
         runs = runs_from_records(check_records(conform(records, schemas.RUN_RECORDS), jobs))
-        tally = Observation()
-        changes = (
-            self.table.newer(runs, "record_id")
-            .observe(tally, F.expr("count_if(NOT is_stored) AS inserted"))
-            .selectExpr(*runs.columns, "if(is_stored, 'updated', 'inserted') AS merge_action")
-        )
-        merged, inserted = self.table.upsert(changes), tally.get["inserted"]
-        log.info("Inserted %d runs and updated %d.", inserted, merged - inserted)
-        return inserted
+        new = RowCounter(self.table.newer(runs, "record_id"), where="NOT is_stored")
+        action = "if(is_stored, 'updated', 'inserted') AS merge_action"
+        merged = self.table.upsert(new.rows.selectExpr(*runs.columns, action))
+        log.info("Inserted %d runs and updated %d.", new.count, merged - new.count)
+        return new.count
 
 
 def run_history(workspace: Workspace) -> RunHistory:

@@ -2,16 +2,14 @@
 
 import logging
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlore.errors import MissingInputError
-from runlore.functions.vectors import to_vectors
-from runlore.operators.clustering import settled_cells
+from runlore.operators.chunking import change_feed
 from runlore.operators.embedding import WORD_COUNTS, Embedder, with_embedding
 from runlore.operators.ranking import first_per_group
+from runlore.session import spread
 from runlore.sources.keyed_table import KeyedTable
 from runlore.sources.tables import require_count, require_key
 
@@ -22,9 +20,11 @@ CHUNK_VALUES = ["job_id", "job_name", "chunk_index", "content", "source_file"]
 CHANGE_PRECEDENCE = ("delete", "insert", "update_postimage")
 
 _REVISION = ["commit_version", "precedence"]
+_NO_REVISION = [f"bigint(NULL) AS {name}" for name in _REVISION]
 _COLUMNS = (
     "chunk_id string, job_id bigint, job_name string, chunk_index int, content string, "
-    "source_file string, embedding array<float>, commit_version bigint, precedence bigint"
+    "source_file string, embedding array<float>, commit_version bigint, precedence bigint, "
+    "changed boolean"
 )
 
 
@@ -32,8 +32,8 @@ class VectorIndex:
     """Chunks beside their vectors, keyed by ``chunk_id``.
 
     An update embeds and writes only the entries that change, and takes effect at once or not at
-    all; searches keep reading the last complete state meanwhile. ``commit_version`` says which
-    change last wrote an entry, and is null for one that is as it was built.
+    all; searches keep reading the last complete state meanwhile. An entry is ``changed`` if it was
+    written after the build, and has a ``commit_version`` if it came from a change feed.
     """
 
     def __init__(self, spark: SparkSession, path: str, embedder: Embedder = WORD_COUNTS):
@@ -70,9 +70,7 @@ class VectorIndex:
     def apply_feed(self, feed: DataFrame) -> int:
         """``sync_from_feed`` for a caller who holds the lease."""
         precedence = f"array_position(array{CHANGE_PRECEDENCE}, change_type) AS precedence"
-        counted = feed.where(f"change_type IN {CHANGE_PRECEDENCE}").selectExpr(
-            "*", precedence, "change_type = 'delete' AS deleted"
-        )
+        counted = feed.where(f"change_type IN {CHANGE_PRECEDENCE}").selectExpr("*", precedence)
         deciding = first_per_group(counted, ["chunk_id"], list(map(F.desc, _REVISION)))
         return self._store_changes(self.table.newer(deciding, *_REVISION))
 
@@ -89,46 +87,21 @@ class VectorIndex:
             if source_files is not None:
                 chunks = chunks.join(source_files, "source_file", "left_semi")
                 entries = entries.join(source_files, "source_file", "left_semi")
-            revision = [f"{self.table.last_write() + 1}L AS commit_version", "0L AS precedence"]
-            return self._store_changes(_difference(chunks, entries).selectExpr("*", *revision))
+            changes = change_feed(entries, chunks, CHUNK_VALUES)
+            return self._store_changes(changes.selectExpr("*", *_NO_REVISION))
 
     def _build(self, chunks: DataFrame) -> int:
         require_key(chunks, "chunk_id")
-        entries = chunks.selectExpr(
-            "chunk_id", *CHUNK_VALUES, *(f"bigint(NULL) AS {name}" for name in _REVISION)
-        )
-        count = self.table.replace(with_embedding(entries, "content", self.embedder))
-        require_count(self.table.read(), count, self.table.path)
+        entries = chunks.selectExpr("chunk_id", *CHUNK_VALUES, *_NO_REVISION, "false AS changed")
+        count = self.table.replace(with_embedding(spread(entries), "content", self.embedder))
         log.info("The index holds %d entries and is %s.", count, "ready" if count else "not ready")
         return count
 
     def _store_changes(self, changes: DataFrame) -> int:
         values = [f"if(deleted, NULL, {name}) AS {name}" for name in CHUNK_VALUES]
-        entries = changes.selectExpr("chunk_id", *values, *_REVISION, "deleted")
+        entries = changes.selectExpr("*", "change_type = 'delete' AS deleted").selectExpr(
+            "chunk_id", *values, *_REVISION, "true AS changed", "deleted"
+        )
         count = self.table.upsert(with_embedding(entries, "content", self.embedder))
         log.info("Changed %d entries of the index.", count)
         return count
-
-
-def _difference(chunks: DataFrame, entries: DataFrame) -> DataFrame:
-    """The chunks that the entries lack or hold differently, and ``deleted`` rows for orphans."""
-    digest = f"unhex(sha2(to_json(struct({', '.join(CHUNK_VALUES)})), 256))"
-    wanted = chunks.selectExpr("chunk_id", *CHUNK_VALUES, f"{digest} AS wanted")
-    held = entries.selectExpr("chunk_id", f"{digest} AS held")
-    differing = wanted.join(held, "chunk_id", "full").where("NOT wanted <=> held")
-    return differing.selectExpr("chunk_id", *CHUNK_VALUES, "wanted IS NULL AS deleted")
-
-
-def store_by_cell(index: DataFrame, path: str, dimensions: int, cells: int = 32) -> DataFrame:
-    """Cluster an index and store it with one folder per cell; returns the stored entries.
-
-    A search can look up its nearest cells in ``<path>/centres`` and read only those partitions
-    of ``<path>/entries``.
-    """
-    spark = index.sparkSession
-    placed, centres = settled_cells(index, dimensions, cells)
-    placed.hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{path}/entries")
-    numbers = np.arange(len(centres), dtype=np.int32)
-    table = pa.table({"cell": numbers, "centre": to_vectors(centres, np.float64)})
-    spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/centres")
-    return spark.read.schema(placed.schema).parquet(f"{path}/entries")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlore.functions.file_names import is_page
 from runlore.operators import audits, chunking
-from runlore.session import new_folder
+from runlore.session import new_folder, spread
 from runlore.sources.documents import list_documents, write_documents
 from runlore.sources.tables import read_table, read_tables
 
@@ -24,13 +24,13 @@ def audit_document_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of long texts, cut into overlapping chunks of fixed size."""
-    return chunking.chunk_fixed(read_table(spark, data_dir, "documents"), "text")
+    return chunking.chunk_fixed(spread(read_table(spark, data_dir, "documents")), "text")
 
 
 def chunk_on_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All files of the folder, cut into overlapping chunks that prefer to end at a line break."""
     files = read_table(spark, data_dir, "kb_files").select("file_name", "content")
-    return chunking.chunk_on_newlines(files, "content")
+    return chunking.chunk_on_newlines(spread(files), "content")
 
 
 def chunk_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlore import schemas
 from runlore.operators import audits
+from runlore.operators.chunking import change_feed
 from runlore.operators.embedding import Embedder, supplied_embedder, with_costly_embedding
 from runlore.operators.latent_space import LatentSpace
+from runlore.plans.clustered_index import ClusteredIndex
 from runlore.plans.knowledge_base import PageChunks, reindex_edits
-from runlore.plans.vector_index import store_by_cell
 from runlore.plans.workspace import Workspace
 from runlore.queries import STORED_DIMENSIONS
-from runlore.session import new_folder
+from runlore.session import new_folder, spread
 from runlore.sources.tables import read_table, read_tables
 
 
@@ -39,8 +40,7 @@ def reindex_edited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks.start_from(files)
     index.build_if_absent(chunks.read())
     reindex_edits(chunks, index, edits)
-    changed = "commit_version IS NOT NULL AS changed"
-    return index.read().selectExpr("source_file", "chunk_index", "content", "embedding", changed)
+    return index.read().select("source_file", "chunk_index", "content", "embedding", "changed")
 
 
 def index_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +49,17 @@ def index_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.index_status(chunks, index, STORED_DIMENSIONS)
 
 
+def index_repair_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts, updates and deletes that would make the stored index current again."""
+    chunks, index = read_tables(spark, data_dir, "kb_chunks", "kb_index")
+    return change_feed(index, chunks, ["job_id", "job_name", "chunk_index", "content"])
+
+
 def cluster_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the index in 32 cells of similar chunks, so that a search can read only a few."""
-    index = read_table(spark, data_dir, "kb_index")
-    stored = store_by_cell(index, new_folder(spark), STORED_DIMENSIONS)
-    return stored.select("chunk_id", "cell", "distance")
+    clustered = ClusteredIndex(spark, new_folder(spark), STORED_DIMENSIONS)
+    clustered.build(read_table(spark, data_dir, "kb_index"))
+    return clustered.read().select("chunk_id", "cell", "distance")
 
 
 def learn_chunk_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +67,7 @@ def learn_chunk_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = read_table(spark, data_dir, "kb_chunks").where(r"content RLIKE r'[\p{L}\p{N}]'")
     space = LatentSpace.learn(chunks.select("content"))
     space.save(spark, new_folder(spark))
-    return chunks.select("chunk_id", space.embedder()("content").alias("embedding"))
+    return spread(chunks).select("chunk_id", space.embedder()("content").alias("embedding"))
 
 
 def embed_with_supplied_model(

@@ -45,3 +45,12 @@ SELECT count(c.chunk_id) AS chunk_rows, count(i.chunk_id) AS indexed_rows,
     count(i.chunk_id) FILTER (NOT {usable("embedding")}) AS unusable,
     indexed_rows > 0 AS ready, missing = 0 AND orphaned = 0 AND stale = 0 AS is_current
 FROM kb_chunks c FULL JOIN kb_index i ON c.chunk_id = i.chunk_id"""
+
+INDEX_REPAIR_FEED = """
+SELECT chunk_id,
+    if(chunk_id IN (SELECT chunk_id FROM kb_index), 'update_postimage', 'insert') AS change_type,
+    * EXCLUDE (chunk_id)
+FROM (SELECT chunk_id, job_id, job_name, chunk_index, content FROM kb_chunks
+      EXCEPT SELECT * EXCLUDE (embedding) FROM kb_index)
+UNION ALL BY NAME
+SELECT chunk_id, 'delete' AS change_type FROM kb_index ANTI JOIN kb_chunks USING (chunk_id)"""

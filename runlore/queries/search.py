@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlore.functions.display import preview
 from runlore.operators import retrieval
+from runlore.plans.clustered_index import ClusteredIndex
 from runlore.queries import DEFAULT_AS_OF, STORED_DIMENSIONS
+from runlore.session import new_folder
 from runlore.sources.tables import read_table, read_tables
 
 
@@ -18,6 +20,17 @@ def similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("probe_id", "rank", *of_entry, "score", preview("content").alias("preview"))
 
 
+def search_clustered_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the index in cells and run the standing searches on their nearest cells only."""
+    index, probes = read_tables(spark, data_dir, "kb_index", "probe_searches")
+    clustered = ClusteredIndex(spark, new_folder(spark), STORED_DIMENSIONS)
+    clustered.build(index)
+    near = clustered.near(probes.selectExpr("query_embedding AS embedding"))
+    entries = near.select("chunk_id", "job_id", "cell", "embedding")
+    hits = retrieval.search_by_vector(entries, probes, "probe_id", STORED_DIMENSIONS)
+    return hits.select("probe_id", "rank", "chunk_id", "job_id", "cell", "score")
+
+
 def approximate_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly exact nearest chunks for the whole search log, without comparing every pair."""
     index, searches = read_tables(spark, data_dir, "kb_index", "search_requests")

@@ -1,5 +1,6 @@
 """Session settings, the cluster's shared folder, and durable intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
@@ -22,6 +23,11 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Less stored input than this does not repay the start of a task.
+MIN_TASK_BYTES = 64 << 10
+# With more stored input than this per core, the files' own splits keep the cluster busy.
+SPLIT_BYTES = 32 << 20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -65,22 +71,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, so that joins know its real size."""
+    spark = rows.sparkSession
+    rows.write.parquet(folder := new_folder(spark))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 class RowCounter:
-    """Counts rows while an action consumes them, which saves a second pass."""
+    """Counts the rows that meet a condition while an action consumes them, saving a second pass."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, where: str = "true"):
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.expr("count(*) AS row_count"))
+        self.rows = rows.observe(self._observation, F.expr(f"count_if({where}) AS row_count"))
 
     @property
     def count(self) -> int:
-        """The number of rows; known once an action on ``rows`` has finished."""
+        """The number of those rows; known once an action on ``rows`` has finished."""
         return self._observation.get["row_count"]
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and also return the number of rows."""
-    counter = RowCounter(rows)
+def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also return the number of rows that meet a condition."""
+    counter = RowCounter(rows, where)
     return materialize(counter.rows), counter.count
 
 
@@ -89,6 +102,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread(rows: DataFrame, task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
+    """Share out an input of few splits among the cores, ahead of work that is heavy per row."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if not task_bytes < size < cores * SPLIT_BYTES:
+        return rows
+    return rows.repartition(min(cores, math.ceil(size / task_bytes)))
+
+
 def to_arrow(rows: Sequence[tuple], schema: StructType) -> pa.Table:
     """A few rows as an Arrow table."""
     records = [dict(zip(schema.names, row)) for row in rows]

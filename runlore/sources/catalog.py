@@ -11,6 +11,7 @@ from runlore.errors import IntegrityError
 from runlore.functions.columns import sql_string
 from runlore.schemas import column_list
 from runlore.session import RowCounter
+from runlore.sources.storage import Folder
 from runlore.sources.tables import conform, open_table, require_count
 
 log = logging.getLogger(__name__)
@@ -18,7 +19,14 @@ log = logging.getLogger(__name__)
 
 def ensure_schema(spark: SparkSession, name: str, location: str) -> None:
     """Create the catalog schema if it is absent."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_string(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {_located_at(spark, location)}")
+
+
+def _located_at(spark: SparkSession, path: str) -> str:
+    """Create a folder and name it in full; a catalog resolves relative paths in its own way."""
+    folder = Folder(spark, path)
+    folder.create()
+    return f"LOCATION {sql_string(folder.location)}"
 
 
 @dataclass(frozen=True)
@@ -47,7 +55,7 @@ class CatalogTable:
         properties = f"TBLPROPERTIES ({', '.join(pairs)})" if pairs else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({column_list(self.schema)}) "
-            f"USING {self.file_format} LOCATION {sql_string(self.location)} "
+            f"USING {self.file_format} {_located_at(self.spark, self.location)} "
             f"COMMENT {sql_string(self.comment)} {properties}"
         )
         if pairs and not self.properties.items() <= self.stored_properties().items():

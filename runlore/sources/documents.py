@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from runlore.errors import DocumentWriteError, MissingInputError
 from runlore.schemas import column_list
-from runlore.session import materialize, materialize_counted
+from runlore.session import materialize, materialize_counted, spread
 from runlore.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 MAX_NAME_BYTES = 255
 FILES_PER_TASK = 5_000
 BYTES_PER_BATCH = 16 << 20
-FAILURES_NAMED = 100
+FAILURES_NAMED = 50
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,8 @@ class Export:
         failures = self.manifest.where("error IS NOT NULL").select("file_name", "error")
         named = failures.orderBy("file_name").take(FAILURES_NAMED)
         lines = [f"  {name!r}: {error}" for name, error in named]
+        if self.failed > len(named):
+            lines.append(f"  and {self.failed - len(named)} more")
         return "\n".join([f"{self.failed} file(s) could not be written:", *lines])
 
     def raise_on_failure(self) -> None:
@@ -71,10 +73,9 @@ def write_documents(documents: DataFrame, folder: str, keep_content: bool = Fals
 
     Folder(documents.sparkSession, folder).create()
     tally = Observation()
-    attempts = documents.mapInArrow(write, f"{column_list(kept)}, error string").observe(
-        tally, F.expr("count_if(error IS NULL) AS written"), F.expr("count(error) AS failed")
-    )
-    export = Export(materialize(attempts), **tally.get)
+    attempts = spread(documents).mapInArrow(write, f"{column_list(kept)}, error string")
+    counts = [F.expr("count_if(error IS NULL) AS written"), F.expr("count(error) AS failed")]
+    export = Export(materialize(attempts.observe(tally, *counts)), **tally.get)
     log.info("Wrote %d files to %s.", export.written, folder)
     if export.failed:
         log.warning("%s", export.failure_report())

@@ -19,6 +19,7 @@ from runlore.errors import TableBusyError
 from runlore.session import RowCounter, local_rows
 from runlore.sources.lease import writer_lease
 from runlore.sources.storage import Folder
+from runlore.sources.tables import require_count
 
 MAX_CHANGE_FOLDERS = 8
 # The base is rewritten only once the changes have grown to this share of its rows.
@@ -101,23 +102,42 @@ class KeyedTable:
         )
 
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table and return their number."""
-        return self._write(rows, after=self.last_write(), first=1)
+        """Make ``rows`` the whole table, once all of them can be read back; return their number."""
+        commit = self._write(rows, after=self.last_write(), first=1)
+        require_count(self._scan(commit), commit.row_count, self.path)
+        self._publish(commit)
+        return commit.row_count
 
     def upsert(self, rows: DataFrame) -> int:
         """Replace the stored rows of every key in ``rows``; return the number written."""
         commits = self._commits()
-        if len(commits) > MAX_CHANGE_FOLDERS:
-            self._compact(commits)
-            commits = self._commits()
         last = _last_write(commits)
-        return self._write(rows, after=last, first=last + 1)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention job to clear."""
-        in_use = {commit.folder for commit in self._commits()}
-        names = Folder(self.spark, f"{self.path}/data").names()
-        return sorted(f"{self.path}/data/{name}" for name in names if name not in in_use)
+        commit = self._write(rows, after=last, first=last + 1)
+        if commit.row_count:
+            self._publish(commit)
+            if len(commits) > MAX_CHANGE_FOLDERS:
+                self.compact(REWRITE_SHARE)
+        return commit.row_count
+
+    def compact(self, rewrite_share: float = 0.0) -> None:
+        """Fold the change folders into one, and into the base if they reach that share of it."""
+        commits = self._commits()
+        if len(commits) > 1:
+            base, *changes = commits
+            changed_rows = sum(commit.row_count for commit in changes)
+            folded = commits if changed_rows >= rewrite_share * base.row_count else changes
+            self._publish(self._write(self._resolve(folded), commits[-1].last, folded[0].first))
+
+    def unused_paths(self) -> list[str]:
+        """The folders and markers that new readers no longer need, for a retention job to clear."""
+        with self.lease(wait=True):
+            in_use = {name for commit in self._commits() for name in (commit.folder, commit.marker)}
+            return [
+                f"{parent}/{name}"
+                for parent in (f"{self.path}/_commits", f"{self.path}/data")
+                for name in Folder(self.spark, parent).names()
+                if name not in in_use
+            ]
 
     def _markers(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits")
@@ -149,23 +169,18 @@ class KeyedTable:
         untouched = base.join(changed.select(self.key), self.key, "left_anti")
         return latest.select(base.columns).unionByName(untouched)
 
-    def _compact(self, commits: list[Commit]) -> None:
-        """Fold the change folders into one, and into the base when that has become worthwhile."""
-        base, *changes = commits
-        changed_rows = sum(commit.row_count for commit in changes)
-        folded = commits if changed_rows >= REWRITE_SHARE * base.row_count else changes
-        self._write(self._resolve(folded), after=_last_write(commits), first=folded[0].first)
-
-    def _write(self, rows: DataFrame, after: int, first: int) -> int:
+    def _write(self, rows: DataFrame, after: int, first: int) -> Commit:
         if "deleted" not in rows.columns:
             rows = rows.selectExpr("*", "false AS deleted")
         written, folder = RowCounter(rows), uuid.uuid4().hex
         written.rows.write.parquet(f"{self.path}/data/{folder}")
-        if self.last_write() != after:
+        return Commit(after + 1, first, written.count, folder)
+
+    def _publish(self, commit: Commit) -> None:
+        """Make a written folder count, unless a writer whose lease ran out has been overtaken."""
+        if self.last_write() != commit.last - 1:
             raise TableBusyError(f"{self.path} was changed during this write, which is void.")
-        if written.count or first == 1:
-            self._markers().touch(Commit(after + 1, first, written.count, folder).marker)
-        return written.count
+        self._markers().touch(commit.marker)
 
 
 def _last_write(commits: list[Commit]) -> int:

@@ -3,12 +3,11 @@
 import random
 import threading
 import time
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from runlore.errors import TableBusyError
-from runlore.sources.storage import Folder
+from runlore.sources.storage import Folder, OwnFile
 
 LEASE_SECONDS = 30.0
 RENEWALS_PER_LEASE = 10
@@ -24,14 +23,14 @@ def writer_lease(
     ``seconds`` belongs to a dead process and is ignored, so a restart needs no manual unlocking.
     A rival that proves to be alive raises ``TableBusyError``, unless ``wait`` is set.
     """
-    claim = uuid.uuid4().hex
+    claim = OwnFile(claims)
     released = threading.Event()
 
     def renew() -> None:
         while not released.wait(seconds / RENEWALS_PER_LEASE):
-            claims.touch(claim)
+            claim.touch()
 
-    _acquire(claims, claim, wait, seconds)
+    _acquire(claim, wait, seconds)
     renewer = threading.Thread(target=renew, daemon=True)
     renewer.start()
     try:
@@ -39,21 +38,21 @@ def writer_lease(
     finally:
         released.set()
         renewer.join()
-        claims.discard(claim)
+        claim.remove()
 
 
-def _acquire(claims: Folder, claim: str, wait: bool, seconds: float) -> None:
+def _acquire(claim: OwnFile, wait: bool, seconds: float) -> None:
     """Claim first and look second: of two racing writers, at least one sees the other."""
     first_seen: dict[str, float] = {}
     while True:
-        claims.touch(claim)
-        renewals = claims.modification_times()
-        now = renewals.pop(claim)
+        claim.touch()
+        renewals = claim.folder.modification_times()
+        now = renewals.pop(claim.name)
         rivals = {name: at for name, at in renewals.items() if now - at < seconds}
         if not rivals:
             return
-        claims.discard(claim)
+        claim.remove()
         first_seen = rivals | first_seen
         if not wait and any(at > first_seen[name] for name, at in rivals.items()):
-            raise TableBusyError(f"Another writer holds {claims.uri}.")
+            raise TableBusyError(f"Another writer holds {claim.folder.uri}.")
         time.sleep(random.uniform(0.2, 0.5) * seconds / RENEWALS_PER_LEASE)

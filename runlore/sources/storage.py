@@ -1,5 +1,7 @@
 """Folder housekeeping on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,13 +9,19 @@ class Folder:
     """A folder seen through Hadoop's file system layer, with Spark's own credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
-        """The absolute location with its scheme, which means the same on every machine."""
+        """The ``location`` with its special characters escaped."""
         return self._file_system.makeQualified(self._path).toUri().toString()
 
     def exists(self) -> bool:
@@ -26,23 +34,39 @@ class Folder:
         self._file_system.listStatusIterator(self._path).hasNext()
 
     def names(self) -> list[str]:
-        """The names in a small folder; none if the folder is absent."""
-        return [status.getPath().getName() for status in self._statuses()]
+        """The names in the folder; none if it is absent."""
+        if not self.exists():
+            return []
+        statuses = self._file_system.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # Joined on the JVM's side, because asking for each name would take several calls.
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def modification_times(self) -> dict[str, float]:
         """Seconds since the epoch, by the storage's clock, for each name in a small folder."""
         return {
             status.getPath().getName(): status.getModificationTime() / 1000
-            for status in self._statuses()
+            for status in self._file_system.listStatus(self._path)
         }
 
     def touch(self, name: str) -> None:
         """Create an empty file, or renew its modification time."""
         self._file_system.create(self._new_path(self._path, name), True).close()
 
-    def discard(self, name: str) -> None:
-        """Remove a file that the caller made with ``touch``."""
-        self._file_system.delete(self._new_path(self._path, name), False)
 
-    def _statuses(self) -> list:
-        return list(self._file_system.listStatus(self._path)) if self.exists() else []
+class OwnFile:
+    """An empty file under a fresh random name, which only its maker touches and removes."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self.name = uuid.uuid4().hex
+
+    def touch(self) -> None:
+        """Create the file, or renew its modification time."""
+        self.folder.touch(self.name)
+
+    def remove(self) -> None:
+        """Remove the file again."""
+        folder = self.folder
+        folder._file_system.delete(folder._new_path(folder._path, self.name), False)

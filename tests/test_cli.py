@@ -1,5 +1,7 @@
 """The command line, from loading tables to searching the knowledge base."""
 
+import os
+
 import pytest
 
 from runlore.cli import STREAMS, main
@@ -9,7 +11,8 @@ from tests.support import data_dir, stored
 @pytest.fixture
 def run(workspace, tmp_path):
     options = tmp_path / "workspace.args"
-    options.write_text(f"--root={workspace.root}\n--schema={workspace.schema}\n--chunk-size=400\n")
+    root = os.path.relpath(f"{workspace.root}/with space%20")
+    options.write_text(f"--root={root}\n--schema={workspace.schema}\n--chunk-size=400\n")
     return lambda command, *arguments: main([command, f"@{options}", *arguments])
 
 
@@ -18,6 +21,7 @@ def test_from_tables_to_a_search(spark, run, workspace, awkward_dir, capsys, cap
     assert run("load-jobs", f"{awkward_dir}/jobs.parquet") == 0
     assert run("import-runs", f"{awkward_dir}/job_runs.parquet") == 0
     assert run("merge-runs", f"{awkward_dir}/run_records.parquet") == 0
+    assert run("load-runs", f"{awkward_dir}/jobs.parquet") == 1 and "record_id" in caplog.text
     assert run("search", "disk") == 1 and "not ready" in caplog.text
 
     # A new process starts with an empty catalog.

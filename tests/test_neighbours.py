@@ -1,5 +1,6 @@
 """Searches and clustering against brute force."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from runlore.operators import cells, clustering, neighbours
 from runlore.operators.matching import Search
 from runlore.operators.retrieval import NO_QUESTION, NOTHING_FOUND
-from runlore.plans.vector_index import store_by_cell
+from runlore.plans.clustered_index import ClusteredIndex
 from runlore.queries import assistant, search
 from runlore.queries.endpoint_sql import REQUESTS
 from runlore.session import local_rows
@@ -163,8 +164,11 @@ def test_cells_are_settled_and_can_be_read_alone(spark, awkward_dir, tmp_path, m
     folder = awkward_dir if tables == "awkward" else data_dir("sf0.1")
     if tables == "small sample":
         monkeypatch.setattr(clustering, "MAX_SAMPLE_ELEMENTS", 1_000 * 64)
-    entries = store_by_cell(read_table(spark, folder, "kb_index"), str(tmp_path), 64)
-    chunk_ids, vectors = directions(_column(stored(folder, "kb_index"), "chunk_id", "embedding"), 64)
+        monkeypatch.setattr(clustering, "REHEARSAL_ROWS", 1_500)
+    clustered = ClusteredIndex(spark, str(tmp_path), 64)
+    clustered.build(read_table(spark, folder, "kb_index"))
+    entries, given = clustered.read(), stored(folder, "kb_index")
+    chunk_ids, vectors = directions(_column(given, "chunk_id", "embedding"), 64)
     rows = {row["chunk_id"]: row for row in records(entries)}
     assert sorted(rows) == sorted(chunk_ids) and entries.count() == len(rows)
 
@@ -177,9 +181,17 @@ def test_cells_are_settled_and_can_be_read_alone(spark, awkward_dir, tmp_path, m
     assert np.mean(own <= distances.min(axis=1) + 1e-6) >= 0.99
     assert len({(*vector, n) for vector, n in zip(vectors, cell)}) == len({*map(tuple, vectors)})
 
-    saved = dict(tuples(spark.read.parquet(f"{tmp_path}/centres")))
-    np.testing.assert_allclose([saved[n] for n in used], centres, atol=1e-6)
-    assert spark.read.parquet(f"{tmp_path}/entries/cell={used[0]}").count() == (cell == 0).sum()
+    np.testing.assert_allclose(clustered.centres()[used], centres, atol=1e-6)
+    query = local_rows(spark, [(centres[0].tolist(),)], "embedding array<double>")
+    one_cell = clustered.near(query, depth=1)
+    assert one_cell.count() == (cell == 0).sum()
+    assert re.search(rf"PartitionFilters: \[.*cell#\d+ = {used[0]}\)", plan_of(one_cell))
+
+
+def test_searching_the_nearest_cells_finds_nearly_all_true_hits(spark):
+    queries = (search.search_clustered_index, search.similarity_search)
+    near, exact = (tuples(q(spark, data_dir("sf0.01")), "probe_id", "chunk_id") for q in queries)
+    assert len(near) == len(exact) and len(set(near) & set(exact)) >= 0.95 * len(exact)
 
 
 def test_a_flood_of_copies_does_not_starve_the_cells(spark):

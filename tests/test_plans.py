@@ -5,13 +5,14 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from runlore.errors import IntegrityError, MissingInputError, TableBusyError
 from runlore.operators.embedding import supplied_embedder
 from runlore.plans import ingest, knowledge_base
 from runlore.plans.knowledge_base import PageChunks, reindex_edits
 from runlore.sources.tables import read_table, read_tables, require_count
-from tests.support import at, table, tuples
+from tests.support import at, data_dir, table, tuples
 
 ENTRY = ("source_file", "chunk_index", "content")
 
@@ -142,6 +143,18 @@ def test_syncing_twice_equals_syncing_once(spark, counting, embedded, awkward_di
     assert embedded.value - built == index.read().where("commit_version > 0 AND content > ''").count()
 
 
+def test_retried_tasks_neither_lose_nor_double_entries(spark, workspace):
+    def flaky(texts):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+        return [[1.0]] * len(texts)
+
+    chunks = read_table(spark, data_dir("sf0.01"), "kb_chunks")
+    index = replace(workspace, embedder=supplied_embedder("flaky", 1, lambda: flaky)).index
+    assert index.sync_with(chunks) == chunks.count()
+    assert tuples(index.read(), "chunk_id") == tuples(chunks, "chunk_id")
+
+
 def test_no_second_sync_starts_while_one_runs(spark, workspace):
     with workspace.index.table.lease(), pytest.raises(TableBusyError):
         workspace.index.sync_from_feed(table(spark, "chunk_feed", []))

@@ -1,6 +1,7 @@
 """Document folders, keyed tables and the writer's lease."""
 
 import os
+import shutil
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -15,7 +16,7 @@ from runlore.sources.documents import list_documents, write_documents
 from runlore.sources.keyed_table import KeyedTable
 from runlore.sources.lease import writer_lease
 from runlore.sources.storage import Folder
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 DOCUMENTS = "file_name string, content string"
 
@@ -37,7 +38,8 @@ def test_every_row_is_tried_and_failures_are_named(spark, tmp_path):
     (folder / "taken.md" / "child").mkdir(parents=True)
     bad = ["../escape.md", "..", "", None, "nul\0.md", "é" * 128, "taken.md"]
     good = ["a.md.gz", "x" * 255]
-    export = write_documents(local_rows(spark, [(n, "t") for n in bad + good], DOCUMENTS), str(folder))
+    documents = local_rows(spark, [(name, "t") for name in bad + good], DOCUMENTS)
+    export = write_documents(documents, str(folder))
     assert (export.written, export.failed) == (2, 7)
     assert sorted(os.listdir(folder)) == ["a.md.gz", "taken.md", "x" * 255]
     assert os.listdir(tmp_path) == ["pages"] and (folder / "a.md.gz").read_bytes() == b"t"
@@ -71,10 +73,16 @@ def test_upserts_give_the_same_rows_before_and_after_compaction(spark, store, mo
         del expected[removed]
         assert tuples(store.read()) == sorted(expected.items())
     assert first_state.count() == 24
-    assert any(first_state.inputFiles()[0].count(f) for f in store.unused_folders())
-    assert not any(f in file for f in store.unused_folders() for file in store.read().inputFiles())
+    assert store.last_write() > 7
 
-    late = _changes(spark, (7, 5, False), (6, 9, False), (0, 1, False), (1, 9, False), (99, 0, False))
+    for path in store.unused_paths():
+        (shutil.rmtree if os.path.isdir(path) else os.remove)(path)
+    assert len(os.listdir(f"{store.path}/data")) <= 3
+    store.compact()
+    assert tuples(store.read()) == sorted(expected.items()) and "Join" not in plan_of(store.read())
+
+    offered = {7: 5, 6: 9, 0: 1, 1: 9, 99: 0}
+    late = _changes(spark, *((key, revision, False) for key, revision in offered.items()))
     accepted = tuples(store.newer(late, "revision"), "key", "is_stored")
     assert accepted == [(1, True), (6, False), (99, False)]
 

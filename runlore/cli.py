@@ -6,6 +6,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from runlore import queries, schemas
 from runlore.errors import RunloreError
 from runlore.operators import retrieval
+from runlore.operators.answering import answer_requests
 from runlore.operators.chunking import Chunking
 from runlore.operators.embedding import WORD_COUNTS
 from runlore.operators.onnx_model import onnx_embedder
+from runlore.operators.playbook import playbook_assistant, playbook_tables
 from runlore.operators.readonly_sql import ReadOnlySql
 from runlore.plans import ingest, knowledge_base
 from runlore.plans.workspace import Workspace
@@ -129,17 +132,28 @@ def _search(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Run one SELECT over jobs and job_runs, and print up to 50 rows."""
     workspace = _workspace(args)
-
-    def tables(session: SparkSession) -> dict[str, DataFrame]:
-        own = workspace.seen_from(session)
-        return {"jobs": own.jobs.read(), "job_runs": ingest.current_runs(own)}
-
-    result = ReadOnlySql(workspace.spark, tables).run(args.statement)
+    result = ReadOnlySql(workspace.spark, partial(_job_tables, workspace)).run(args.statement)
     if result.outcome != "ok":
         raise RunloreError(result.reply)
     print(result.reply)
 
 
+def _ask(args: argparse.Namespace) -> None:
+    """Answer one question from the knowledge base and the job tables."""
+    workspace = _workspace(args)
+    spark, index, jobs = workspace.spark, workspace.index.searchable(), workspace.jobs.read()
+    columns = "request_id bigint, messages array<struct<role: string, content: string>>"
+    request = local_rows(spark, [(1, [("user", args.question)])], columns)
+    tool = ReadOnlySql(spark, lambda own: playbook_tables(*_job_tables(workspace, own).values()))
+    assistant = playbook_assistant(args.as_of)
+    print(answer_requests(request, index, jobs, tool, assistant, workspace.embedder).first().answer)
+
+
+def _job_tables(workspace: Workspace, session: SparkSession) -> dict[str, DataFrame]:
+    own = workspace.seen_from(session)
+    return {"jobs": own.jobs.read(), "job_runs": ingest.current_runs(own)}
+
+
 def _follow(args: argparse.Namespace) -> None:
     """Keep one stored table current from a stream."""
     _start_stream(_workspace(args), args.table, args.data, args.every).awaitTermination()
@@ -155,7 +169,7 @@ def _start_stream(workspace: Workspace, table: str, data: str, every: str | None
             chunks = knowledge_base.PageChunks(spark, path, workspace.chunking)
             chunks.start_from(read_table(spark, data, "kb_files"))
             edits = stream_table(spark, data, "kb_file_edits")
-            return streams.follow_file_edits(chunks, edits, every)
+            return streams.follow_file_edits(chunks, edits, workspace.index, every)
         case "index":
             workspace.index.build_if_absent(workspace.chunks.read())
             feed = stream_table(spark, data, "chunk_feed")
@@ -241,8 +255,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_setup)
     for run in (_load_jobs, _import_runs, _load_runs, _merge_runs, _sync):
         command(run)("source", help="Parquet path (with a slash) or catalog table")
+    as_of = {"type": _utc_time, "default": datetime.now(UTC), "help": "the present time (now)"}
     for run in (_publish, _refresh):
-        command(run)("--as-of", type=_utc_time, default=datetime.now(UTC), help="report time (now)")
+        command(run)("--as-of", **as_of)
     command(_index)
     command(_sql)("statement")
 
@@ -250,6 +265,10 @@ def _parser() -> argparse.ArgumentParser:
     option("text")
     option("--hits", type=int, choices=range(1, retrieval.MAX_HITS + 1))
 
+    option = command(_ask)
+    option("question")
+    option("--as-of", **as_of)
+
     option = command(_follow)
     option("table", choices=STREAMS)
     option("--data", required=True, help="folder of <table>.parquet inputs")

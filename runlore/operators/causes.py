@@ -7,25 +7,16 @@ from runlore.functions.text import error_signature
 from runlore.operators.components import connected_components, links_by_shared_key
 from runlore.operators.joins import salted_lookup
 from runlore.operators.run_stats import IS_FAILED, runs_with_errors
+from runlore.operators.sketches import frequent_values
 from runlore.session import materialize
 
 MIN_FAMILY_WORDS = 4
 
 
 def frequent_errors(runs: DataFrame, share: float = 0.01) -> DataFrame:
-    """The messages that make up about ``share`` of all errors or more, with estimated counts.
-
-    A frequent-items sketch finds them in one pass, so the many rare messages are never shuffled.
-    Counts are off by under a fifth of ``share``: every message at or above it is reported, and
-    none below half of it.
-    """
-    cutoff = 0.75 * share
-    sketch = f"approx_top_k(error_message, {int(2 / share)}, {int(20 / share)})"
-    return (
-        runs_with_errors(runs)
-        .selectExpr(f"{sketch} AS frequent", "count(*) AS total_errors")
-        .selectExpr("inline(frequent) AS (error_message, occurrences)", "total_errors")
-        .where(f"occurrences >= {cutoff} * total_errors")
+    """The messages that make up about ``share`` of all errors or more, with estimated counts."""
+    return frequent_values(runs_with_errors(runs), "error_message", share).selectExpr(
+        "item AS error_message", "count AS occurrences", "total AS total_errors"
     )
 
 

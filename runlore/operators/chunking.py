@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from runlore.functions.columns import ColumnOrName, sql_string
 from runlore.functions.file_names import is_page, page_job_id, page_job_name
+from runlore.operators.joins import narrow_if_cheap
 from runlore.operators.ranking import first_per_group
 
 # A chunk may end early at a line break, but only after this share of its size.
@@ -137,13 +138,13 @@ def chunk_changes(
 
     Only edited pages are cut, and their two versions are compared side by side in one row.
     """
-    earlier = files.selectExpr("file_name", "content AS earlier")
+    edited = narrow_if_cheap(files, edits, ["file_name"])
     pairs = F.arrays_zip(
         chunking.cuts("earlier").alias("old"), chunking.cuts("content").alias("new")
     )
     return (
         deciding_edits(edits)
-        .join(earlier.join(edits, "file_name", "left_semi"), "file_name", "left")
+        .join(edited.selectExpr("file_name", "content AS earlier"), "file_name", "left")
         .fillna("", ["earlier", "content"])
         .select("file_name", F.posexplode(pairs).alias("chunk_index", "pair"))
         .selectExpr("file_name", "chunk_index", "trim(pair.old) AS old", "trim(pair.new) AS new")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runlore.functions.tags import parse_tags, text_tag
 from runlore.functions.text import task_names
 from runlore.operators import run_stats
-from runlore.operators.joins import lookup
+from runlore.operators.joins import narrow_if_cheap
 from runlore.operators.ranking import top_rows
 
 
@@ -26,7 +26,7 @@ def job_type_summary(
     """The jobs of one type, judged by their ``n`` newest runs."""
     chosen = jobs.where(F.col("job_type") == job_type)
     recent = (
-        run_stats.recent_runs(runs.join(chosen, "job_id", "left_semi"), n)
+        run_stats.recent_runs(narrow_if_cheap(runs, chosen, ["job_id"]), n)
         .groupBy("job_id")
         .agg(*run_stats.status_counts(), *run_stats.duration_stats())
     )

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlore.operators.sketches import frequent_values
 from runlore.session import estimated_bytes
 
-# A key outside the most frequent thousand has under 0.1% of the rows; adaptive execution
-# evens out what skew remains among those.
-HOT_KEYS_TRACKED = 1_000
+# A key with less than this share of the rows is left for adaptive execution to even out.
+MIN_HOT_SHARE = 0.002
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -18,6 +18,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def narrow_if_cheap(rows: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
+    """Drop the rows whose key is not ``wanted``, if that takes no shuffle; else keep them all."""
+    keys = wanted.select(on)
+    return rows.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else rows
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: list[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -58,9 +64,6 @@ def salted_lookup(
 def _salts_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
     """For each key with more than one partition's fair share of rows, the partitions it needs."""
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tracked = min(partitions, HOT_KEYS_TRACKED)
-    total, frequent = facts.selectExpr(
-        "count(*)", f"approx_top_k({key_hash}, {tracked}, {10 * HOT_KEYS_TRACKED})"
-    ).first()
-    shares = {key: math.ceil(count * partitions / total) for key, count in frequent}
+    frequent = frequent_values(facts, key_hash, max(1 / partitions, MIN_HOT_SHARE)).collect()
+    shares = {key: math.ceil(count * partitions / total) for key, count, total in frequent}
     return {key: share for key, share in shares.items() if share > 1}

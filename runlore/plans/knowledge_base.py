@@ -146,8 +146,17 @@ class PageChunks:
                 unedited = files.selectExpr("file_name", "content", "bigint(NULL) AS edit_id")
                 self.table.replace(page_chunks(unedited, datetime.now(UTC), self.chunking))
 
-    def apply(self, edits: DataFrame) -> None:
-        """Replace the chunks of each page that has a newer edit; the caller holds the lease."""
+    def merge(self, edits: DataFrame, index: VectorIndex | None = None) -> None:
+        """Replace the chunks of each page that has a newer edit, and then its ``index`` entries.
+
+        The index is compared with the table for all edited pages, whether or not this call changed
+        them, so a stop between the two steps is made good by running it again.
+        """
+        with self.table.lease():
+            self.apply(edits, index)
+
+    def apply(self, edits: DataFrame, index: VectorIndex | None = None) -> None:
+        """``merge`` for a caller who holds the lease."""
         deciding = deciding_edits(edits).selectExpr("file_name source_file", "content", "edit_id")
         fresh = materialize(self.table.newer(deciding, "edit_id"))
         saved = fresh.selectExpr("source_file AS file_name", "content", "edit_id", "false deleted")
@@ -155,14 +164,5 @@ class PageChunks:
         cleared = fresh.selectExpr("source_file", "edit_id", "true AS deleted")
         chunks = page_chunks(saved, datetime.now(UTC), self.chunking)
         self.table.upsert(chunks.unionByName(cleared, allowMissingColumns=True))
-
-
-def reindex_edits(chunks: PageChunks, index: VectorIndex, edits: DataFrame) -> None:
-    """Apply file edits to the chunk table and then to the index, embedding only what differs.
-
-    The index is compared with the table for all edited pages, whether or not this call changed
-    them, so a stop between the two steps is made good by running it again.
-    """
-    with chunks.table.lease():
-        chunks.apply(edits)
-        index.sync_with(chunks.read(), edits.selectExpr("file_name AS source_file").distinct())
+        if index is not None:
+            index.sync_with(self.read(), edits.selectExpr("file_name AS source_file").distinct())

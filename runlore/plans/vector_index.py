@@ -11,7 +11,7 @@ from runlore.operators.embedding import WORD_COUNTS, Embedder, with_embedding
 from runlore.operators.ranking import first_per_group
 from runlore.session import spread
 from runlore.sources.keyed_table import KeyedTable
-from runlore.sources.tables import require_count, require_key
+from runlore.sources.tables import require_key
 
 log = logging.getLogger(__name__)
 

@@ -8,8 +8,9 @@ from runlore.operators import audits
 from runlore.operators.chunking import change_feed
 from runlore.operators.embedding import Embedder, supplied_embedder, with_costly_embedding
 from runlore.operators.latent_space import LatentSpace
+from runlore.operators.onnx_model import onnx_embedder
 from runlore.plans.clustered_index import ClusteredIndex
-from runlore.plans.knowledge_base import PageChunks, reindex_edits
+from runlore.plans.knowledge_base import PageChunks
 from runlore.plans.workspace import Workspace
 from runlore.queries import STORED_DIMENSIONS
 from runlore.session import new_folder, spread
@@ -39,7 +40,7 @@ def reindex_edited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks, index = PageChunks(spark, workspace.path("page_chunks")), workspace.index
     chunks.start_from(files)
     index.build_if_absent(chunks.read())
-    reindex_edits(chunks, index, edits)
+    chunks.merge(edits, index)
     return index.read().select("source_file", "chunk_index", "content", "embedding", "changed")
 
 
@@ -75,11 +76,14 @@ def embed_with_supplied_model(
 ) -> DataFrame:
     """Embed all chunks and logged queries in the space of a caller's own text model.
 
-    Rows are told apart by ``kind`` and ``text_id``. Without a model, one is learned from the
-    chunks and handed over in the same way as a caller's.
+    Rows are told apart by ``kind`` and ``text_id``. The model is ``embedder``, or else the ONNX
+    encoder in the folder that the setting ``spark.runlore.model`` names. With neither, one is
+    learned from the chunks and handed over in the same way as a caller's.
     """
     chunks, searches = read_tables(spark, data_dir, "kb_chunks", "search_requests")
-    embedder = embedder or _learned_model(chunks)
+    if embedder is None:
+        folder = spark.conf.get("spark.runlore.model", None)
+        embedder = onnx_embedder(spark, folder) if folder else _learned_model(chunks)
     texts = chunks.selectExpr("'chunk' AS kind", "chunk_id AS text_id", "content AS text").union(
         searches.selectExpr("'query'", "string(search_id)", "query_text")
     )

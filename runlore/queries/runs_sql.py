@@ -122,7 +122,8 @@ WITH steps AS (
     SELECT coalesce(cluster_type, 'unknown') AS cluster_type,
         unnest([start_time, end_time]) AS moment, unnest([1, -1]) AS step
     FROM job_runs LEFT JOIN jobs USING (job_id) WHERE end_time > start_time),
-levels AS (SELECT *, sum(step) OVER (PARTITION BY cluster_type ORDER BY moment) AS active FROM steps)
+levels AS (
+    SELECT *, sum(step) OVER (PARTITION BY cluster_type ORDER BY moment) AS active FROM steps)
 SELECT cluster_type, moment::DATE AS run_date, count(*) AS started_runs,
     max(active)::BIGINT AS peak_runs, first(moment ORDER BY active DESC, moment) AS peak_time
 FROM levels WHERE step = 1 GROUP BY ALL"""

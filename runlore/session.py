@@ -43,6 +43,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -52,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not on_one_machine(spark):
             raise MissingInputError("Set spark.checkpoint.dir to a folder that executors share.")
         folder = tempfile.mkdtemp(prefix="runlore-")
     if in_use is None:

@@ -3,6 +3,10 @@
 None of them sets a watermark, because a row counts however late it comes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,9 +63,11 @@ class LiveHourlyRequests:
 
     def follow(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following a stream of logged requests."""
+        timed = log.where("request_time IS NOT NULL").select(
+            "request_id", "request_time", "execution_duration_ms"
+        )
         hours = (
-            log.where("request_time IS NOT NULL")
-            .select("request_id", "request_time", "execution_duration_ms")
+            timed.mapInArrow(_without_copies, timed.schema)
             .dropDuplicates(["request_id"])
             .groupBy(requests.request_hour())
             .agg(*requests.load_and_latency(), F.expr("max(execution_duration_ms) max_latency_ms"))
@@ -69,6 +75,12 @@ class LiveHourlyRequests:
         return keep_current(self.table, hours, lambda batch, _: self.table.upsert(batch), every)
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats within each batch, because streaming deduplication would shuffle them all."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+
 class FailureAlerts:
     """One alert per job and day with three or more failed or timed-out runs.
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from runlore.session import on_one_machine
 from runlore.sources.keyed_table import KeyedTable
 
 # State is kept for as long as late rows may come, so it belongs on disk and not in the heap.
@@ -36,18 +37,25 @@ def keep_current(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(merge_batch).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         return writer.start(checkpointLocation=f"{table.path}/_progress")
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    added = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
-    for key, value in added.items():
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for the length of a query's start, which is when it copies them."""
+    wanted = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+    if on_one_machine(spark):
+        # Partitions of state are never coalesced, and each one is a database to open and commit.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

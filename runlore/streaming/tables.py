@@ -21,10 +21,10 @@ def follow_run_records(
 
 
 def follow_file_edits(
-    chunks: PageChunks, edits: DataFrame, every: str | None = None
+    chunks: PageChunks, edits: DataFrame, index: VectorIndex | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the chunk table at the newest save or deletion of each page."""
-    return keep_current(chunks.table, edits, lambda batch, _: chunks.apply(batch), every)
+    """Keep the chunk table, and an index of it, at the newest save or deletion of each page."""
+    return keep_current(chunks.table, edits, lambda batch, _: chunks.apply(batch, index), every)
 
 
 def follow_chunk_feed(

@@ -23,11 +23,11 @@ _TAGS = [
 _ERRORS = [
     None, None, "", " ", "disk 1 is full now", "disk 22 is full now\ntrace", "disk 3 is hot now",
     "tape 4 is hot now", "tape  is hot now", "\nonly a trace", "a" * 119 + "|tail", "🚫 `x` | y",
-    "￿", "is hot now",
+    "\uffff", "is hot now",
 ]
 _TEXTS = [
     None, "", "   ", "???", "x", "a" * 700, "b" * 1401, "🚫" * 801, "head" + " " * 2000 + "tail",
-    "﻿line one\r\nline two\r\n" * 90, " 　 padded\t\n" * 120, "Läufe ÜBER 倉庫 x²",
+    "\ufeffline one\r\nline two\r\n" * 90, "\u00a0\u3000 padded\t\n" * 120, "Läufe ÜBER 倉庫 x²",
     "daily load failed", "failed load daily", "daily_load is slow", "\n" * 1700,
 ]
 _FILES = [
@@ -94,6 +94,7 @@ def _run(run_id: int) -> dict:
 def _record(record_id: int) -> dict:
     good = "2025-07-01T08:30:00Z"
     bad = ["", good + "\n", good[:-1], "2025-02-30T08:30:00Z", "2025-07-01T24:00:00Z"]
+    durations = [None, "0", "007", "999999999"] * 4 + ["", " 4", "-1", "٤", "1" * 10]
     return {
         "record_id": record_id,
         "sent_at": at(days=31),
@@ -101,7 +102,7 @@ def _record(record_id: int) -> dict:
         "job_id": _pick([None, *(_job_id() for _ in range(9))]),
         "status": _pick([None, *_STATUSES]),
         "start_text": _pick([None, *[good] * 10, "2024-02-29T23:59:59Z", *bad]),
-        "duration_text": _pick([None, "0", "007", "999999999"] * 4 + ["", " 4", "-1", "٤", "1" * 10]),
+        "duration_text": _pick(durations),
         "task_names": _pick([None, [], [None], ["a", None, ""], ["a", "b"]]),
         "error_message": _pick(_ERRORS),
     }

@@ -34,6 +34,8 @@ def test_from_tables_to_a_search(spark, run, workspace, awkward_dir, capsys, cap
     assert run("sql", "SELECT count(*) > 600 AS merged FROM job_runs") == 0
     assert "| true |" in capsys.readouterr().out
     assert run("sql", "DELETE FROM jobs") == 1
+    assert run("ask", "Who owns daily_load?") == 0
+    assert "| 3 | DAILY_LOAD |" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("stream", STREAMS)

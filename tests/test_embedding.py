@@ -44,7 +44,7 @@ def test_the_learned_space_draws_chunks_of_one_page_together(spark, scale):
     assert len(spellings) == len({chunk["content"] for chunk in chunks})
 
     placed = {(c["source_file"], c["chunk_index"]): v for c, v in zip(chunks, vectors)}
-    related = [v @ placed[page, n + 2] for (page, n), v in placed.items() if (page, n + 2) in placed]
+    related = [v @ placed[f, n + 2] for (f, n), v in placed.items() if (f, n + 2) in placed]
     assert np.mean(related) - np.sum(vectors.mean(axis=0) ** 2) >= 0.4
 
 
@@ -53,7 +53,8 @@ def test_a_stored_space_embeds_queries_like_the_original(spark, tmp_path):
     space = LatentSpace.learn(_texts(spark, texts).select("text"), dimensions=2)
     space.save(spark, f"{tmp_path}/model")
     asked = pa.array(["DISK", "full", "login", None, "?"])
-    disk, full, login, *wordless = vectors = LatentSpace.load(spark, f"{tmp_path}/model").embed(asked)
+    vectors = LatentSpace.load(spark, f"{tmp_path}/model").embed(asked)
+    disk, full, login, *wordless = vectors
     np.testing.assert_array_equal(vectors, space.embed(asked))
     assert disk @ full > 0.9 > 0 > disk @ login and not np.any(wordless)
 

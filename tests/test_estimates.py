@@ -54,7 +54,8 @@ def test_latency_percentiles(spark, folder):
 def test_active_jobs_are_within_five_percent(spark, folder):
     exact = """SELECT day, count(*) FILTER (age = 0), count(DISTINCT job_id) FILTER (age = 0),
             count(DISTINCT job_id) FILTER (age < 7), count(DISTINCT job_id)
-        FROM (SELECT job_id, age, start_time::DATE + age::INT AS day FROM job_runs, range(30) t(age))
+        FROM (SELECT job_id, age, start_time::DATE + age::INT AS day
+            FROM job_runs, range(30) t(age))
         WHERE day IS NOT NULL GROUP BY day HAVING min(age) = 0 ORDER BY day"""
     estimated = tuples(runs.active_jobs_estimate(spark, folder))
     for found, true in zip(estimated, _rows(folder, exact), strict=True):

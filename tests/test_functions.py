@@ -68,7 +68,12 @@ def test_only_one_strict_json_object_counts_as_tags(check):
 
 
 def test_a_text_tag_must_be_a_json_string(check):
-    cases = {'{"t": "2"}': "2", '{"t": 2}': None, '{"t": 2, "t": "x"}': "x", '{"o": {"t": ""}}': None}
+    cases = {
+        '{"t": "2"}': "2",
+        '{"t": 2}': None,
+        '{"t": 2, "t": "x"}': "x",
+        '{"o": {"t": ""}}': None,
+    }
     check(lambda value: tags.text_tag(value, "t"), "string", list(cases.items()))
 
 

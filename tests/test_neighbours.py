@@ -80,7 +80,8 @@ def test_exact_search_through_cells_misses_nothing(spark, tiny_limits, one_per_g
     _, units = directions(dict(enumerate(vectors.tolist())), 6)
     expected = []
     for query in range(60):
-        scored = sorted((-round(units[query] @ units[n], 6), family, n) for family, n, _ in rows[60:])
+        scores = (units @ units[query]).round(6)
+        scored = sorted((-scores[n], family, n) for family, n, _ in rows[60:])
         if one_per_group:
             scored = sorted({hit[1]: hit for hit in reversed(scored)}.values())
         expected += [(query, f, n, -s, rank) for rank, (s, f, n) in enumerate(scored[:5], start=1)]
@@ -95,7 +96,8 @@ def test_approximate_search_finds_nearly_all_true_hits(spark, folder):
     index, searches = stored(folder, "kb_index"), stored(folder, "search_requests")
     chunk_ids, entries = directions(_column(index, "chunk_id", "embedding"), 64)
     position = {chunk_id: n for n, chunk_id in enumerate(chunk_ids)}
-    jobs, asked = _column(index, "chunk_id", "job_id"), _column(searches, "search_id", "num_results")
+    jobs = _column(index, "chunk_id", "job_id")
+    asked = _column(searches, "search_id", "num_results")
     wanted = {key: 4 if k is None else min(k, 8) for key, k in asked.items()}
     searches = [row for row in searches if wanted[row["search_id"]] >= 1]
     search_ids, queries = directions(_column(searches, "search_id", "query_embedding"), 64)
@@ -155,7 +157,8 @@ def test_request_contexts_are_nearly_as_relevant_as_exact_ones(spark, folder):
         true, best = _true_scores(found, scores, cosines, position, 4)
         assert scores == sorted(scores, reverse=True)
         assert all(contents[key] in context for key in found)
-        reached, possible = reached + len(answers) * true.sum(), possible + len(answers) * best.sum()
+        reached += len(answers) * true.sum()
+        possible += len(answers) * best.sum()
     assert reached >= 0.93 * possible
 
 

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from runlore.errors import IntegrityError, MissingInputError, TableBusyError
 from runlore.operators.embedding import supplied_embedder
 from runlore.plans import ingest, knowledge_base
-from runlore.plans.knowledge_base import PageChunks, reindex_edits
+from runlore.plans.knowledge_base import PageChunks
 from runlore.sources.tables import read_table, read_tables, require_count
 from tests.support import at, data_dir, table, tuples
 
@@ -140,7 +140,8 @@ def test_syncing_twice_equals_syncing_once(spark, counting, embedded, awkward_di
     once = tuples(index.read())
     index.build_if_absent(chunks)
     assert index.sync_from_feed(feed) == 0 and tuples(index.read()) == once
-    assert embedded.value - built == index.read().where("commit_version > 0 AND content > ''").count()
+    from_feed = index.read().where("commit_version > 0 AND content != ''")
+    assert embedded.value - built == from_feed.count()
 
 
 def test_retried_tasks_neither_lose_nor_double_entries(spark, workspace):
@@ -161,7 +162,7 @@ def test_no_second_sync_starts_while_one_runs(spark, workspace):
 
 
 def test_reindexing_resumes_after_a_stop_between_table_and_index(spark, counting, embedded):
-    pages = [{"file_name": name, "content": "a" * 2000} for name in ("cut.md", "gone.md", "same.md")]
+    pages = [{"file_name": n, "content": "a" * 2000} for n in ("cut.md", "gone.md", "same.md")]
     saves = [{"file_name": "cut.md", "content": "a" * 900}, {"file_name": "gone.md"}]
     edits = table(spark, "kb_file_edits", saves, edit_id=1)
     chunks, index = PageChunks(spark, counting.path("pages")), counting.index
@@ -169,7 +170,7 @@ def test_reindexing_resumes_after_a_stop_between_table_and_index(spark, counting
     index.build(chunks.read())
     chunks.apply(edits)
     for _ in range(2):
-        reindex_edits(chunks, index, edits)
+        chunks.merge(edits, index)
         assert tuples(index.read(), *ENTRY) == tuples(chunks.read(), *ENTRY)
         assert (index.read().count(), embedded.value) == (5, 9 + 1)
 

@@ -29,7 +29,7 @@ def test_writing_replaces_namesakes_and_leaves_other_files(spark, tmp_path):
     for _ in range(2):
         write_documents(local_rows(spark, [("page.md", "né\r\n")], DOCUMENTS), str(folder))
     listing = list_documents(spark, str(folder))
-    assert tuples(listing.read()) == [("other.md", 4, "caf�"), ("page.md", 5, "né\r\n")]
+    assert tuples(listing.read()) == [("other.md", 4, "caf\ufffd"), ("page.md", 5, "né\r\n")]
     assert tuples(listing.sizes()) == [("other.md", 4), ("page.md", 5)]
 
 

@@ -14,7 +14,7 @@ from runlore.sources.keyed_table import KeyedTable
 from runlore.sources.tables import read_table, stream_table
 from runlore.streaming.monitors import FailureAlerts, LiveHourlyRequests, LiveJobStats
 from runlore.streaming.tables import follow_chunk_feed, follow_file_edits, follow_run_records
-from tests.support import assert_matches_sql, run_sql, stored, write_tables
+from tests.support import assert_matches_sql, run_sql, stored, tuples, write_tables
 
 
 @pytest.fixture
@@ -63,10 +63,12 @@ def test_run_records(spark, replay, path, jobs):
 
 
 def test_file_edits(spark, replay, path, awkward_dir):
-    chunks = PageChunks(spark, path)
+    chunks, index = PageChunks(spark, path), VectorIndex(spark, f"{path}_index")
     chunks.start_from(read_table(spark, awkward_dir, "kb_files"))
     sql = streams_sql.STREAM_CHUNK_TABLE
-    replay("kb_file_edits", lambda rows: follow_file_edits(chunks, rows), chunks.read, sql)
+    replay("kb_file_edits", lambda rows: follow_file_edits(chunks, rows, index), chunks.read, sql)
+    entry = ("chunk_id", "content")
+    assert tuples(index.read(), *entry) == tuples(chunks.read(), *entry)
 
 
 def test_chunk_feed(spark, replay, path, awkward_dir):

@@ -88,7 +88,7 @@ def _merge_runs(args: argparse.Namespace) -> None:
     """Merge new and corrected raw records into the run history."""
     workspace = _workspace(args)
     records = open_table(workspace.spark, args.source, schemas.RUN_RECORDS)
-    ingest.run_history(workspace).merge(records, workspace.jobs.read())
+    ingest.open_history(workspace).merge(records, workspace.jobs.read())
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -120,6 +120,16 @@ def _sync(args: argparse.Namespace) -> None:
     workspace.index.sync_from_feed(feed)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Fold the changes of the index and the merged runs into them; print what is then unused."""
+    workspace = _workspace(args)
+    for table in (workspace.index.table, ingest.history_of(workspace).table):
+        with table.lease():
+            table.compact()
+        for path in table.unused_paths():
+            print(path)
+
+
 def _search(args: argparse.Namespace) -> None:
     """Print the passages of the knowledge base that best match a text."""
     workspace = _workspace(args)
@@ -164,7 +174,7 @@ def _start_stream(workspace: Workspace, table: str, data: str, every: str | None
     match table:
         case "runs":
             records, jobs = stream_table(spark, data, "run_records"), workspace.jobs.read()
-            return streams.follow_run_records(ingest.run_history(workspace), records, jobs, every)
+            return streams.follow_run_records(ingest.open_history(workspace), records, jobs, every)
         case "chunks":
             chunks = knowledge_base.PageChunks(spark, path, workspace.chunking)
             chunks.start_from(read_table(spark, data, "kb_files"))
@@ -252,13 +262,13 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         return own.add_argument
 
-    command(_setup)
+    for run in (_setup, _index, _compact):
+        command(run)
     for run in (_load_jobs, _import_runs, _load_runs, _merge_runs, _sync):
         command(run)("source", help="Parquet path (with a slash) or catalog table")
     as_of = {"type": _utc_time, "default": datetime.now(UTC), "help": "the present time (now)"}
     for run in (_publish, _refresh):
         command(run)("--as-of", **as_of)
-    command(_index)
     command(_sql)("statement")
 
     option = command(_search)

@@ -5,6 +5,7 @@ the UTF-8 text from its start every time, which is quadratic in the length of a
 Lengths and offsets count code points.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlore.functions.columns import ColumnOrName, sql_string
+from runlore.functions.columns import sql_string
 from runlore.functions.file_names import is_page, page_job_id, page_job_name
 from runlore.operators.joins import narrow_if_cheap
 from runlore.operators.ranking import first_per_group
@@ -41,10 +42,13 @@ class Chunking:
         """The distance between the starts of two chunks of full size."""
         return self.size - self.overlap
 
-    def cuts(self, text: ColumnOrName) -> Column:
-        """The untrimmed pieces of a text: look ``size`` ahead, then move on by ``stride``."""
-        pattern = f"(?s)(?=(.{{1,{self.size}}}+)).{{1,{self.stride}}}+"
-        return F.regexp_extract_all(text, F.lit(pattern), 1)
+    def cuts(self, text: str) -> Column:
+        """The untrimmed chunks of a text column: each stride, and the start of what follows it."""
+        strides = f"regexp_extract_all(`{text}`, '(?s).{{1,{self.stride}}}+', 0)"
+        following = f"array_join(slice(parts, i + 2, {math.ceil(self.overlap / self.stride)}), '')"
+        chunks = f"transform(parts, (part, i) -> part || left({following}, {self.overlap}))"
+        # The list of one binds the strides to a variable, so the text is split only once.
+        return F.expr(f"transform(array({strides}), parts -> {chunks})[0]")
 
 
 DEFAULT_CHUNKING = Chunking()

@@ -12,6 +12,7 @@ from runlore.session import materialize, materialize_counted, stage
 
 # A graph that has shrunk to this many links (8 MB) is finished in one task.
 LINKS_PER_TASK = 500_000
+_LABELS = "node bigint, component bigint"
 
 
 def links_by_shared_key(members: DataFrame, key: list[str], node: str) -> DataFrame:
@@ -33,17 +34,19 @@ def links_by_shared_key(members: DataFrame, key: list[str], node: str) -> DataFr
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for every node with a link; the label is one of its nodes.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2018): every node merges into its
-    neighbour with the lowest hash. Each pass shrinks the graph by a constant factor whatever its
-    shape, so even a long chain takes a logarithmic number of passes.
+    Each task first reduces its own links to one per node. Then comes randomised contraction
+    (Bögeholz, Brand and Todor, 2018): every node merges into its neighbour with the lowest hash.
+    A pass shrinks the graph by a constant factor whatever its shape, so even a long chain takes a
+    logarithmic number of passes.
     """
     merges: list[DataFrame] = []
-    links, link_count = _distinct_links(links)
+    stars = links.mapInArrow(_label, _LABELS).toDF("a", "b")
+    links, link_count = _distinct_links(stars)
     while link_count > links_per_task:
         merges.append(materialize(_choose_parents(links, seed=len(merges))))
         links, link_count = _distinct_links(_contract(links, merges[-1]))
 
-    labels = materialize(links.coalesce(1).mapInArrow(_label, "node bigint, component bigint"))
+    labels = materialize(links.coalesce(1).mapInArrow(_label, _LABELS))
     for parents in reversed(merges):
         of_parent = labels.withColumnRenamed("node", "parent")
         labelled = salted_lookup(parents, of_parent, ["parent"], spread_by="node", how="left")

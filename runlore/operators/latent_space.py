@@ -55,9 +55,11 @@ class LatentSpace:
         """
         vectors = np.zeros((len(texts), self.directions.shape[1]))
         rows, buckets, weights = _weigh(texts, self.rarity)
-        for axis, direction in enumerate(np.ascontiguousarray(self.directions.T)):
-            vectors[:, axis] = np.bincount(rows, weights * direction[buckets], len(texts))
-        vectors[np.unique(rows)] -= self.mean_weight @ self.directions
+        centre = self.mean_weight @ self.directions
+        for row, first, count in zip(*np.unique(rows, return_index=True, return_counts=True)):
+            words = slice(first, first + count)
+            position = np.einsum("w,wd->d", weights[words], self.directions[buckets[words]])
+            vectors[row] = position - centre
         return unit_rows(vectors)
 
     def embedder(self, name: str = "latent_space") -> Embedder:

@@ -54,6 +54,11 @@ def newest_run(*columns: str) -> Column:
     return F.expr(f"max(struct({', '.join(fields)})) AS newest")
 
 
+def last_run_columns(columns: Iterable[str] = LAST_RUN_COLUMNS) -> list[Column]:
+    """The fields of a ``newest_run`` struct under their names in the job statistics."""
+    return [F.expr(f"newest.{column} AS {LAST_RUN_COLUMNS[column]}") for column in columns]
+
+
 def status_counts() -> list[Column]:
     """Aggregates for the number of runs, in all and by status."""
     by_status = [f"count_if(status = '{s}') AS {name}" for s, name in STATUS_COUNTS.items()]
@@ -77,8 +82,7 @@ def success_rate() -> Column:
 def latest_runs(runs: DataFrame) -> DataFrame:
     """Each job's newest run."""
     newest = runs.groupBy("job_id").agg(newest_run(*LAST_RUN_COLUMNS))
-    run_id = F.expr("newest.run_id AS last_run_id")
-    return newest.select("job_id", run_id, *_of_newest(LAST_RUN_COLUMNS))
+    return newest.select("job_id", F.expr("newest.run_id AS last_run_id"), *last_run_columns())
 
 
 def job_stats(
@@ -89,7 +93,7 @@ def job_stats(
     ``last_run`` chooses the columns of the newest run; those left out are not read.
     """
     per_job = runs.groupBy("job_id").agg(*status_counts(), *duration_stats(), newest_run(*last_run))
-    figures = [*COUNT_COLUMNS, success_rate(), *DURATION_COLUMNS, *_of_newest(last_run)]
+    figures = [*COUNT_COLUMNS, success_rate(), *DURATION_COLUMNS, *last_run_columns(last_run)]
     joined = jobs.join(per_job, "job_id", "left").fillna(0, COUNT_COLUMNS)
     return joined.select(*jobs.columns, *figures)
 
@@ -184,7 +188,3 @@ def top_errors(runs: DataFrame, n: int = TOP_ERRORS) -> DataFrame:
     order = [F.desc("occurrences"), "error_message", "status"]
     ranked = top_per_group(error_frequencies(runs), ["job_id"], order, n)
     return ranked.select("job_id", "rank", "error_message", "status", "occurrences")
-
-
-def _of_newest(columns: Iterable[str]) -> list[Column]:
-    return [F.expr(f"newest.{column} AS {LAST_RUN_COLUMNS[column]}") for column in columns]

@@ -75,7 +75,7 @@ def _replace(workspace: Workspace, table: CatalogTable, rows: DataFrame) -> int:
 
 def _replace_runs(workspace: Workspace, runs: DataFrame) -> DataFrame:
     _replace(workspace, workspace.runs, runs)
-    history = _history_of(workspace)
+    history = history_of(workspace)
     if history.table.exists():
         history.start_from(workspace.runs.read(), afresh=True)
     return workspace.runs.read()
@@ -119,9 +119,9 @@ class RunHistory:
         return new.count
 
 
-def run_history(workspace: Workspace) -> RunHistory:
+def open_history(workspace: Workspace) -> RunHistory:
     """The workspace's history for merging into, which begins as its run table if it has one."""
-    history = _history_of(workspace)
+    history = history_of(workspace)
     if workspace.runs.exists():
         history.start_from(workspace.runs.read())
     return history
@@ -129,9 +129,10 @@ def run_history(workspace: Workspace) -> RunHistory:
 
 def current_runs(workspace: Workspace) -> DataFrame:
     """The workspace's runs: those last loaded, with all that was merged since."""
-    history = _history_of(workspace)
+    history = history_of(workspace)
     return history.read().drop("merge_action") if history.table.exists() else workspace.runs.read()
 
 
-def _history_of(workspace: Workspace) -> RunHistory:
+def history_of(workspace: Workspace) -> RunHistory:
+    """The workspace's merged history, which does not exist until something is merged."""
     return RunHistory(workspace.spark, workspace.path(f"live/{workspace.runs_table}"))

@@ -31,6 +31,7 @@ def test_from_tables_to_a_search(spark, run, workspace, awkward_dir, capsys, cap
     assert run("search", "Daily Load/EU overview", "--hits", "1") == 0
     assert capsys.readouterr().out.startswith("### daily load-eu (job_id=1, chunk=0, score=")
 
+    assert run("compact") == 0 and "/live/job_runs/data/" in capsys.readouterr().out
     assert run("sql", "SELECT count(*) > 600 AS merged FROM job_runs") == 0
     assert "| true |" in capsys.readouterr().out
     assert run("sql", "DELETE FROM jobs") == 1

@@ -71,7 +71,7 @@ def test_merging_again_changes_nothing_and_a_load_starts_afresh(spark, workspace
     ingest.import_runs(workspace, runs)
     states = []
     for _ in range(2):
-        history = ingest.run_history(workspace)
+        history = ingest.open_history(workspace)
         history.merge(records, jobs)
         states.append((history.table.last_write(), tuples(history.read())))
     assert states[0] == states[1] and ingest.current_runs(workspace).count() > runs.count()

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runlore import queries, schemas
 from runlore.errors import RunloreError
+from runlore.frames import local_rows
 from runlore.operators import retrieval
 from runlore.operators.answering import answer_requests
 from runlore.operators.chunking import Chunking
@@ -23,7 +24,7 @@ from runlore.operators.playbook import playbook_assistant, playbook_tables
 from runlore.operators.readonly_sql import ReadOnlySql
 from runlore.plans import ingest, knowledge_base
 from runlore.plans.workspace import Workspace
-from runlore.session import build_session, local_rows
+from runlore.session import build_session
 from runlore.sources.tables import open_table, read_table, stream_table
 from runlore.streaming import monitors
 from runlore.streaming import tables as streams

@@ -1 +1,10 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""
+"""Transformations from DataFrames to DataFrames. None of them changes a stored table.
+
+- Building blocks: ``joins``, ``ranking``, ``sketches``, ``components``.
+- The run history: ``records``, ``run_stats``, ``fleet``, ``failures``, ``causes``, ``trends``,
+  ``forecasts``, ``audits``.
+- Pages: ``reports``, ``chunking``.
+- Texts as vectors: ``embedding``, ``latent_space``, ``onnx_model``.
+- Search, from the top down: ``retrieval``, ``neighbours``, ``cells``, ``matching``, ``clustering``.
+- Requests: ``requests``, ``answering``, ``playbook``, ``readonly_sql``.
+"""

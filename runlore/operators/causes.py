@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlore.frames import materialize
 from runlore.functions.text import error_signature
 from runlore.operators.components import connected_components, links_by_shared_key
-from runlore.operators.joins import salted_lookup
+from runlore.operators.joins import lookup, salted_lookup
 from runlore.operators.run_stats import IS_FAILED, runs_with_errors
 from runlore.operators.sketches import frequent_values
-from runlore.session import materialize
 
 MIN_FAMILY_WORDS = 4
 
@@ -107,5 +107,5 @@ def co_failure_groups(runs: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
     )
-    grouped = salted_lookup(members, groups, ["component"], spread_by="node")
+    grouped = lookup(members, groups, ["component"], spread_by="node")
     return grouped.selectExpr("node AS job_id", "group_id", "group_size")

@@ -1,21 +1,21 @@
 """An inverted-file index: entries divided into cells, so that a query meets only some of them."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from runlore.frames import materialize, materialize_counted
 from runlore.functions.vectors import row_blocks, unit_rows, usable_rows
 from runlore.operators.clustering import rough_centres, with_cells
 from runlore.operators.matching import Search
 from runlore.operators.ranking import first_per_group, top_per_group
 from runlore.schemas import column_list
-from runlore.session import materialize, materialize_counted
 
 # Sending a query to a cell costs about as much as comparing it with this many entries.
 ENTRIES_PER_CELL = 512
@@ -24,6 +24,7 @@ MAX_CENTRE_ELEMENTS = 1 << 23
 # The most queries, and the most entries, that one group is meant to hold.
 TILE_ROWS = 16_384
 TILES_PER_TASK = 8
+_TILE = ["cell", "query_part", "entry_part"]
 
 # Given some queries and their cosines with all centres, which cells each should visit.
 CellChooser = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
@@ -61,37 +62,29 @@ class CellIndex:
         group is large however the vectors crowd.
         """
         spark, search = queries.sparkSession, self.search
-        entry_columns = self.entries.drop("cell").columns
-        parts = self._tiling(queries, choose)
-        tiling = F.broadcast(spark.createDataFrame(parts))
-        visitors = self._route(queries, choose, queries.columns).join(tiling, "cell")
-        visitors = visitors.selectExpr(
-            "cell",
-            f"int(pmod(xxhash64({search.query_key}), query_parts)) AS query_part",
-            "explode(sequence(0, entry_parts - 1)) AS entry_part",
-            search.query_key,
-            "k",
-            "embedding",
-        )
-        residents = self.entries.join(tiling, "cell").selectExpr(
-            "cell",
-            "explode(sequence(0, query_parts - 1)) AS query_part",
-            f"int(pmod(xxhash64({', '.join(search.entry_key)}), entry_parts)) AS entry_part",
-            *entry_columns,
-        )
-
-        def match(queries: pa.Table, entries: pa.Table) -> pa.Table:
-            return search.hits(queries, entries.select(entry_columns))
-
-        tile = ["cell", "query_part", "entry_part"]
-        # The work is in comparing, so tasks are sized by tiles and not merged by their bytes.
-        tile_count = np.dot(parts["query_parts"], parts["entry_parts"].cast("int64"))
+        tiling = self._tiling(queries, choose)
+        # The work is in comparing, so tasks are sized by their tiles and not by their bytes.
+        tile_count = int(np.dot(tiling["query_parts"], tiling["entry_parts"].cast("int64")))
         cores = spark.sparkContext.defaultParallelism
-        tasks = int(max(1, min(tile_count, cores), tile_count // TILES_PER_TASK))
-        asking = visitors.repartition(tasks, *tile).groupBy(tile)
-        answering = residents.repartition(tasks, *tile).groupBy(tile)
+        tasks = max(1, min(tile_count, cores), tile_count // TILES_PER_TASK)
+
+        def in_tiles(rows: DataFrame, key: Sequence[str], side: str, other: str) -> GroupedData:
+            """Each row goes to one part of its own side, once for every part of the other."""
+            tiled = rows.join(F.broadcast(spark.createDataFrame(tiling)), "cell").selectExpr(
+                *rows.columns,
+                f"int(pmod(xxhash64({', '.join(key)}), {side}_parts)) AS {side}_part",
+                f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
+            )
+            return tiled.repartition(tasks, *_TILE).groupBy(_TILE)
+
+        def match(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            return search.hits(visitors, residents.drop_columns(_TILE))
+
+        routed = self._route(queries, choose, [search.query_key, "k", "embedding"])
+        visitors = in_tiles(routed, [search.query_key], "query", "entry")
+        residents = in_tiles(self.entries, search.entry_key, "entry", "query")
         schema = search.hit_columns(queries, self.entries.drop("cell"))
-        return search.rank(asking.cogroup(answering).applyInArrow(match, schema))
+        return search.rank(visitors.cogroup(residents).applyInArrow(match, schema))
 
     def _tiling(self, queries: DataFrame, choose: CellChooser) -> pa.Table:
         """For each visited cell, into how many parts its queries and its entries are cut."""

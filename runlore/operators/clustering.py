@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlore.frames import materialize
 from runlore.functions.vectors import (
     row_blocks,
     to_matrix,
@@ -20,7 +21,6 @@ from runlore.functions.vectors import (
     vector_sum,
 )
 from runlore.schemas import column_list
-from runlore.session import materialize
 
 # The most vector elements fetched as a sample (128 MB of doubles).
 MAX_SAMPLE_ELEMENTS = 1 << 24

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlore.operators.joins import lookup, salted_lookup
-from runlore.session import materialize, materialize_counted, stage
+from runlore.frames import materialize_counted, stage
+from runlore.operators.joins import lookup
 
 # A graph that has shrunk to this many links (8 MB) is finished in one task.
 LINKS_PER_TASK = 500_000
@@ -39,24 +39,26 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     A pass shrinks the graph by a constant factor whatever its shape, so even a long chain takes a
     logarithmic number of passes.
     """
-    merges: list[DataFrame] = []
     stars = links.mapInArrow(_label, _LABELS).toDF("a", "b")
-    links, link_count = _distinct_links(stars)
+    links, link_count = materialize_counted(_distinct(stars))
+    # Passes are staged as tables: a checkpoint keeps the size estimate of its joins, which would
+    # be cubed in every pass until planning stalls.
+    merges: list[DataFrame] = []
     while link_count > links_per_task:
-        merges.append(materialize(_choose_parents(links, seed=len(merges))))
-        links, link_count = _distinct_links(_contract(links, merges[-1]))
+        merges.append(stage(_choose_parents(links, seed=len(merges))))
+        links = stage(_distinct(_contract(links, merges[-1])))
+        link_count = links.count()
 
-    labels = materialize(links.coalesce(1).mapInArrow(_label, _LABELS))
+    labels = stage(links.coalesce(1).mapInArrow(_label, _LABELS))
     for parents in reversed(merges):
         of_parent = labels.withColumnRenamed("node", "parent")
-        labelled = salted_lookup(parents, of_parent, ["parent"], spread_by="node", how="left")
-        labels = materialize(labelled.selectExpr("node", "nvl(component, parent) AS component"))
+        labelled = lookup(parents, of_parent, ["parent"], spread_by="node", how="left")
+        labels = stage(labelled.selectExpr("node", "coalesce(component, parent) AS component"))
     return labels
 
 
-def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
-    ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_counted(ordered.distinct())
+def _distinct(links: DataFrame) -> DataFrame:
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
@@ -71,8 +73,7 @@ def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
 def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
     """The links between the parents of each link's ends."""
     for end, other in (("a", "b"), ("b", "a")):
-        of_end = parents.withColumnRenamed("node", end)
-        joined = salted_lookup(links, of_end, [end], spread_by=other)
+        joined = lookup(links, parents.withColumnRenamed("node", end), [end], spread_by=other)
         links = joined.selectExpr(f"parent AS {end}", other)
     return links
 

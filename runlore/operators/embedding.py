@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlore.frames import spread
 from runlore.functions.columns import ColumnOrName
 from runlore.functions.vectors import to_vectors
 from runlore.operators.joins import salted_lookup
 from runlore.schemas import VECTOR
-from runlore.session import spread
 
 WORD_BUCKETS = 256
 _WORD = re.compile(r"[^\W_]+")

@@ -12,10 +12,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlore.frames import stage
 from runlore.operators.joins import lookup
 from runlore.operators.requests import each_once, request_hour
 from runlore.operators.run_stats import HAS_VERDICT, IS_BAD, IS_TIMED_SUCCESS
-from runlore.session import stage
 
 # What is known about a run when it starts, besides its job, and may change its risk.
 CIRCUMSTANCES = {"trigger": "coalesce(triggered_by, '')", "day_part": "hour(start_time) div 4"}
@@ -157,5 +157,11 @@ def next_week(hourly: np.ndarray) -> np.ndarray:
     smooth = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / volume
     dispersion = np.mean((seen - smooth) ** 2 / np.maximum(smooth, 1e-9))
     shape = seen + (smooth - seen) / max(dispersion, 1)
-    trend = np.polyfit(np.arange(week_count), totals, deg=1 if week_count >= 4 else 0)
-    return (shape / volume * max(np.polyval(trend, week_count), 0)).ravel()
+    return (shape / volume * _next_total(totals)).ravel()
+
+
+def _next_total(totals: np.ndarray) -> float:
+    """Continue weekly totals. Medians keep an outage or a single jump from passing for a trend."""
+    slope = np.median(totals[2:] - totals[:-2]) / 2 if len(totals) >= 4 else 0
+    latest = totals[-3:]
+    return max(np.median(latest + slope * np.arange(len(latest), 0, -1)), 0)

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlore.frames import estimated_bytes
 from runlore.operators.sketches import frequent_values
-from runlore.session import estimated_bytes
 
 # A key with less than this share of the rows is left for adaptive execution to even out.
 MIN_HOT_SHARE = 0.002
@@ -30,7 +30,7 @@ def lookup(
     """Join ``facts`` to a ``dimension`` that has one row per key; ``how`` is inner or left.
 
     A small dimension is broadcast and a large one joined with salt. Its size is judged by the files
-    that it is read from, so pass a computed one through ``session.stage`` first.
+    that it is read from, so pass a computed one through ``frames.stage`` first.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlore.frames import spread
 from runlore.functions.vectors import row_blocks, to_matrix, to_vectors, unit_rows, vector_sum
 from runlore.operators.embedding import Embedder, hashed_words
-from runlore.session import spread
 
 BUCKETS = 4096
 # Directions carried along beyond those kept, which makes the kept ones converge sooner.
@@ -34,8 +34,8 @@ class LatentSpace:
     directions: np.ndarray
 
     @classmethod
-    def learn(cls, texts: DataFrame, dimensions: int = 64, passes: int = 2) -> Self:
-        """Fit the space to a DataFrame with one text column."""
+    def learn(cls, texts: DataFrame, dimensions: int = 64, passes: int = 1) -> Self:
+        """Fit the space to a DataFrame with one text column; more ``passes`` refine it slightly."""
         texts = spread(texts, MIN_TEXT_BYTES)
         text_counts = _count_texts_per_bucket(texts)
         total = max(text_counts[BUCKETS], 1)
@@ -45,8 +45,10 @@ class LatentSpace:
             sums = _multiply_by_gram_matrix(texts, rarity, basis)
             mean = sums[:, -1] / total
             centred = sums[:, :-1] / total - np.outer(mean, mean @ basis)
-            basis = np.linalg.svd(centred, full_matrices=False).U
-        return cls(rarity, mean, np.ascontiguousarray(basis[:, :dimensions]))
+            basis, strengths, _ = np.linalg.svd(centred, full_matrices=False)
+        # Strong directions are damped, or much-copied boilerplate would drown out the subjects.
+        damping = np.cbrt(strengths / (strengths[0] or 1) + 0.003)
+        return cls(rarity, mean, np.ascontiguousarray((basis / damping)[:, :dimensions]))
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """A unit vector for each text that has a word, else zeros.

@@ -79,20 +79,26 @@ class Search:
     def _best_in(
         self, cosines: np.ndarray, groups: np.ndarray | None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pick from a matrix of queries by entries. Only scores near the cut-off are sorted."""
+        """Pick from a matrix of queries by entries, the latter in order of their key."""
         rivals = cosines
         if groups is not None:
             rivals = np.maximum.reduceat(cosines, np.unique(groups, return_index=True)[1], axis=1)
         k = min(self.k, rivals.shape[1])
+
+        # Only pairs that could round to a query's k-th best score or more need sorting.
         cutoff = np.partition(rivals, -k, axis=1)[:, -k] - 10.0**-self.decimals
         query, entry = np.divmod(np.flatnonzero(cosines >= cutoff[:, None]), cosines.shape[1])
         score = _round_half_up(cosines[query, entry], self.decimals)
         best_first = np.lexsort((entry, -score, query))
+
         if groups is not None:
             pairs = np.stack([query, groups[entry].astype(int)])[:, best_first]
-            best_first = best_first[np.sort(np.unique(pairs, axis=1, return_index=True)[1])]
+            first_of_group = np.unique(pairs, axis=1, return_index=True)[1]
+            best_first = best_first[np.sort(first_of_group)]
+
         asking = query[best_first]
-        chosen = best_first[np.arange(len(asking)) - np.searchsorted(asking, asking) < k]
+        place_in_query = np.arange(len(asking)) - np.searchsorted(asking, asking)
+        chosen = best_first[place_in_query < k]
         return query[chosen], entry[chosen], score[chosen]
 
 

@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlore.frames import materialize
 from runlore.functions.columns import ColumnOrName
-from runlore.session import materialize
 
 Order = Sequence[ColumnOrName]
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlore import schemas
+from runlore.frames import local_rows
 from runlore.functions.vectors import to_matrix
 from runlore.operators.clustering import cells_near, settled_cells
-from runlore.session import local_rows
 
 _ENTRIES = f"{schemas.column_list(schemas.INDEX)}, distance double, cell int"
 _CENTRES = "cell int, centre array<double>"

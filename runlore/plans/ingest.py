@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from runlore import schemas
 from runlore.errors import IntegrityError
+from runlore.frames import RowCounter
 from runlore.functions.tags import default_tags
 from runlore.operators.records import IS_VALID, check_records, runs_from_records
 from runlore.plans.workspace import Workspace
-from runlore.session import RowCounter
 from runlore.sources.catalog import CatalogTable
 from runlore.sources.keyed_table import KeyedTable
 from runlore.sources.tables import conform, require_count, require_filled
@@ -74,7 +74,8 @@ def _replace(workspace: Workspace, table: CatalogTable, rows: DataFrame) -> int:
 
 
 def _replace_runs(workspace: Workspace, runs: DataFrame) -> DataFrame:
-    _replace(workspace, workspace.runs, runs)
+    # In order of time within each file, so that queries on recent runs skip most of it.
+    _replace(workspace, workspace.runs, runs.sortWithinPartitions("start_time"))
     history = history_of(workspace)
     if history.table.exists():
         history.start_from(workspace.runs.read(), afresh=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from runlore import schemas
 from runlore.errors import MissingInputError
+from runlore.frames import materialize
 from runlore.functions.display import preview
 from runlore.functions.file_names import is_page
 from runlore.operators.chunking import DEFAULT_CHUNKING, Chunking, deciding_edits, page_chunks
@@ -15,7 +16,6 @@ from runlore.operators.reports import job_reports
 from runlore.operators.retrieval import search_by_text
 from runlore.plans.vector_index import VectorIndex
 from runlore.plans.workspace import Workspace
-from runlore.session import materialize
 from runlore.sources.documents import Export, list_documents, write_documents
 from runlore.sources.keyed_table import KeyedTable
 from runlore.sources.storage import Folder

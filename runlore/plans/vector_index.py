@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlore.errors import MissingInputError
+from runlore.frames import spread
 from runlore.operators.chunking import change_feed
 from runlore.operators.embedding import WORD_COUNTS, Embedder, with_embedding
 from runlore.operators.ranking import first_per_group
-from runlore.session import spread
 from runlore.sources.keyed_table import KeyedTable
 from runlore.sources.tables import require_key
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runlore.frames import spread
 from runlore.functions.file_names import is_page
 from runlore.operators import audits, chunking
-from runlore.session import new_folder, spread
+from runlore.session import new_folder
 from runlore.sources.documents import list_documents, write_documents
 from runlore.sources.tables import read_table, read_tables
 

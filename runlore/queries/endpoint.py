@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlore import schemas
 from runlore.errors import MissingInputError
+from runlore.frames import local_rows
 from runlore.operators import requests
-from runlore.session import local_rows
 from runlore.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)

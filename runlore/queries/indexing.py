@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from runlore import schemas
+from runlore.frames import spread
 from runlore.operators import audits
 from runlore.operators.chunking import change_feed
 from runlore.operators.embedding import Embedder, supplied_embedder, with_costly_embedding
@@ -13,7 +14,7 @@ from runlore.plans.clustered_index import ClusteredIndex
 from runlore.plans.knowledge_base import PageChunks
 from runlore.plans.workspace import Workspace
 from runlore.queries import STORED_DIMENSIONS
-from runlore.session import new_folder, spread
+from runlore.session import new_folder
 from runlore.sources.tables import read_table, read_tables
 
 

@@ -55,6 +55,12 @@ def search_failing_jobs(
     return retrieval.search_failing_jobs(index, probes, "probe_id", STORED_DIMENSIONS, runs, as_of)
 
 
+def job_findability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often searches that name a job find its pages, to see whose documentation needs work."""
+    index, searches, jobs = read_tables(spark, data_dir, "kb_index", "search_requests", "jobs")
+    return retrieval.job_findability(index, searches, jobs, STORED_DIMENSIONS)
+
+
 def related_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every documented job, the four jobs whose pages are most alike."""
     return retrieval.related_jobs(read_table(spark, data_dir, "kb_index"), STORED_DIMENSIONS)

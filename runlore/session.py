@@ -1,15 +1,10 @@
-"""Session settings, the cluster's shared folder, and durable intermediate results."""
+"""Session settings, and the folder that the cluster shares."""
 
-import math
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from runlore.errors import MissingInputError
 
@@ -23,10 +18,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-# Less stored input than this does not repay the start of a task.
-MIN_TASK_BYTES = 64 << 10
-# With more stored input than this per core, the files' own splits keep the cluster busy.
-SPLIT_BYTES = 32 << 20
 
 
 def build_session(
@@ -68,60 +59,3 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession) -> str:
     """A path inside the shared folder that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/runlore_{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, so that joins know its real size."""
-    spark = rows.sparkSession
-    rows.write.parquet(folder := new_folder(spark))
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-class RowCounter:
-    """Counts the rows that meet a condition while an action consumes them, saving a second pass."""
-
-    def __init__(self, rows: DataFrame, where: str = "true"):
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.expr(f"count_if({where}) AS row_count"))
-
-    @property
-    def count(self) -> int:
-        """The number of those rows; known once an action on ``rows`` has finished."""
-        return self._observation.get["row_count"]
-
-
-def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
-    """Like ``materialize``, and also return the number of rows that meet a condition."""
-    counter = RowCounter(rows, where)
-    return materialize(counter.rows), counter.count
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``; nothing is computed."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(rows: DataFrame, task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
-    """Share out an input of few splits among the cores, ahead of work that is heavy per row."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    if not task_bytes < size < cores * SPLIT_BYTES:
-        return rows
-    return rows.repartition(min(cores, math.ceil(size / task_bytes)))
-
-
-def to_arrow(rows: Sequence[tuple], schema: StructType) -> pa.Table:
-    """A few rows as an Arrow table."""
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return pa.Table.from_pylist(records, to_arrow_schema(schema))
-
-
-def local_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
-    """A few rows as a DataFrame whose size Spark knows and that needs no Python worker."""
-    schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(to_arrow(rows, schema), schema)

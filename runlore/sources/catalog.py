@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from runlore.errors import IntegrityError
+from runlore.frames import RowCounter
 from runlore.functions.columns import sql_string
 from runlore.schemas import column_list
-from runlore.session import RowCounter
 from runlore.sources.storage import Folder
 from runlore.sources.tables import conform, open_table, require_count
 

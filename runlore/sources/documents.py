@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from runlore.errors import DocumentWriteError, MissingInputError
+from runlore.frames import materialize, materialize_counted, spread
 from runlore.schemas import column_list
-from runlore.session import materialize, materialize_counted, spread
 from runlore.sources.storage import Folder
 
 log = logging.getLogger(__name__)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlore.errors import TableBusyError
-from runlore.session import RowCounter, local_rows
+from runlore.frames import RowCounter, local_rows
 from runlore.sources.lease import writer_lease
 from runlore.sources.storage import Folder
 from runlore.sources.tables import require_count

@@ -18,8 +18,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from runlore.frames import local_rows
 from runlore.schemas import TABLES, column_list
-from runlore.session import local_rows
 
 JUNE = datetime(2025, 6, 1, tzinfo=UTC)
 

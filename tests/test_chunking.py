@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from runlore.frames import local_rows
 from runlore.operators.chunking import Chunking, chunk_fixed, chunk_on_newlines, page_chunks
-from runlore.session import local_rows
 from tests.support import at, plan_of, table, tuples
 
 few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)

@@ -1,5 +1,7 @@
 """Hashed, learned and supplied embeddings."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from runlore.errors import MissingInputError
+from runlore.frames import local_rows
 from runlore.operators.embedding import (
     WORD_COUNTS,
     supplied_embedder,
@@ -17,8 +20,7 @@ from runlore.operators.embedding import (
 from runlore.operators.latent_space import LatentSpace
 from runlore.operators.onnx_model import onnx_embedder
 from runlore.queries import indexing
-from runlore.session import local_rows
-from tests.support import data_dir, stored, tuples, word_counts
+from tests.support import data_dir, stored, tuples, word_counts, write_tables
 
 
 def _texts(spark, texts):
@@ -32,10 +34,18 @@ def test_word_counts_of_any_text(texts):
     assert counted.tolist() == [word_counts(text) for text in texts]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_the_learned_space_draws_chunks_of_one_page_together(spark, scale):
-    chunks = [c for c in stored(data_dir(scale), "kb_chunks") if any(word_counts(c["content"]))]
-    found = dict(tuples(indexing.learn_chunk_embedding(spark, data_dir(scale))))
+@pytest.mark.parametrize(("boilerplate_share", "least_gap"), [(0, 0.6), (1 / 3, 0.25)])
+def test_the_learned_space_draws_chunks_of_one_page_together(
+    spark, tmp_path, boilerplate_share, least_gap
+):
+    chance = random.Random(2).random
+    given = [
+        chunk | {"content": "This page has moved."} if chance() < boilerplate_share else chunk
+        for chunk in stored(data_dir("sf0.1"), "kb_chunks")
+    ]
+    folder = write_tables(tmp_path, kb_chunks=given)
+    found = dict(tuples(indexing.learn_chunk_embedding(spark, folder)))
+    chunks = [chunk for chunk in given if any(word_counts(chunk["content"]))]
     assert sorted(found) == sorted(chunk["chunk_id"] for chunk in chunks)
     vectors = np.array([found[chunk["chunk_id"]] for chunk in chunks])
     assert vectors.shape[1] == 64
@@ -45,7 +55,7 @@ def test_the_learned_space_draws_chunks_of_one_page_together(spark, scale):
 
     placed = {(c["source_file"], c["chunk_index"]): v for c, v in zip(chunks, vectors)}
     related = [v @ placed[f, n + 2] for (f, n), v in placed.items() if (f, n + 2) in placed]
-    assert np.mean(related) - np.sum(vectors.mean(axis=0) ** 2) >= 0.4
+    assert np.mean(related) - np.sum(vectors.mean(axis=0) ** 2) >= least_gap
 
 
 def test_a_stored_space_embeds_queries_like_the_original(spark, tmp_path):

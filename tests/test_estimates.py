@@ -143,6 +143,21 @@ def test_a_weekly_spike_is_not_smoothed_away():
     assert forecasts.next_week(np.tile(week, 9)) == pytest.approx(week, rel=0.1)
 
 
+@pytest.mark.parametrize(
+    ("levels", "following"),
+    [
+        ([0, 0, 0, 10, 11, 12, 13, 14, 15], 16),
+        ([10, 10, 10, 10, 10, 20, 20, 20, 20], 20),
+        ([10, 10, 10, 10, 10, 10, 10, 2, 10], 10),
+    ],
+    ids=["growth", "jump", "outage"],
+)
+def test_only_steady_growth_is_continued(levels, following):
+    hourly = np.repeat(levels, 168)
+    hourly[0] += 1
+    assert forecasts.next_week(hourly) == pytest.approx(following, rel=0.02)
+
+
 def test_predictions_do_not_peek_at_outcomes(spark, awkward_dir):
     history = stored(awkward_dir, "job_runs")
     jobs = table(spark, "jobs", stored(awkward_dir, "jobs"))

@@ -5,11 +5,11 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import Column
 
+from runlore.frames import local_rows
 from runlore.functions import display, file_names, markdown, tags, text
 from runlore.functions.columns import sql_string
 from runlore.functions.vectors import is_usable
 from runlore.operators.run_stats import success_rate
-from runlore.session import local_rows
 from tests.support import at, records
 
 

@@ -6,13 +6,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from runlore.frames import local_rows
 from runlore.operators import cells, clustering, neighbours
 from runlore.operators.matching import Search
 from runlore.operators.retrieval import NO_QUESTION, NOTHING_FOUND
 from runlore.plans.clustered_index import ClusteredIndex
 from runlore.queries import assistant, search
 from runlore.queries.endpoint_sql import REQUESTS
-from runlore.session import local_rows
+from runlore.queries.indexing_sql import usable
 from runlore.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
@@ -114,6 +115,32 @@ def test_approximate_search_finds_nearly_all_true_hits(spark, folder):
     assert np.mean(good) >= 0.93
 
 
+def test_findability_is_close_to_that_of_exact_searches(spark, folder):
+    exact = rf"""
+        WITH named AS (
+            FROM (SELECT DISTINCT search_id, query_embedding,
+                unnest(regexp_extract_all(lower(query_text), '[\pL\pN_]+')) AS name
+                FROM search_requests)
+            SEMI JOIN jobs ON name = lower(job_name)),
+        hits AS (
+            SELECT search_id, name, job_id, row_number() OVER (PARTITION BY search_id, name ORDER BY
+                round(list_cosine_distance(embedding::DOUBLE[], query_embedding::DOUBLE[]), 9),
+                chunk_id) AS rank
+            FROM (FROM named WHERE {usable("query_embedding")}),
+                (FROM kb_index WHERE {usable("embedding")})
+            QUALIFY rank <= 4)
+        SELECT name AS job_name, count(DISTINCT search_id) AS searches,
+            count(DISTINCT search_id) FILTER (rank > 0) AS found,
+            count(*) FILTER (rank = 1) AS found_first
+        FROM named LEFT JOIN (FROM hits JOIN jobs USING (job_id) WHERE name = lower(job_name))
+        USING (search_id, name) GROUP BY name"""
+    found, true = records(search.job_findability(spark, folder)), run_sql(folder, exact).to_pylist()
+    assert true and _column(found, "job_name", "searches") == _column(true, "job_name", "searches")
+    for count in ("found", "found_first"):
+        ours, exactly = _column(found, "job_name", count), _column(true, "job_name", count)
+        assert sum(abs(ours[n] - exactly[n]) for n in ours) <= 1 + 0.03 * sum(exactly.values())
+
+
 def test_related_jobs_are_nearly_the_closest(spark, folder):
     index = [row for row in stored(folder, "kb_index") if row["job_id"] is not None]
     sums = defaultdict(float)

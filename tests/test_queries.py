@@ -1,5 +1,6 @@
 """Every ready-made query against the SQL beside it, on typical, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,7 +8,7 @@ import pytest
 
 from runlore.cli import named_queries
 from runlore.errors import MissingInputError
-from tests.support import assert_matches_sql, data_dir, settings
+from tests.support import assert_matches_sql, data_dir
 
 QUERIES = named_queries()
 
@@ -27,26 +28,37 @@ AS_IF_LARGE = {
     "spark.sql.session.timeZone": "Asia/Kolkata",
 }
 
-
-@pytest.mark.parametrize("name", SQL)
-def test_typical_tables(spark, name):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, SQL[name])
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_awkward_tables_without_broadcasts(spark, awkward_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in SQL:
-        assert_matches_sql(result, empty_dir, SQL[name])
-    else:
-        assert len(result.collect()) == (168 if name == "forecast_hourly_requests" else 0)
+CASES = [
+    *((tables, name) for tables in ("typical", "awkward") for name in SQL),
+    *(("empty", name) for name in QUERIES),
+]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_dir, empty_dir):
+    """Runs the selected cases side by side, because each alone would leave most cores idle."""
+    folders = {"typical": data_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    strained = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        strained.conf.set(key, value)
+
+    def check(tables, name):
+        result = QUERIES[name](strained if tables == "awkward" else spark, folders[tables])
+        if name in SQL:
+            assert_matches_sql(result, folders[tables], SQL[name])
+        else:
+            assert len(result.collect()) == (168 if name == "forecast_hourly_requests" else 0)
+
+    items = [item for item in request.session.items if item.function is test_query]
+    cases = [item.callspec.params["case"] for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(check, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"hourly_requests"}))

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from runlore.cli import named_queries
+from runlore.frames import local_rows
 from runlore.operators.components import connected_components, links_by_shared_key
 from runlore.operators.failures import failure_streaks
 from runlore.operators.joins import lookup
 from runlore.operators.ranking import number_rows
-from runlore.session import local_rows
 from tests.support import at, data_dir, plan_of, settings, table, tuples
 
 NO_SHORTCUTS = {
@@ -54,7 +54,7 @@ def test_a_streak_may_span_many_ranges(spark):
     assert streaks == [(0, 500, 0), (700, 150, None)]
 
 
-@pytest.mark.parametrize("links_per_task", [100, 100_000])
+@pytest.mark.parametrize("links_per_task", [5, 100_000])
 def test_components_of_chains_stars_and_pairs(spark, links_per_task):
     nodes = random.Random(1).sample(range(-(2**40), 2**40), 2_100)
     chain, star, paired = nodes[:1_500], nodes[1_500:2_000], nodes[2_000:]

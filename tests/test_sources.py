@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from runlore.errors import DocumentWriteError, MissingInputError, TableBusyError
-from runlore.session import local_rows
+from runlore.frames import local_rows
 from runlore.sources import keyed_table
 from runlore.sources.documents import list_documents, write_documents
 from runlore.sources.keyed_table import KeyedTable

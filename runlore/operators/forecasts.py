@@ -67,12 +67,18 @@ def _failure_prior(per_job: DataFrame) -> tuple[float, float]:
     """The mean failure rate of jobs, and the number of runs that this knowledge is worth.
 
     The more jobs differ, the less the mean says about any one. Their variance is estimated from
-    how often two runs of the same job both fail (the method of moments for a beta prior).
+    how often two runs of the same job both fail (the method of moments for a beta prior). A job's
+    say in this grows with its runs, but levels off so that a hot job does not decide alone.
     """
+
+    def weighted_mean(value: str) -> str:
+        say = "(runs - 1) / (runs + 20)"
+        return f"coalesce(try_divide(sum({say} * {value}), sum({say})), 0)"
+
     rate, mean, both_fail = per_job.selectExpr(
         "coalesce(avg(failures / runs), 0.5)",
-        "coalesce(avg(failures / runs) FILTER (WHERE runs > 1), 0)",
-        "coalesce(avg(failures / runs * try_divide(failures - 1, runs - 1)), 0)",
+        weighted_mean("failures / runs"),
+        weighted_mean("failures / runs * try_divide(failures - 1, runs - 1)"),
     ).first()
     variance = max(both_fail - mean**2, 1e-4)
     return rate, max(mean * (1 - mean) / variance - 1, 0.0)
@@ -95,7 +101,7 @@ def predict_run_duration(jobs: DataFrame, runs: DataFrame, cutoff: datetime) ->
     usual = lookup(known, per_type, ["job_type"], spread_by="job_id", how="left").selectExpr(
         "job_id", "coalesce(of_job, of_type) AS seconds"
     )
-    return lookup(upcoming, usual, ["job_id"], spread_by="run_id", how="left").selectExpr(
+    return lookup(upcoming, stage(usual), ["job_id"], spread_by="run_id", how="left").selectExpr(
         "run_id",
         "job_id",
         "duration_seconds",

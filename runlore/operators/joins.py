@@ -44,7 +44,8 @@ def salted_lookup(
 
     The facts of each hot key are spread over as many partitions as their share deserves, and the
     dimension's row is repeated for each. The salt is a hash of ``spread_by``, a column that varies
-    within a key, so a retried task sends every row to the same place again.
+    within a key, and of the input partition, which parts even identical rows. Unlike a random
+    salt, it sends every row to the same place again when a task is retried.
     """
     key_hash = f"xxhash64({', '.join(on)})"
     salts = _salts_of_hot_keys(facts, key_hash)
@@ -52,7 +53,8 @@ def salted_lookup(
         return facts.join(dimension.hint("merge"), on, how)
     pairs = ", ".join(f"{key}L, {count}" for key, count in salts.items())
     salt_count = f"coalesce(try_element_at(map({pairs}), {key_hash}), 1)"
-    salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salt_count})) AS salt")
+    row_hash = f"xxhash64({spread_by}, spark_partition_id())"
+    salted = facts.selectExpr("*", f"int(pmod({row_hash}, {salt_count})) AS salt")
     # Equal keys hash alike only when they have the same type.
     same_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in on}
     repeated = dimension.withColumns(same_types).selectExpr(

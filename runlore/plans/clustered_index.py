@@ -26,6 +26,7 @@ class ClusteredIndex:
     def build(self, index: DataFrame, cells: int = 32) -> None:
         """Cluster an index's usable entries and store them at a path that is still unused."""
         placed, centres = settled_cells(index.select(schemas.INDEX.names), self.dimensions, cells)
+        # Rebalancing gives each cell few files, and still splits a large cell over many tasks.
         placed.hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{self.path}/entries")
         numbered = local_rows(self.spark, list(enumerate(centres.tolist())), _CENTRES)
         numbered.coalesce(1).write.parquet(f"{self.path}/centres")

@@ -25,13 +25,13 @@ def _plan(spark, name):
     return plan_of(named_queries()[name](spark, data_dir("sf0.001")))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_spreads_hot_keys_and_changes_no_row(spark, how):
+@pytest.mark.parametrize(("how", "spread_by"), [("inner", "id"), ("left", "id"), ("left", "key")])
+def test_lookup_spreads_hot_keys_and_changes_no_row(spark, how, spread_by):
     key = "CASE id % 5 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 7 END AS key"
-    facts = spark.range(10_000).selectExpr("id", key)
+    facts = spark.range(10_000, numPartitions=40).selectExpr("id", key)
     dimension = spark.range(5_000).selectExpr("int(id) AS key", "-id AS value")
     with settings(spark, NO_SHORTCUTS):
-        joined = lookup(facts, dimension, ["key"], spread_by="id", how=how)
+        joined = lookup(facts, dimension, ["key"], spread_by, how)
         assert "Broadcast" not in plan_of(joined)
         assert tuples(joined) == tuples(facts.join(dimension, "key", how))
         sizes = joined.groupBy(F.spark_partition_id()).count()

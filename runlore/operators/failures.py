@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runlore.functions.columns import ordered_list
 from runlore.functions.text import task_names
-from runlore.operators.ranking import number_rows
+from runlore.operators.ranking import number_rows, with_range_id
 from runlore.operators.run_stats import (
     HAS_VERDICT,
     IS_BAD,
@@ -148,12 +148,10 @@ def _streak_pieces(runs: DataFrame) -> DataFrame:
     Piece 0 is kept even without bad runs, because its success may end an earlier range's streak.
     """
     group, order = "job_id, range_id", "start_time, run_id"
-    ranged = (
-        runs.where(f"start_time IS NOT NULL AND {HAS_VERDICT}")
-        .selectExpr("job_id", "start_time", "run_id", f"{IS_BAD} AS bad")
-        .repartitionByRange("job_id", "start_time", "run_id")
-        .selectExpr("*", "spark_partition_id() AS range_id")
+    judged = runs.where(f"start_time IS NOT NULL AND {HAS_VERDICT}").selectExpr(
+        "job_id", "start_time", "run_id", f"{IS_BAD} AS bad"
     )
+    ranged = with_range_id(judged, ["job_id", "start_time", "run_id"])
     return (
         ranged.selectExpr(
             "*",

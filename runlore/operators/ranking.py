@@ -35,6 +35,14 @@ def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     return rows.orderBy(*order).limit(n).withColumn("rank", rank)
 
 
+def with_range_id(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut the rows into ranges of about equal size; ``range_id`` ascends with ``order``.
+
+    The cuts come from a sample and differ between runs, so use the result only once in a plan.
+    """
+    return rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS range_id")
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 in a total order, however many there are.
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from runlore.functions.columns import percentiles
 from runlore.operators.joins import lookup
+from runlore.operators.ranking import with_range_id
 from runlore.operators.run_stats import IS_TIMED_SUCCESS, RECENT_RUNS, recent_runs, status_counts
 
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 SKETCH_BITS = 15
-CONCURRENCY_SLOT_SECONDS = 600
 _WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
@@ -60,7 +60,8 @@ def peak_concurrency(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """The daily peak of simultaneous runs per cluster type, and when it was first reached.
 
     The number of active runs is a running sum of starts and ends. It is taken in two levels, so
-    that no task sees a whole cluster type: within short slots of time, then over the slots.
+    that no task sees a whole cluster type: within stretches of at most one day and one range of
+    equal size, then over the stretches.
     """
     timed = runs.where("end_time > start_time")
     placed = lookup(timed, jobs.select("job_id", "cluster_type"), ["job_id"], "run_id", "left")
@@ -71,11 +72,13 @@ def peak_concurrency(jobs: DataFrame, runs: DataFrame) -> DataFrame:
         )
         .groupBy("cluster_type", "at")
         .agg(F.expr("count_if(step > 0) AS started"), F.expr("sum(step) AS net"))
-        .selectExpr("*", f"floor(unix_seconds(at) / {CONCURRENCY_SLOT_SECONDS}) AS slot")
     )
-    slots = (
-        instants.selectExpr("*", "sum(net) OVER (PARTITION BY cluster_type, slot ORDER BY at) rise")
-        .groupBy("cluster_type", "slot")
+    stretch = ["cluster_type", "run_date", "range_id"]
+    stretches = (
+        with_range_id(instants, ["cluster_type", "at"])
+        .selectExpr("*", "date(at) AS run_date")
+        .selectExpr("*", f"sum(net) OVER (PARTITION BY {', '.join(stretch)} ORDER BY at) AS rise")
+        .groupBy(stretch)
         .agg(
             F.expr("sum(started) AS started"),
             F.expr("sum(net) AS net"),
@@ -83,11 +86,11 @@ def peak_concurrency(jobs: DataFrame, runs: DataFrame) -> DataFrame:
             F.expr("min_by(at, struct(-rise, at)) FILTER (WHERE started > 0) AS at"),
         )
     )
-    before_slot = "sum(net) OVER (PARTITION BY cluster_type ORDER BY slot) - net"
+    before = "sum(net) OVER (PARTITION BY cluster_type ORDER BY run_date, range_id) - net"
     return (
-        slots.selectExpr("*", f"{before_slot} + rise AS active")
+        stretches.selectExpr("*", f"{before} + rise AS active")
         .where("started > 0")
-        .groupBy("cluster_type", F.expr("date(at) AS run_date"))
+        .groupBy("cluster_type", "run_date")
         .agg(
             F.expr("sum(started) AS started_runs"),
             F.expr("max(active) AS peak_runs"),

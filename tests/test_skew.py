@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from runlore.cli import named_queries
 from runlore.frames import local_rows
+from runlore.operators.causes import error_families
 from runlore.operators.components import connected_components, links_by_shared_key
 from runlore.operators.failures import failure_streaks
 from runlore.operators.joins import lookup
 from runlore.operators.ranking import number_rows
+from runlore.operators.trends import peak_concurrency
 from tests.support import at, data_dir, plan_of, settings, table, tuples
 
 NO_SHORTCUTS = {
@@ -54,6 +56,25 @@ def test_a_streak_may_span_many_ranges(spark):
     assert streaks == [(0, 500, 0), (700, 150, None)]
 
 
+def test_a_burst_of_runs_is_counted_across_ranges(spark):
+    burst = spark.range(3_000).selectExpr(
+        "id AS run_id",
+        "1L AS job_id",
+        "timestamp_micros(id) AS start_time",
+        "timestamp_micros(2 * id + 1) AS end_time",
+    )
+    with settings(spark, NO_SHORTCUTS):
+        peaks = peak_concurrency(table(spark, "jobs", []), burst)
+        found = tuples(peaks.selectExpr("started_runs", "peak_runs", "unix_micros(peak_time)"))
+    assert found == [(3_000, 1_500, 2_998)]
+
+
+def test_very_long_error_lines_are_compared_whole(spark):
+    line = "concat(repeat('word ', 50000), array('a z', 'b z', 'c y')[id]) AS error_message"
+    families = error_families(spark.range(3).selectExpr(line))
+    assert tuples(families, "family_size") == [(1,), (2,), (2,)]
+
+
 @pytest.mark.parametrize("links_per_task", [5, 100_000])
 def test_components_of_chains_stars_and_pairs(spark, links_per_task):
     nodes = random.Random(1).sample(range(-(2**40), 2**40), 2_100)

@@ -2,16 +2,20 @@
 
 import os
 import shutil
+import tempfile
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 
 from runlore.errors import DocumentWriteError, MissingInputError, TableBusyError
 from runlore.frames import local_rows
-from runlore.sources import keyed_table
+from runlore.session import shared_folder
+from runlore.sources import documents, keyed_table
 from runlore.sources.documents import list_documents, write_documents
 from runlore.sources.keyed_table import KeyedTable
 from runlore.sources.lease import writer_lease
@@ -38,8 +42,8 @@ def test_every_row_is_tried_and_failures_are_named(spark, tmp_path):
     (folder / "taken.md" / "child").mkdir(parents=True)
     bad = ["../escape.md", "..", "", None, "nul\0.md", "é" * 128, "taken.md"]
     good = ["a.md.gz", "x" * 255]
-    documents = local_rows(spark, [(name, "t") for name in bad + good], DOCUMENTS)
-    export = write_documents(documents, str(folder))
+    rows = local_rows(spark, [(name, "t") for name in bad + good], DOCUMENTS)
+    export = write_documents(rows, str(folder))
     assert (export.written, export.failed) == (2, 7)
     assert sorted(os.listdir(folder)) == ["a.md.gz", "taken.md", "x" * 255]
     assert os.listdir(tmp_path) == ["pages"] and (folder / "a.md.gz").read_bytes() == b"t"
@@ -47,6 +51,30 @@ def test_every_row_is_tried_and_failures_are_named(spark, tmp_path):
         export.raise_on_failure()
 
 
+def test_files_on_a_store_without_renames(tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "BYTES_PER_BATCH", 3)
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    store.create_dir("bucket/nested")
+    for name in "abc":
+        assert documents._try_write(store, "bucket", name, name * 2) is None
+    names = sorted(documents._file_names(store, "bucket"))
+    batches = documents._read_files(store, "bucket", names)
+    assert [batch["content"].to_pylist() for batch in batches] == [["aa", "bb"], ["cc"]]
+
+
+def test_only_a_local_session_may_go_without_a_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "local[2]"
+    assert shared_folder(session).startswith(str(tmp_path))
+    session.sparkContext.master = "yarn"
+    with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.conf.get.return_value = "hdfs:///shared"
+    assert shared_folder(session) == "hdfs:///shared"
+
+
 def test_listing_a_missing_folder_fails(spark, tmp_path):
     with pytest.raises(MissingInputError):
         list_documents(spark, f"{tmp_path}/absent")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from runlore.functions.columns import ColumnOrName
 
-# The most pairwise products that a task holds at once (8 MB of doubles).
+# The pairwise products that a task aims to hold at once (8 MB of doubles).
 PRODUCTS_PER_BLOCK = 1 << 20
+# With fewer rows than this, a matrix product is limited by memory bandwidth.
+MIN_BLOCK_ROWS = 64
 
 ArrowRows = pa.RecordBatch | pa.Table
 
@@ -59,5 +61,5 @@ def usable_rows(rows: ArrowRows, dimensions: int) -> tuple[ArrowRows, np.ndarray
 
 def row_blocks(row_count: int, width: int) -> Iterator[slice]:
     """Slices of rows so short that ``width`` numbers for each of them fit in one block."""
-    step = max(1, PRODUCTS_PER_BLOCK // max(width, 1))
+    step = max(MIN_BLOCK_ROWS, PRODUCTS_PER_BLOCK // max(width, 1))
     return (slice(start, start + step) for start in range(0, row_count, step))

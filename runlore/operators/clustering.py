@@ -4,6 +4,7 @@ Centres are first settled on a sample of bounded size. Few passes over the whole
 needed, and in each a task shuffles one partial sum per cell.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ from runlore.functions.vectors import (
 )
 from runlore.schemas import column_list
 
+log = logging.getLogger(__name__)
+
 # The most vector elements fetched as a sample (128 MB of doubles).
 MAX_SAMPLE_ELEMENTS = 1 << 24
 # The most multiplications spent on that sample; beyond it, the cluster does the fitting.
@@ -52,6 +55,7 @@ def rough_centres(
     _, points = usable_rows(sample(size).toArrow(), dimensions)
     seeds = _distinct(points)
     if len(seeds) < cells and row_count > size:
+        # Copies have crowded the other vectors out of the sample.
         varied = vectors.select("embedding").distinct().limit(size)
         seeds = _distinct(usable_rows(varied.toArrow(), dimensions)[1])
     centres = np.random.default_rng(0).permutation(seeds)[:cells]
@@ -62,8 +66,10 @@ def rough_centres(
         centres, earlier = _means(sizes, sums, centres), centres
         if np.array_equal(centres, earlier):
             break
-    for _ in range(passes // 2 - affordable):
-        centres, _ = _refine(sample(cells * per_cell), centres, centres)
+    if affordable < passes // 2:
+        on_cluster = materialize(sample(cells * per_cell))
+        for _ in range(passes // 2 - affordable):
+            centres, _ = _refine(on_cluster, centres, centres)
     return centres
 
 
@@ -96,6 +102,8 @@ def _settle(
         if unsettled <= unsettled_share:
             break
         dividers, centres = centres, following
+    else:
+        log.warning("The cells are still moving after %d passes.", MAX_PASSES)
     return dividers, centres
 
 

@@ -18,6 +18,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side whose size Spark underestimates, as it does for lists and task output."""
+    return rows.hint("merge")
+
+
 def narrow_if_cheap(rows: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
     """Drop the rows whose key is not ``wanted``, if that takes no shuffle; else keep them all."""
     keys = wanted.select(on)
@@ -50,7 +55,7 @@ def salted_lookup(
     key_hash = f"xxhash64({', '.join(on)})"
     salts = _salts_of_hot_keys(facts, key_hash)
     if not salts:
-        return facts.join(dimension.hint("merge"), on, how)
+        return facts.join(never_broadcast(dimension), on, how)
     pairs = ", ".join(f"{key}L, {count}" for key, count in salts.items())
     salt_count = f"coalesce(try_element_at(map({pairs}), {key_hash}), 1)"
     row_hash = f"xxhash64({spread_by}, spark_partition_id())"
@@ -60,7 +65,7 @@ def salted_lookup(
     repeated = dimension.withColumns(same_types).selectExpr(
         "*", f"explode(sequence(0, {salt_count} - 1)) AS salt"
     )
-    return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
+    return salted.join(never_broadcast(repeated), [*on, "salt"], how).drop("salt")
 
 
 def _salts_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:

@@ -12,6 +12,7 @@ from runlore.frames import materialize
 from runlore.functions.display import preview
 from runlore.functions.file_names import is_page
 from runlore.operators.chunking import DEFAULT_CHUNKING, Chunking, deciding_edits, page_chunks
+from runlore.operators.joins import never_broadcast
 from runlore.operators.reports import job_reports
 from runlore.operators.retrieval import search_by_text
 from runlore.plans.vector_index import VectorIndex
@@ -96,8 +97,11 @@ def refresh(workspace: Workspace, jobs: DataFrame, runs: DataFrame, as_of: datet
 
 
 def audit_refresh(workspace: Workspace) -> DataFrame:
-    """Per indexed report: the run total that it states, its length, and how many of its chunks
-    are indexed and how many differ between the index and the chunk table."""
+    """Check a refresh from end to end, with one row per indexed report.
+
+    A row has the run total that the indexed text states, the length of the file, and how many
+    chunks are indexed and how many differ between the index and the chunk table.
+    """
     page = ["job_id", "source_file"]
     chunks = workspace.chunks.read().selectExpr(*page, "chunk_index", "sha2(content, 256) wanted")
     stated = r"'\\n\\| Total Runs {7}\\| ([0-9]+) \\|'"
@@ -118,7 +122,7 @@ def audit_refresh(workspace: Workspace) -> DataFrame:
             F.expr("count_if(NOT held <=> wanted) AS stale_chunks"),
         )
         .where("indexed_chunks > 0")
-        .join(lengths, "source_file", "left")
+        .join(never_broadcast(lengths), "source_file", "left")
         .select(*page, "total_runs", "report_chars", "indexed_chunks", "stale_chunks")
     )
 

@@ -1,5 +1,6 @@
 """Feeding a stream into a keyed table."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -16,6 +17,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Queries start one at a time, or one would restore the temporary settings of another.
+_STARTING = threading.Lock()
 
 
 def keep_current(
@@ -37,7 +40,7 @@ def keep_current(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(merge_batch).trigger(**trigger)
-    with _state_settings(stream.sparkSession):
+    with _STARTING, _state_settings(stream.sparkSession):
         return writer.start(checkpointLocation=f"{table.path}/_progress")
 
 

@@ -1,10 +1,13 @@
 """Streams end in the same state whatever the arrival order, batching and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from runlore.plans.ingest import RunHistory
 from runlore.plans.knowledge_base import PageChunks
@@ -96,6 +99,18 @@ def test_hourly_requests(spark, replay, path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_overlapping_starts_leave_the_settings_as_they_were(spark, empty_dir, path, monkeypatch):
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer, **options: time.sleep(2))
+    before, runs = spark.conf.getAll, stream_table(spark, empty_dir, "job_runs")
+    stats = LiveJobStats(spark, path)
+    with ThreadPoolExecutor(1) as pool:
+        first = pool.submit(stats.follow, runs)
+        time.sleep(1.5)
+        stats.follow(runs)
+        first.result()
+    assert spark.conf.getAll == before
+
+
 def test_a_continuous_stream_is_current_after_each_batch(spark, tmp_path, path):
     def arrive(run_id):
         run = {"run_id": run_id, "job_id": 1, "job_name": "a", "status": "SUCCESS"}

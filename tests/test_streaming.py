@@ -1,6 +1,7 @@
 """Streams end in the same state whatever the arrival order, batching and restarts."""
 
 import random
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -100,12 +101,18 @@ def test_hourly_requests(spark, replay, path):
 
 
 def test_overlapping_starts_leave_the_settings_as_they_were(spark, empty_dir, path, monkeypatch):
-    monkeypatch.setattr(DataStreamWriter, "start", lambda writer, **options: time.sleep(2))
+    starting = threading.Event()
+
+    def slow_start(writer, **options):
+        starting.set()
+        time.sleep(3)
+
+    monkeypatch.setattr(DataStreamWriter, "start", slow_start)
     before, runs = spark.conf.getAll, stream_table(spark, empty_dir, "job_runs")
     stats = LiveJobStats(spark, path)
     with ThreadPoolExecutor(1) as pool:
         first = pool.submit(stats.follow, runs)
-        time.sleep(1.5)
+        assert starting.wait(60)
         stats.follow(runs)
         first.result()
     assert spark.conf.getAll == before

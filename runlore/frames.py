@@ -49,15 +49,23 @@ def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame
     return materialize(counter.rows), counter.count
 
 
+def stage_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """Like ``stage``, and also return the number of rows that meet a condition."""
+    counter = RowCounter(rows, where)
+    return stage(counter.rows), counter.count
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``; nothing is computed."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
+def spread(
+    rows: DataFrame, task_bytes: int = MIN_TASK_BYTES, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Share out an input of few splits among the cores, ahead of work that is heavy per row."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    if not task_bytes < size < cores * SPLIT_BYTES:
+    if not task_bytes < size < cores * split_bytes:
         return rows
     return rows.repartition(min(cores, math.ceil(size / task_bytes)))
 

@@ -10,6 +10,8 @@ from runlore.operators.sketches import frequent_values
 
 # A key with less than this share of the rows is left for adaptive execution to even out.
 MIN_HOT_SHARE = 0.002
+# So many keys of a few dozen bytes are cheaper to broadcast than wide rows are to shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -23,6 +25,11 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def counted_keys(keys: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` short keys for a join: broadcast if they are few, and shuffled otherwise."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else never_broadcast(keys)
+
+
 def narrow_if_cheap(rows: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
     """Drop the rows whose key is not ``wanted``, if that takes no shuffle; else keep them all."""
     keys = wanted.select(on)

@@ -19,7 +19,6 @@ SESSION_DEFAULTS = {
 }
 
 
-
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -8,11 +8,9 @@ folder, HDFS, S3, GCS or Azure). Only names pass through the one task that lists
 import logging
 import math
 import os
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from runlore.errors import DocumentWriteError, MissingInputError
 from runlore.frames import materialize, materialize_counted, spread
 from runlore.schemas import column_list
-from runlore.sources.storage import Folder
+from runlore.sources.storage import Folder, connect, whole_file
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +63,7 @@ def write_documents(documents: DataFrame, folder: str, keep_content: bool = Fals
     kept = (documents if keep_content else documents.drop("content")).schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _connect(uri)
+        file_system, path = connect(uri)
         for batch in batches:
             files = zip(batch["file_name"].to_pylist(), batch["content"].to_pylist())
             errors = [_try_write(file_system, path, name, text or "") for name, text in files]
@@ -95,7 +93,7 @@ class Listing:
         uri = self.uri
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, path = _connect(uri)
+            file_system, path = connect(uri)
             for batch in batches:
                 paths = [f"{path}/{name}" for name in batch["file_name"].to_pylist()]
                 sizes = [info.size for info in file_system.get_file_info(paths)]
@@ -108,7 +106,7 @@ class Listing:
         uri = self.uri
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, path = _connect(uri)
+            file_system, path = connect(uri)
             for batch in batches:
                 yield from _read_files(file_system, path, batch["file_name"].to_pylist())
 
@@ -123,7 +121,7 @@ def list_documents(spark: SparkSession, folder: str, where: Column | str = "true
     uri = location.uri
 
     def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for names in batched(_file_names(*_connect(uri)), FILES_PER_TASK):
+        for names in batched(_file_names(*connect(uri)), FILES_PER_TASK):
             yield pa.record_batch({"file_name": names})
 
     found = spark.range(1, numPartitions=1).mapInArrow(scan, "file_name string").where(where)
@@ -132,13 +130,6 @@ def list_documents(spark: SparkSession, folder: str, where: Column | str = "true
     return Listing(uri, names.repartition(tasks, "file_name"), count)
 
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    parts = urlsplit(uri)
-    if parts.scheme == "file":
-        return fs.LocalFileSystem(), unquote(parts.path)
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _file_names(file_system: fs.FileSystem, path: str) -> Iterator[str]:
     if file_system.type_name == "local":
         with os.scandir(path.encode()) as entries:
@@ -171,16 +162,9 @@ def _try_write(file_system: fs.FileSystem, path: str, name: str | None, text: st
         return "not a legal file name"
     if len(name.encode()) > MAX_NAME_BYTES:
         return f"the name is longer than {MAX_NAME_BYTES} bytes"
-    # Object stores publish a file only when it is closed; the others need a rename for that.
-    needs_rename = file_system.type_name in ("local", "hdfs")
-    target, draft = f"{path}/{name}", f"{path}/.{uuid.uuid4().hex}.draft"
     try:
-        with file_system.open_output_stream(draft if needs_rename else target, None) as stream:
+        with whole_file(file_system, path, name) as stream:
             stream.write(text.encode())
-        if needs_rename:
-            file_system.move(draft, target)
     except OSError as error:
-        if needs_rename and file_system.get_file_info(draft).is_file:
-            file_system.delete_file(draft)
         return str(error)
     return None

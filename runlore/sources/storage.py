@@ -1,7 +1,12 @@
 """Folder housekeeping on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -70,3 +75,28 @@ class OwnFile:
         """Remove the file again."""
         folder = self.folder
         folder._file_system.delete(folder._new_path(folder._path, self.name), False)
+
+
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path through which a task reaches a URI."""
+    parts = urlsplit(uri)
+    if parts.scheme == "file":
+        return fs.LocalFileSystem(), unquote(parts.path)
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+@contextmanager
+def whole_file(file_system: fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all, so that its task can be retried."""
+    # Object stores publish a file only when it is closed; the others need a rename for that.
+    needs_rename = file_system.type_name in ("local", "hdfs")
+    target, draft = f"{folder}/{name}", f"{folder}/.{uuid.uuid4().hex}.draft"
+    try:
+        with file_system.open_output_stream(draft if needs_rename else target, None) as stream:
+            yield stream
+        if needs_rename:
+            file_system.move(draft, target)
+    except Exception:
+        if needs_rename and file_system.get_file_info(draft).is_file:
+            file_system.delete_file(draft)
+        raise

@@ -79,15 +79,21 @@ def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph by hooking each tree onto a lower one until no link spans two."""
     pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
+    if pairs:
+        yield pa.record_batch(list(lowest_connected(np.hstack(pairs))), ["node", "component"])
+
+
+def lowest_connected(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a small graph, given as two rows of ends, and the lowest that each reaches.
+
+    Each tree is hooked onto a lower one until no link spans two.
+    """
+    nodes, ends = np.unique(links, return_inverse=True)
     root = np.arange(len(nodes))
     while (ends[0] != ends[1]).any():
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]

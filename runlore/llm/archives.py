@@ -67,13 +67,10 @@ def convert_arc(
     files, file_count = stage_counted(_files(spark, source, "*.{arc,arc.gz}"))
     tasks = max(1, min(file_count, TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
     index = map_records(files.repartition(tasks), _index_responses, _INDEX)
-    index = stage(
-        index.where(f"payload_bytes >= {min_revisit_bytes}").selectExpr(
-            "payload_digest",
-            f"struct(({precedence}) IS NULL, {precedence}, name, offset, record_id, url, captured_at)"
-            " AS capture",
-        )
-    )
+    place = f"({precedence}) IS NULL AS is_last, {precedence} AS place, name, offset"
+    capture = f"struct({place}, record_id, url, captured_at) AS capture"
+    large = index.where(f"payload_bytes >= {min_revisit_bytes}")
+    index = stage(large.selectExpr("payload_digest", capture))
     payloads = index.groupBy("payload_digest")
     originals = payloads.agg(F.expr("min(capture) AS original"), F.expr("count(*) AS captures"))
     repeats = lookup(index, stage(originals.where("captures > 1")), ["payload_digest"], "capture")
@@ -108,7 +105,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The ``path`` of each matching file, and its ``name`` below the folder; none is opened."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    reader = spark.read.format("binaryFile").options(**options)
     prefix = Folder(spark, folder).location.rstrip("/") + "/"
     return reader.load(folder).selectExpr("path", f"substring(path, {len(prefix) + 1}) AS name")
 
@@ -155,7 +153,8 @@ def _convert_files(files: Iterator[dict], target_uri: str) -> Iterator[dict]:
                 output.write(warc_record(fields, block))
                 is_revisit = fields["WARC-Type"] == "revisit"
                 tally.update(records=1, revisits=is_revisit, truncated=record.is_truncated)
-        yield {"source": file["name"], "target": target, "skipped_bytes": reader.skipped_bytes} | tally
+        tally["skipped_bytes"] = reader.skipped_bytes
+        yield {"source": file["name"], "target": target, **tally}
 
 
 def _translate(name: str, record: ArcRecord, original: dict | None) -> tuple[dict, bytes]:
@@ -172,7 +171,8 @@ def _translate(name: str, record: ArcRecord, original: dict | None) -> tuple[dic
         fields |= {"WARC-Type": "warcinfo", "Content-Type": "application/warc-fields"}
         return fields, notes % (record.version, description)
 
-    declared_type = record.content_type if "/" in record.content_type else "application/octet-stream"
+    is_typed = "/" in record.content_type
+    declared_type = record.content_type if is_typed else "application/octet-stream"
     fields |= {
         "WARC-Target-URI": record.url,
         "WARC-IP-Address": None if record.ip in ("-", "0", "0.0.0.0") else record.ip,

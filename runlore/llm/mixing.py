@@ -38,7 +38,8 @@ class Level:
         """The weight of the node that ``path`` passes at this level, the ``depth``-th."""
         if not self.weights:
             return F.lit(float(self.default))
-        table = F.create_map(*chain(*((F.lit(k), F.lit(float(w))) for k, w in self.weights.items())))
+        entries = chain(*((key, float(weight)) for key, weight in self.weights.items()))
+        table = F.create_map(*map(F.lit, entries))
         keys = F.array_join(F.slice("path", 1, depth), "/"), F.element_at("path", depth)
         return F.coalesce(*(F.try_element_at(table, key) for key in keys), F.lit(self.default))
 
@@ -78,11 +79,9 @@ class Mixture:
         """
         measured = self._measured(documents)
         sizes = stage(measured.drop("document"))
-        quotas = self._quotas(sizes)
-        leaves = quotas.selectExpr(
-            "path", "documents", "quota DIV tokens AS epochs", "quota % tokens AS rest"
-        )
-        leaves = stage(leaves.where("epochs + rest > 0"))
+        in_epochs = "quota DIV tokens AS epochs", "quota % tokens AS rest"
+        funded = self._quotas(sizes).where("quota > 0")
+        leaves = stage(funded.selectExpr("path", "documents", *in_epochs))
         ends = self._prefix_ends(sizes, leaves.where("rest > 0"))
         plan = stage(leaves.select("path", "epochs").join(ends, "path", "left"))
 
@@ -94,7 +93,8 @@ class Mixture:
             .selectExpr("*", f"{self._position('epoch')} AS position")
             .selectExpr(
                 *("document", "path", "epoch", "position", "n_tokens"),
-                "if(epoch = epochs AND position = last_position, last_tokens, n_tokens) used_tokens",
+                "if(epoch = epochs AND position = last_position, last_tokens, n_tokens)"
+                " AS used_tokens",
             )
         )
 
@@ -141,7 +141,9 @@ class Mixture:
         slices = stage(_where_rest_runs_out(placed, "slice").drop("row_count"))
         last_slices = lookup(placed.drop("rest"), slices, ["path", "slice"], "identity")
         return _where_rest_runs_out(last_slices, "position").selectExpr(
-            "path", "position AS last_position", "(rest + row_count - 1) DIV row_count AS last_tokens"
+            "path",
+            "position AS last_position",
+            "(rest + row_count - 1) DIV row_count AS last_tokens",
         )
 
 

@@ -34,7 +34,8 @@ _FORMS = [
     rf"""(?:\w+_)?{_SECRET_NAME}["']?(?: ?= ?["']?|: ?["'])(?P<secret>[^\s"']{{5,}}\w)""",
     rf"(?:{_KEY_PREFIX})(?P<secret>[0-9A-Za-z][0-9A-Za-z-]{{15,}})",
     rf"(?<![0-9]\.)(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.[0-9])",
-    rf"(?P<ip>{_HEXTET}(?::{_HEXTET}){{7}}|(?=[0-9f]\w{{3}})(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})",
+    rf"(?P<ip>{_HEXTET}(?::{_HEXTET}){{7}})",
+    rf"(?=[0-9f]\w{{3}})(?P<ip>(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})",
     "(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4})(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?)",
     "(?P<card>[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})",
     "(?P<national_id>[0-9]{3}-[0-9]{2}-[0-9]{4})",
@@ -68,7 +69,7 @@ def find_entities(text: str) -> list[Entity]:
     """The mentions in a text, in order and without overlap.
 
     A person is recognised by a title or a known given name. Their names then count wherever else
-    they stand in that text.
+    they stand in that text. A long number is a card only if its check digit is right.
     """
     found = [
         Entity(*match.span(kind), kind, _canonical(kind, written))
@@ -76,6 +77,7 @@ def find_entities(text: str) -> list[Entity]:
         for kind, written in match.groupdict().items()
         if written
     ]
+    found = [e for e in found if e.kind != "card" or e.value == with_check_digit(e.value[:-1])]
     if names := {e.value: e.kind for e in found if e.kind in ("given_name", "surname")}:
         covered = {place for e in found for place in range(e.start, e.end)}
         found += [
@@ -86,6 +88,12 @@ def find_entities(text: str) -> list[Entity]:
     return sorted(found)
 
 
+def with_check_digit(digits: str) -> str:
+    """Append the digit that satisfies the Luhn check of card numbers."""
+    weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(digits)))
+    return digits + str(-sum(sum(divmod(value, 10)) for value in weighted) % 10)
+
+
 def _canonical(kind: str, written: str) -> str:
     if kind in NUMBER_KINDS:
         return "".join(filter(str.isalnum, written))

@@ -105,4 +105,5 @@ def _rewrite(documents: Iterator[dict]) -> Iterator[dict]:
             parts += [text[done:start], written]
             spans.append((start + shift, start + shift + len(written), kind))
             done, shift = end, shift + len(written) - (end - start)
-        yield {"doc_id": document["doc_id"], "text": "".join(parts) + text[done:], "surrogates": spans}
+        rewritten = "".join(parts) + text[done:]
+        yield {"doc_id": document["doc_id"], "text": rewritten, "surrogates": spans}

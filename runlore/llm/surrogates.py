@@ -5,7 +5,7 @@ import string
 import unicodedata
 from random import Random
 
-from runlore.llm.entities import GIVEN_NAMES, NUMBER_KINDS
+from runlore.llm.entities import GIVEN_NAMES, NUMBER_KINDS, with_check_digit
 
 # The vowels and the consonants of the Latin, Cyrillic and Greek scripts, then the digits.
 ALPHABETS = (
@@ -48,7 +48,7 @@ def propose(key: bytes, kind: str, value: str, attempt: int = 0, widening: int =
             sizes = [(0, 255) if widening else ranges[len(octet)] for octet in value.split(".")]
             return ".".join(str(random.randint(*size)) for size in sizes)
         case "card":
-            return _with_check_digit(value[0] + _scramble(value[1:-1] + "0" * widening, random))
+            return with_check_digit(value[0] + _scramble(value[1:-1] + "0" * widening, random))
         case "iban":
             country, account = value[:2], _scramble(value[4:] + "0" * widening, random)
             number = int("".join(str(int(symbol, 36)) for symbol in f"{account}{country}00"))
@@ -67,7 +67,8 @@ def render(kind: str, written: str, surrogate: str) -> str:
         return "".join([next(symbols) if old.isalnum() else old for old in written] + [*symbols])
     if kind in ("email", "ip"):
         pattern = written.ljust(len(surrogate))
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(pattern, surrogate))
+        cased = (new.upper() if old.isupper() else new for old, new in zip(pattern, surrogate))
+        return "".join(cased)
     return surrogate
 
 
@@ -90,9 +91,3 @@ def _neighbours(symbol: str) -> list[str]:
     """The characters of the same sort around ``symbol`` in Unicode, and so of its script."""
     block = map(chr, range(ord(symbol) & ~0x3F, (ord(symbol) | 0x3F) + 1))
     return [other for other in block if unicodedata.category(other) == unicodedata.category(symbol)]
-
-
-def _with_check_digit(digits: str) -> str:
-    """Append the digit that satisfies the Luhn check of card numbers."""
-    weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(digits)))
-    return digits + str(-sum(sum(divmod(value, 10)) for value in weighted) % 10)

@@ -90,7 +90,7 @@ def score_quality(
     ``labels`` gives ``quality`` (1 is good) for some ids, and ``metadata`` lists categorical
     expressions over ``documents``. In each of the ``exchanges``, a view is refitted on the labels
     and on every unlabelled document of which the other view is as sure as ``confidence``, unless
-    it is itself as sure of the opposite. Pseudo-labels together weigh at most half of the labels.
+    it is itself surer of the opposite. Pseudo-labels together weigh at most half of the labels.
     Calibration and the final combination use at most ``max_calibration_rows`` labelled rows.
 
     Every row is scored, repeated ones and those without an id too. A null text is empty, a null in
@@ -112,7 +112,8 @@ def score_quality(
     views = fit(taught)
     for _ in range(exchanges):
         guessed = _moments(described.where("target = 0"), mutual_teacher(views, confidence))
-        views = fit([t + g * min(1, t.trace() / 2 / max(g.trace(), 1)) for t, g in zip(taught, guessed)])
+        shares = [min(1, t.trace() / 2 / max(g.trace(), 1)) for t, g in zip(taught, guessed)]
+        views = fit([t + share * g for t, share, g in zip(taught, shares, guessed)])
     jury = Calibration.fit(_is_good(held_back), *(view.log_odds(held_back) for view in views))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +133,8 @@ def mutual_teacher(views: Sequence[View], confidence: float) -> Teacher:
 
     def teach(rows: pa.RecordBatch) -> list[np.ndarray]:
         odds = np.array([view.log_odds(rows) for view in views])
-        first, second = np.sign(odds) * (np.abs(odds) >= sure)
-        undisputed = first * second >= 0
-        return [second * undisputed, first * undisputed]
+        prevails = (np.abs(odds) >= sure) & (odds * odds.sum(axis=0) > 0)
+        return list(reversed(np.sign(odds) * prevails))
 
     return teach
 
@@ -170,7 +170,8 @@ def _content(texts: pa.Array) -> np.ndarray:
     stutters = text[1:][uses[1:] == uses[:-1]]
 
     size, length = np.diff(edges), np.diff(words.bounds)
-    of_words = [np.bincount(x, minlength=count) for x in (used // spellings, repeated_pairs, stutters)]
+    events = used // spellings, repeated_pairs, stutters
+    of_words = [np.bincount(texts_of_event, minlength=count) for texts_of_event in events]
     shares = [(part, size) for part in (*by_kind.reshape(count, kinds).T, length)]
     shares += [(part, length) for part in (*of_words, np.maximum(commonest - 1, 0))]
     ratios = np.array([part / np.maximum(whole, 1) for part, whole in shares]).T

@@ -139,7 +139,8 @@ def annotate(documents: DataFrame, labels: DataFrame, max_documents: int = 6000)
 
     In a sample of at most ``max_documents``, a cue is a word beginning that toxic texts hold far
     more often than chance allows. Words with a cue are marked in toxic texts and left unmarked in
-    clean ones. Copies and close variants of a text count once, or its rare words would pass as cues.
+    clean ones; a toxic text without any cue is left out. Copies and close variants of a text count
+    once, or its rare words would pass as cues.
     """
     marked = labels.selectExpr("doc_id", "toxic = 1 AS label")
     sample = labelled_sample(documents, marked, max_documents)
@@ -152,7 +153,7 @@ def annotate(documents: DataFrame, labels: DataFrame, max_documents: int = 6000)
         words = _words(texts)
         return [_spans(texts, words, cues.numbers(words).any(axis=0)[words.codes] * 1.0)]
 
-    found = map_texts(sample, mark, SPANS, keep_text=True)
+    found = map_texts(sample, mark, SPANS, keep_text=True).where("NOT label OR size(spans) > 0")
     return found.selectExpr("text", "if(label, spans, array()) AS spans")
 
 
@@ -226,7 +227,8 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         thinning = np.where(telling, 1, len(cuts) / max(1, telling.sum()))
         draws = np.array([hashes[0] for hashes in hashed_sets(runs, EXCERPT_WORDS)], float)
         yield pa.record_batch(
-            {"text": runs, "marks": pa.ListArray.from_arrays(bounds, marks), "rank": draws * thinning}
+            [runs, pa.ListArray.from_arrays(bounds, marks), draws * thinning],
+            ["text", "marks", "rank"],
         )
 
 

@@ -52,7 +52,7 @@ def _scan(p: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
     (p0, q0, r0), (p1, q1, r1) = ([x[i : len(x) - 1 + i : 2] for x in (p, q, r)] for i in (0, 1))
     scale = 1 / (r1 * q0 + 1)
     values = np.empty(len(p))
-    values[1::2] = _scan((p1 * p0 + q1 * r0) * scale, (p1 * q0 + q1) * scale, (r1 * p0 + r0) * scale)
+    values[1::2] = _scan(*(x * scale for x in (p1 * p0 + q1 * r0, p1 * q0 + q1, r1 * p0 + r0)))
     before = values[1:-1:2]
     values[0], values[2::2] = q[0], (p[2::2] * before + q[2::2]) / (r[2::2] * before + 1)
     return values

@@ -125,7 +125,8 @@ def _verdicts(documents: DataFrame, bucket_bytes: int, max_fan_out: int) -> Data
     texts = id_and_text(documents).selectExpr(
         "doc_id", TEXT_KEY, "length(nvl(text, '')) AS n_chars", "binary(nvl(text, '')) AS content"
     )
-    merge, settle = (partial(f, max_bytes=bucket_bytes) for f in (_merge_neighbours, _settle_bucket))
+    merge = partial(_merge_neighbours, max_bytes=bucket_bytes)
+    settle = partial(_settle_bucket, max_bytes=bucket_bytes)
     records, pending_bytes = _spill(map_records(texts, merge, _RECORD))
     spills = [records]
     while pending_bytes or len(spills) == 1:
@@ -155,7 +156,7 @@ def _spill(records: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _merge_neighbours(records: Iterator[dict], max_bytes: int) -> Iterator[dict]:
-    """Number and normalise the rows, and elect a leader among the copies in each stretch of them."""
+    """Number and normalise the rows, and elect a leader among the copies in each stretch."""
     numbered = enumerate(records, TaskContext.get().partitionId() << 36)
     while True:
         table, members = ContentTable(max_bytes), []

@@ -80,7 +80,8 @@ class KDTree:
             frontier[active, nodes] = -np.inf
 
             order = np.argsort(nodes)
-            for start, stop in pairwise(np.flatnonzero(np.diff(nodes[order], prepend=-1, append=-1))):
+            edges = np.flatnonzero(np.diff(nodes[order], prepend=-1, append=-1))
+            for start, stop in pairwise(edges):
                 node, visitors = nodes[order[start]], active[order[start:stop]]
                 if node < self.first_leaf:
                     for child in (2 * node + 1, 2 * node + 2):
@@ -89,7 +90,8 @@ class KDTree:
                     continue
                 rows = self.members[node]
                 scores = metric.scores(queries[visitors], self.points[rows])
-                counts = (scores >= floors[visitors, None]) & (own_ids[visitors, None] != self.ids[rows])
+                is_other = own_ids[visitors, None] != self.ids[rows]
+                counts = is_other & (scores >= floors[visitors, None])
                 gains = counts.any(axis=1)
                 visitors, offers = visitors[gains], np.where(counts, scores, -np.inf)[gains]
                 merged = np.hstack([best[visitors], offers - 1j * rows])

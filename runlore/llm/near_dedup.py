@@ -100,7 +100,7 @@ class NearDuplicates:
     def _links(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """Links ``(a, b)`` that connect the distinct sets just as all similar pairs would."""
         entries = sets.selectExpr("node", "n_shingles AS size", "explode(buckets) AS bucket")
-        buckets = entries.groupBy("bucket").agg(F.expr("min(node) AS pivot"), F.expr("count(*) AS n"))
+        buckets = entries.groupBy("bucket").agg(F.expr("min(node) pivot"), F.expr("count(*) n"))
         shared = stage(buckets.where("n > 1").drop("n"))
         members = stage(lookup(entries, shared, ["bucket"], "node"))
         candidates = stage(_texts_of(texts.toDF("node", "text"), members).distinct())
@@ -133,7 +133,7 @@ class NearDuplicates:
         viable = stage(sized.where(f"reach * {top + bottom} >= (size + smallest) * {top}"))
 
         parts = viable.groupBy("bucket", "component").count().groupBy("bucket")
-        cores = parts.agg(F.expr("max((count, component)).component AS core"), F.expr("count(*) AS n"))
+        cores = parts.agg(F.expr("max((count, component)).component core"), F.expr("count(*) n"))
         return lookup(viable, stage(cores.where("n > 1")), ["bucket"], "node").selectExpr(
             "bucket AS crowd", "node", "size", "component = core AS is_core"
         )

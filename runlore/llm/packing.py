@@ -43,7 +43,8 @@ def pack(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive.")
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    context = documents.sparkSession.sparkContext
+    definition = context.broadcast(Path(tokenizer_file).read_text("utf-8"))
     ending = np.array(end_id, ID_TYPE).tobytes()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus(spark, data_dir, "labels").where(~held_out)
     scores = score_quality(read_corpus(spark, data_dir), labels).withColumn("held_out", held_out)
     views = "content_score", "metadata_score"
-    return scores.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", *views)
+    return scores.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) predicted", *views)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +106,5 @@ def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     """Packed pieces, with a checksum for their ids; the folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return pack(documents, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

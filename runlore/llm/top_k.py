@@ -79,7 +79,7 @@ def top_k(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    typed = rows.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS array<double>) vector")
     return typed.where("vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")
 
 

@@ -24,7 +24,8 @@ from runlore.operators.joins import lookup
 VIEWS = ("content", "metadata")
 SLOTS = 512
 BINS = 32
-RIDGE = 2.0
+# The penalties on each weight, and on the step between neighbouring bins of a measure.
+RIDGE, SMOOTHING = 0.3, 2.0
 # One labelled document in so many calibrates the views instead of training them.
 CALIBRATION_FOLDS = 4
 # The kinds of bytes whose shares describe a text; what they leave over is a kind too.
@@ -68,7 +69,7 @@ class View:
     @classmethod
     def solve(cls, name: str, moments: np.ndarray, held_back: Rows) -> "View":
         """Fit the weights from the sums of ``_moments``, and the curve on rows not among them."""
-        weights = np.linalg.solve(moments[:SLOTS] + RIDGE * np.eye(SLOTS), moments[SLOTS])
+        weights = np.linalg.solve(moments[:SLOTS] + _penalty(name), moments[SLOTS])
         raw = weights[_slots(held_back, name)].sum(axis=1)
         return cls(name, weights, Calibration.fit(_is_good(held_back), raw))
 
@@ -180,6 +181,13 @@ def _content(texts: pa.Array) -> np.ndarray:
     return bins + BINS * np.arange(len(shares), dtype=np.int32)
 
 
+def _penalty(view: str) -> np.ndarray:
+    """Content bins are ordered, so a bin that no example reached takes after its neighbours."""
+    steps = np.diff(np.eye(SLOTS), axis=0)[np.arange(1, SLOTS) % BINS > 0]
+    roughness = steps.T @ steps if view == "content" else np.eye(SLOTS)
+    return RIDGE * np.eye(SLOTS) + SMOOTHING * roughness
+
+
 def _moments(rows: DataFrame, teach: Teacher) -> np.ndarray:
     """Per view, over the rows with a target: how often two slots meet, then each one's targets."""
     shape = (len(VIEWS), SLOTS + 1, SLOTS)

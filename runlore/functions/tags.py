@@ -8,9 +8,14 @@ from runlore.functions.display import or_default
 
 NO_TAGS = "—"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A number that a double would alter, and all text since the last one; strings are passed over.
+_LONG_NUMBER = r"-?(?=[0-9.]{17}|[0-9.]+[eE][+-]?[0-9]{3})[0-9.eE+-]+"
+_UP_TO_LONG_NUMBER = rf'\G((?:"(?:[^"\\]|\\.)*+"|(?!{_LONG_NUMBER})[^"])*+)({_LONG_NUMBER})'
+# Such a number goes through the parser as a string, between two of this noncharacter.
+_GUARD = "\ufdd0"
 
 
-def _parse_object(tags: ColumnOrName, schema: str) -> Column:
+def _parse_object(tags: ColumnOrName, schema: str, guard_numbers: bool = False) -> Column:
     """Parse strictly, giving null for anything but exactly one JSON object.
 
     Spark's parser ignores what follows the first value. A text that is one value and no more
@@ -18,6 +23,8 @@ def _parse_object(tags: ColumnOrName, schema: str) -> Column:
     """
     alone = F.json_array_length(F.format_string("[%s]", tags)) == 1
     extendable = F.json_array_length(F.format_string("[%s,0]", tags)) == 2
+    if guard_numbers:
+        tags = F.regexp_replace(tags, _UP_TO_LONG_NUMBER, f'$1"{_GUARD}$2{_GUARD}"')
     return F.when(alone & extendable, F.from_json(tags, schema, _STRICT_JSON))
 
 
@@ -34,9 +41,12 @@ def parse_tags(tags: ColumnOrName) -> Column:
             lambda key: F.element_at(F.filter(entries, lambda entry: entry["key"] == key), -1),
         )
 
+    parsed = F.transform_values(
+        _parse_object(tags, "map<string, string>", guard_numbers=True),
+        lambda _, value: F.regexp_replace(value, f'"?{_GUARD}([0-9.eE+-]+){_GUARD}"?', "$1"),
+    )
     # The list of one binds the parsed text to a variable, so it is not parsed again for each key.
-    parsed = F.array(F.map_entries(_parse_object(tags, "map<string, string>")))
-    return F.transform(parsed, last_of_each_key)[0]
+    return F.transform(F.array(F.map_entries(parsed)), last_of_each_key)[0]
 
 
 def text_tag(tags: ColumnOrName, key: str) -> Column:

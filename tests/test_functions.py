@@ -112,3 +112,10 @@ def test_success_rate_divides_before_it_multiplies(spark):
 @pytest.mark.parametrize("value", ["it's", "back\\slash\\", "line\nbreak", "${spark.master}"])
 def test_sql_strings_mean_exactly_their_text(spark, value):
     assert spark.sql(f"SELECT {sql_string(value)}").first()[0] == value
+
+
+def test_extreme_numbers_in_tags_keep_their_digits(spark):
+    values = {"a": "1e999", "b": "[-0.12345678901234567890123,2]", "c": '"1e999 \\" 1e999"'}
+    written = "{" + ", ".join(f'"{key}": {value}' for key, value in values.items()) + "}"
+    parsed = local_rows(spark, [(written,)], "tags string").select(tags.parse_tags("tags"))
+    assert dict(parsed.first()[0]) == values | {"c": '1e999 " 1e999'}

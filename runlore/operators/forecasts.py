@@ -23,7 +23,8 @@ CIRCUMSTANCES = {"trigger": "coalesce(triggered_by, '')", "day_part": "hour(star
 EVIDENCE = 50
 
 WEEK_HOURS = 7 * 24
-HISTORY_WEEKS = 9
+# A week of requests counts half as much as one that is this much younger.
+HALF_LIFE_WEEKS = 8
 
 
 def predict_run_failure(runs: DataFrame, cutoff: datetime) -> DataFrame:
@@ -127,47 +128,57 @@ def _split_at(runs: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
 def forecast_hourly_requests(log: DataFrame, cutoff: datetime) -> DataFrame:
     """For each hour of the week from ``cutoff``, a whole hour: true ``requests`` and ``forecast``.
 
-    The log is reduced to hourly counts for a fixed number of weeks; only those meet in one task.
+    The whole log is reduced to hourly counts; only those, 8,760 a year, meet in one task.
     """
-    first, end = cutoff - timedelta(weeks=HISTORY_WEEKS), cutoff + timedelta(weeks=1)
-    time = F.col("request_time")
+    end = cutoff + timedelta(weeks=1)
     counts = (
-        each_once(log.where((time >= first) & (time < end)), request_hour())
+        each_once(log.where(F.col("request_time") < end), request_hour())
         .groupBy("hour")
         .agg(F.expr("count(*) AS requests"))
     )
-    calendar = log.sparkSession.range(int(first.timestamp()), int(end.timestamp()), 3600, 1)
-    hours = calendar.selectExpr("timestamp_seconds(id) AS hour").join(counts, "hour", "left")
+    calendar = log.sparkSession.range(int(cutoff.timestamp()), int(end.timestamp()), 3600, 1)
+    hours = calendar.selectExpr("timestamp_seconds(id) AS hour").join(counts, "hour", "full")
+    series = hours.selectExpr(
+        f"(unix_seconds(hour) - {int(cutoff.timestamp())}) DIV 3600 AS ahead",
+        "coalesce(requests, 0) AS requests",
+    )
 
     def add_forecast(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("hour")
-        history = series["requests"].to_numpy()[:-WEEK_HOURS]
-        return series.tail(WEEK_HOURS).assign(forecast=next_week(history))
+        past, week = series[series["ahead"] < 0], series[series["ahead"] >= 0]
+        history = np.bincount(-1 - past["ahead"], past["requests"], WEEK_HOURS)[::-1]
+        return week.sort_values("ahead").assign(forecast=next_week(history))
 
-    schema = "hour timestamp, requests bigint, forecast double"
-    return hours.fillna(0).groupBy().applyInPandas(add_forecast, schema)
+    schema = "ahead bigint, requests bigint, forecast double"
+    hour = f"timestamp_seconds({int(cutoff.timestamp())} + 3600 * ahead) AS hour"
+    week = series.groupBy().applyInPandas(add_forecast, schema)
+    return week.selectExpr(hour, "requests", "forecast")
 
 
 def next_week(hourly: np.ndarray) -> np.ndarray:
     """Continue hourly counts by a week: the trend of weekly totals, spread by weekday and hour.
 
-    A weekday's share times an hour's share is far less noisy than the share of one hour of the
-    week. That hour's own share counts only as far as it deviates by more than chance would.
+    All whole weeks count, older ones less. A weekday's share times an hour's share is less noisy
+    than the share of one hour of the week. That hour's own share counts only as far as it deviates
+    by more than chance would.
     """
     if not hourly.any():
         return np.zeros(WEEK_HOURS)
     week_count = max(1, (len(hourly) - np.flatnonzero(hourly)[0]) // WEEK_HOURS)
     weeks = hourly[-week_count * WEEK_HOURS :].reshape(week_count, 7, 24)
-    seen, totals = weeks.sum(axis=0), weeks.sum(axis=(1, 2))
-    volume = max(totals.sum(), 1)
+    weights = 0.5 ** (np.arange(week_count)[::-1] / HALF_LIFE_WEEKS)
+    # So scaled, a weighted count varies by chance as much as a plain count of its size.
+    seen = np.tensordot(weights * weights.sum() / (weights @ weights), weeks, 1)
+    volume = max(seen.sum(), 1e-9)
     smooth = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / volume
     dispersion = np.mean((seen - smooth) ** 2 / np.maximum(smooth, 1e-9))
     shape = seen + (smooth - seen) / max(dispersion, 1)
-    return (shape / volume * _next_total(totals)).ravel()
+    return (shape / volume * _next_total(weeks.sum(axis=(1, 2)), weights)).ravel()
 
 
-def _next_total(totals: np.ndarray) -> float:
+def _next_total(totals: np.ndarray, weights: np.ndarray) -> float:
     """Continue weekly totals. Medians keep an outage or a single jump from passing for a trend."""
-    slope = np.median(totals[2:] - totals[:-2]) / 2 if len(totals) >= 4 else 0
+    slopes, slope = (totals[2:] - totals[:-2]) / 2, 0
+    if len(totals) >= 4:
+        slope = np.quantile(slopes, 0.5, weights=weights[2:], method="inverted_cdf")
     latest = totals[-3:]
     return max(np.median(latest + slope * np.arange(len(latest), 0, -1)), 0)

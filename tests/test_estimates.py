@@ -158,6 +158,14 @@ def test_only_steady_growth_is_continued(levels, following):
     assert forecasts.next_week(hourly) == pytest.approx(following, rel=0.02)
 
 
+def test_the_whole_log_shapes_the_forecast(spark):
+    times = [at(weeks=-week, hours=0 if week > 12 else 5) for week in range(1, 21)]
+    rows = [{"request_id": n, "request_time": time} for n, time in enumerate(times * 10)]
+    forecast = forecasts.forecast_hourly_requests(table(spark, "request_log", rows), JUNE)
+    by_hour = dict(tuples(forecast, "hour", "forecast"))
+    assert 0 < by_hour[at()] < by_hour[at(hours=5)] and sum(by_hour.values()) == pytest.approx(10)
+
+
 def test_predictions_do_not_peek_at_outcomes(spark, awkward_dir):
     history = stored(awkward_dir, "job_runs")
     jobs = table(spark, "jobs", stored(awkward_dir, "jobs"))

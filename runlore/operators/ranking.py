@@ -35,6 +35,11 @@ def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     return rows.orderBy(*order).limit(n).withColumn("rank", rank)
 
 
+def preview(rows: DataFrame, columns: Sequence[str], n: int = 5) -> DataFrame:
+    """A first look at some columns: the ``n`` lowest rows by those, whatever the stored order."""
+    return rows.select(*columns).orderBy(*columns).limit(n)
+
+
 def with_range_id(rows: DataFrame, order: Order) -> DataFrame:
     """Cut the rows into ranges of about equal size; ``range_id`` ascends with ``order``.
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlore.operators import audits, fleet, run_stats, trends
+from runlore.operators import audits, fleet, ranking, run_stats, trends
 from runlore.queries import DEFAULT_AS_OF
 from runlore.sources.tables import read_table, read_tables
 
@@ -14,6 +14,15 @@ def job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stats.job_stats(*read_tables(spark, data_dir, "jobs", "job_runs"))
 
 
+def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """A repeatable first look at the job statistics; only the shown jobs' runs are counted."""
+    jobs, runs = read_tables(spark, data_dir, "jobs", "job_runs")
+    shown = [job_id for (job_id,) in ranking.preview(jobs, ["job_id"], n).collect()]
+    stats = run_stats.job_stats(*(rows.where(rows["job_id"].isin(shown)) for rows in (jobs, runs)))
+    counts = "total_runs", "success_count", "failed_count", "success_rate_pct"
+    return ranking.preview(stats, ["job_id", "job_name", *counts], n)
+
+
 def job_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run counts, mean duration and latest start of every job, to check a load at a glance."""
     return run_stats.job_overview(*read_tables(spark, data_dir, "jobs", "job_runs"))

@@ -35,6 +35,10 @@ SELECT * EXCLUDE (last_run_id) FROM jobs JOIN (
     FROM jobs LEFT JOIN job_runs USING (job_id) GROUP BY job_id) USING (job_id)
 LEFT JOIN ({LATEST_RUN}) USING (job_id)"""
 
+PREVIEW = f"""
+SELECT job_id, job_name, total_runs, success_count, failed_count, success_rate_pct
+FROM ({JOB_STATS}) ORDER BY job_id LIMIT 5"""
+
 JOB_OVERVIEW = f"""
 SELECT job_id, job_name, job_type, total_runs, success_count AS success, failed_count AS failed,
     timeout_count AS timed_out, cancelled_count AS cancelled, avg_duration_sec,

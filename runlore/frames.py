@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from runlore.session import new_folder, shared_folder
+from runlore.sources.storage import Folder
 
 # Less stored input than this does not repay the start of a task.
 MIN_TASK_BYTES = 64 << 10
@@ -24,9 +25,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, so that joins know its real size."""
+    """Like ``materialize``, but as a Parquet table, so that joins know its real size.
+
+    The table lies in a folder made for it, which is removed when the application ends.
+    """
     spark = rows.sparkSession
     rows.write.parquet(folder := new_folder(spark))
+    Folder(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -48,6 +48,13 @@ class Folder:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
+    def file_names(self) -> Iterator[str]:
+        """The names of the files in a folder of any size, fetched as they are consumed."""
+        statuses = self._file_system.listStatusIterator(self._path)
+        while statuses.hasNext():
+            if (status := statuses.next()).isFile():
+                yield status.getPath().getName()
+
     def modification_times(self) -> dict[str, float]:
         """Seconds since the epoch, by the storage's clock, for each name in a small folder."""
         return {
@@ -59,13 +66,21 @@ class Folder:
         """Create an empty file, or renew its modification time."""
         self._file_system.create(self._new_path(self._path, name), True).close()
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends; only for one that it made itself."""
+        self._file_system.deleteOnExit(self._path)
+
+    def rename(self, target: "Folder") -> None:
+        """Give the folder another name; a filled ``target`` is never replaced."""
+        self._file_system.rename(self._path, target._path)
+
 
 class OwnFile:
     """An empty file under a fresh random name, which only its maker touches and removes."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, prefix: str = ""):
         self.folder = folder
-        self.name = uuid.uuid4().hex
+        self.name = prefix + uuid.uuid4().hex
 
     def touch(self) -> None:
         """Create the file, or renew its modification time."""

@@ -63,3 +63,20 @@ def row_blocks(row_count: int, width: int) -> Iterator[slice]:
     """Slices of rows so short that ``width`` numbers for each of them fit in one block."""
     step = max(MIN_BLOCK_ROWS, PRODUCTS_PER_BLOCK // max(width, 1))
     return (slice(start, start + step) for start in range(0, row_count, step))
+
+
+def sum_by_row(
+    rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, vectors: np.ndarray, row_count: int
+) -> np.ndarray:
+    """For each row, the weighted sum of its terms' vectors; ``rows`` must be ascending.
+
+    A row is always summed in one piece, so its result does not depend on its place in a batch.
+    """
+    sums = np.zeros((row_count, vectors.shape[1]))
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+    blocks = firsts * vectors.shape[1] // PRODUCTS_PER_BLOCK
+    for starts in np.split(firsts, np.flatnonzero(np.diff(blocks)) + 1) if len(rows) else ():
+        part = slice(starts[0], np.searchsorted(rows, rows[starts[-1]], side="right"))
+        products = vectors[terms[part]] * weights[part, None]
+        sums[rows[starts]] = np.add.reduceat(products, starts - starts[0])
+    return sums

@@ -48,24 +48,37 @@ class Embedder:
         return F.arrow_udf(embed, VECTOR)(text)
 
 
+def coded_words(
+    texts: pa.Array, codes_of: Callable[[str], list[int]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text's position and the code, for each code of each word of each text.
+
+    Words are runs of letters and digits in lower case. Arrow splits at blanks and finds the
+    distinct pieces, so Python sees each spelling only once.
+    """
+    pieces = pc.ascii_split_whitespace(texts)
+    encoded = pc.list_flatten(pieces).dictionary_encode()
+    spelled = [
+        [code for word in _WORD.findall(piece.lower()) for code in codes_of(word)]
+        for piece in encoded.dictionary.to_pylist()
+    ]
+    codes = pa.array(spelled, pa.list_(pa.int32())).take(encoded.indices)
+    text_of_code = pc.list_parent_indices(pieces).take(pc.list_parent_indices(codes))
+    return text_of_code.to_numpy(), pc.list_flatten(codes).to_numpy()
+
+
 def hashed_words(texts: pa.Array, buckets: int) -> np.ndarray:
     """For each word of each text: the text's position times ``buckets``, plus the word's bucket.
 
-    Words are runs of letters and digits in lower case, and the first four bytes of a word's MD5
-    choose its bucket. Arrow splits at blanks and finds the distinct pieces, so Python sees each
-    spelling only once.
+    The first four bytes of a word's MD5 choose its bucket.
     """
 
-    def bucket(word: str) -> int:
+    def bucket_of(word: str) -> list[int]:
         digest = hashlib.md5(word.encode(), usedforsecurity=False).digest()
-        return int.from_bytes(digest[:4]) % buckets
+        return [int.from_bytes(digest[:4]) % buckets]
 
-    pieces = pc.ascii_split_whitespace(texts)
-    encoded = pc.list_flatten(pieces).dictionary_encode()
-    spelled = [list(map(bucket, _WORD.findall(p.lower()))) for p in encoded.dictionary.to_pylist()]
-    words = pa.array(spelled, pa.list_(pa.int32())).take(encoded.indices)
-    text_of_word = pc.list_parent_indices(pieces).take(pc.list_parent_indices(words))
-    return text_of_word.to_numpy() * buckets + pc.list_flatten(words).to_numpy()
+    text, bucket = coded_words(texts, bucket_of)
+    return text * buckets + bucket
 
 
 def _count_words(texts: pa.Array) -> np.ndarray:

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlore.frames import spread
-from runlore.functions.vectors import row_blocks, to_matrix, to_vectors, unit_rows, vector_sum
+from runlore.functions.vectors import (
+    row_blocks,
+    sum_by_row,
+    to_matrix,
+    to_vectors,
+    unit_rows,
+    vector_sum,
+)
 from runlore.operators.embedding import Embedder, hashed_words
 
 BUCKETS = 4096
@@ -51,17 +58,10 @@ class LatentSpace:
         return cls(rarity, mean, np.ascontiguousarray((basis / damping)[:, :dimensions]))
 
     def embed(self, texts: pa.Array) -> np.ndarray:
-        """A unit vector for each text that has a word, else zeros.
-
-        Each text is summed on its own, so its vector does not depend on its place in a batch.
-        """
-        vectors = np.zeros((len(texts), self.directions.shape[1]))
+        """A unit vector for each text that has a word, else zeros."""
         rows, buckets, weights = _weigh(texts, self.rarity)
-        centre = self.mean_weight @ self.directions
-        for row, first, count in zip(*np.unique(rows, return_index=True, return_counts=True)):
-            words = slice(first, first + count)
-            position = np.einsum("w,wd->d", weights[words], self.directions[buckets[words]])
-            vectors[row] = position - centre
+        vectors = sum_by_row(rows, buckets, weights, self.directions, len(texts))
+        vectors[np.unique(rows)] -= self.mean_weight @ self.directions
         return unit_rows(vectors)
 
     def embedder(self, name: str = "latent_space") -> Embedder:

@@ -133,6 +133,8 @@ TABLES = {
     "search_requests": _declare(required=("search_id",), search_id=LONG, **_SEARCH),
     "probe_searches": _declare(required=("probe_id",), probe_id=LONG, **_SEARCH),
     "sql_requests": _declare(required=("sql_id",), sql_id=LONG, sql_text=TEXT),
+    "chat_requests": StructType([REQUEST_LOG["request_id"], REQUEST_LOG["messages"]]),
+    "text_model": _declare(required=("piece", "vector"), piece=TEXT, vector=VECTOR),
     "documents": _declare(required=("doc_id",), doc_id=LONG, text=TEXT),
     "conversations": _declare(required=("conv_id",), conv_id=LONG, turn=LONG, role=TEXT, text=TEXT),
 }

@@ -177,6 +177,10 @@ AWKWARD_TABLES = {
     "search_requests": [_search("search_id", number) for number in range(40)],
     "probe_searches": [_search("probe_id", number) for number in range(40)],
     "sql_requests": [{"sql_id": 1, "sql_text": None}, {"sql_id": 2, "sql_text": "SELECT 1"}],
+    "text_model": [
+        {"piece": piece, "vector": [float(n % 5 - 2), float(n % 3), float(n % 7 + 1)]}
+        for n, piece in enumerate("[UNK] disk full a d e f l ##a ##d ##e ##f ##i ##l ##o".split())
+    ],
     "documents": [{"doc_id": n, "text": text} for n, text in enumerate(_TEXTS)],
     "conversations": _with_repeats(_TURNS),
 }

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -67,6 +68,21 @@ def word_counts(text: str | None) -> list[float]:
     return counts
 
 
+def mean_of_pieces(text: str | None, vectors: Mapping[str, list]) -> list[float] | None:
+    """The mean vector of a text's word pieces, computed one word at a time."""
+    found = []
+    for word in re.findall(r"[^\W_]+", (text or "").lower()):
+        pieces, rest = [], word
+        while rest not in ("", "##"):
+            known = [rest[:n] for n in range(len(rest), 0, -1) if rest[:n] in vectors]
+            if not known:
+                pieces = ["[UNK]"]
+                break
+            pieces, rest = [*pieces, known[0]], "##" + rest[len(known[0]) :]
+        found += pieces
+    return np.mean([vectors[piece] for piece in found], axis=0).tolist() if found else None
+
+
 def directions(vectors: Mapping[object, list | None], dimensions: int) -> tuple[list, np.ndarray]:
     """The keys of the usable vectors, and those vectors at length 1."""
     arrays = {k: np.array(v, float) for k, v in vectors.items() if v and len(v) == dimensions}
@@ -81,6 +97,24 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """Run a plan, and return the column names and the number of rows of each of its shuffles."""
+    execution, found = rows._jdf.queryExecution(), []
+    execution.executedPlan().executeCollect()
+    pending = [execution.executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            count = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((set(node.schema().fieldNames()), count))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return found
+
+
 def records(rows: DataFrame) -> list[dict]:
     """All rows as plain dictionaries, with times in UTC."""
     return rows.toArrow().to_pylist()

@@ -18,13 +18,15 @@ from runlore.frames import local_rows
 from runlore.operators import retrieval
 from runlore.operators.answering import answer_requests
 from runlore.operators.chunking import Chunking
-from runlore.operators.embedding import WORD_COUNTS
+from runlore.operators.embedding import WORD_COUNTS, Embedder
 from runlore.operators.onnx_model import onnx_embedder
-from runlore.operators.playbook import playbook_assistant, playbook_tables
+from runlore.operators.playbook import answer_by_rules
 from runlore.operators.readonly_sql import ReadOnlySql
+from runlore.operators.word_pieces import word_piece_embedder
 from runlore.plans import ingest, knowledge_base
 from runlore.plans.workspace import Workspace
 from runlore.session import build_session
+from runlore.sources.documents import Export
 from runlore.sources.tables import open_table, read_table, stream_table
 from runlore.streaming import monitors
 from runlore.streaming import tables as streams
@@ -97,7 +99,13 @@ def _publish(args: argparse.Namespace) -> None:
     workspace = _workspace(args)
     jobs, runs = workspace.jobs.read(), ingest.current_runs(workspace)
     export = knowledge_base.publish_reports(workspace, jobs, runs, args.as_of)
-    knowledge_base.log_documents(workspace)
+    knowledge_base.record_listing(workspace)
+    _report_failures(export)
+
+
+def _report_failures(export: Export) -> None:
+    for name, error in export.failures().toLocalIterator() if export.failed else ():
+        log.error("%r was not written: %s", name, error)
     export.raise_on_failure()
 
 
@@ -110,33 +118,27 @@ def _refresh(args: argparse.Namespace) -> None:
     """Publish and index in one go; reports that fail do not hold up the others."""
     workspace = _workspace(args)
     jobs, runs = workspace.jobs.read(), ingest.current_runs(workspace)
-    knowledge_base.refresh(workspace, jobs, runs, args.as_of).raise_on_failure()
+    _report_failures(knowledge_base.refresh(workspace, jobs, runs, args.as_of))
 
 
 def _sync(args: argparse.Namespace) -> None:
-    """Merge a change feed of the chunk table into the vector index."""
+    """Merge the chunk table's own change feed, or a given one, into the vector index."""
     workspace = _workspace(args)
-    feed = open_table(workspace.spark, args.source, schemas.CHUNK_FEED)
-    workspace.index.build_if_absent(workspace.chunks.read())
+    if args.source:
+        feed = open_table(workspace.spark, args.source, schemas.CHUNK_FEED)
+        workspace.index.build_if_absent(workspace.chunks.read())
+    else:
+        feed = workspace.chunks.feed(args.since)
     workspace.index.sync_from_feed(feed)
 
 
-def _compact(args: argparse.Namespace) -> None:
-    """Fold the changes of the index and the merged runs into them; print what is then unused."""
-    workspace = _workspace(args)
-    for table in (workspace.index.table, ingest.history_of(workspace).table):
-        with table.lease():
-            table.compact()
-        for path in table.unused_paths():
-            print(path)
-
-
 def _search(args: argparse.Namespace) -> None:
     """Print the passages of the knowledge base that best match a text."""
     workspace = _workspace(args)
     columns = "search_id bigint, query_text string, num_results int"
     search = local_rows(workspace.spark, [(1, args.text, args.hits)], columns)
-    index = workspace.index.searchable()
+    cells = workspace.index.searchable()
+    index = cells.entries if args.exact else cells
     print(retrieval.search_contexts(index, search, "search_id", workspace.embedder).first().context)
 
 
@@ -152,12 +154,12 @@ def _sql(args: argparse.Namespace) -> None:
 def _ask(args: argparse.Namespace) -> None:
     """Answer one question from the knowledge base and the job tables."""
     workspace = _workspace(args)
-    spark, index, jobs = workspace.spark, workspace.index.searchable(), workspace.jobs.read()
+    jobs, runs = workspace.jobs.read(), ingest.current_runs(workspace)
     columns = "request_id bigint, messages array<struct<role: string, content: string>>"
-    request = local_rows(spark, [(1, [("user", args.question)])], columns)
-    tool = ReadOnlySql(spark, lambda own: playbook_tables(*_job_tables(workspace, own).values()))
-    assistant = playbook_assistant(args.as_of)
-    print(answer_requests(request, index, jobs, tool, assistant, workspace.embedder).first().answer)
+    request = local_rows(workspace.spark, [(1, [("user", args.question)])], columns)
+    assistant = partial(answer_by_rules, jobs=jobs, runs=runs, as_of=args.as_of)
+    answered = answer_requests(request, workspace.index.searchable(), assistant, workspace.embedder)
+    print(answered.first().answer)
 
 
 def _job_tables(workspace: Workspace, session: SparkSession) -> dict[str, DataFrame]:
@@ -226,12 +228,19 @@ def _workspace(args: argparse.Namespace) -> Workspace:
         chunk_table=args.chunk_table,
         document_folder=args.documents,
         chunking=chunking,
-        embedder=onnx_embedder(spark, args.model) if args.model else WORD_COUNTS,
+        embedder=_embedder(spark, args),
     )
     workspace.attach()
     return workspace
 
 
+def _embedder(spark: SparkSession, args: argparse.Namespace) -> Embedder:
+    if args.word_pieces:
+        pieces = open_table(spark, args.word_pieces, schemas.TABLES["text_model"])
+        return word_piece_embedder(pieces)
+    return onnx_embedder(spark, args.model) if args.model else WORD_COUNTS
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
@@ -249,6 +258,7 @@ def _workspace_options() -> argparse.ArgumentParser:
     option("--chunk-size", type=int, default=Chunking.size, help="(%(default)s)")
     option("--chunk-overlap", type=int, default=Chunking.overlap, help="(%(default)s)")
     option("--model", help="folder with model.onnx and tokenizer.json (hashed word counts)")
+    option("--word-pieces", help="table of word pieces and their vectors, in place of --model")
     return parser
 
 
@@ -263,17 +273,22 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         return own.add_argument
 
-    for run in (_setup, _index, _compact):
+    for run in (_setup, _index):
         command(run)
-    for run in (_load_jobs, _import_runs, _load_runs, _merge_runs, _sync):
+    for run in (_load_jobs, _import_runs, _load_runs, _merge_runs):
         command(run)("source", help="Parquet path (with a slash) or catalog table")
     as_of = {"type": _utc_time, "default": datetime.now(UTC), "help": "the present time (now)"}
     for run in (_publish, _refresh):
         command(run)("--as-of", **as_of)
     command(_sql)("statement")
 
+    option = command(_sync)
+    option("source", nargs="?", help="Parquet path or catalog table (the chunk table's own feed)")
+    option("--since", type=int, default=1, help="first version of the own feed (%(default)s)")
+
     option = command(_search)
     option("text")
+    option("--exact", action="store_true", help="compare with all chunks, not the nearest cells")
     option("--hits", type=int, choices=range(1, retrieval.MAX_HITS + 1))
 
     option = command(_ask)

@@ -1,114 +1,238 @@
-"""An inverted-file index: entries divided into cells, so that a query meets only some of them."""
+"""An inverted-file index: entries divided into cells, so that a query meets only some of them.
 
+By default n entries get √n cells. How many of them a query visits is measured once, when the index
+is built. So what a query finds depends on the index alone, never on the other queries.
+"""
+
+import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from runlore.frames import materialize, materialize_counted
-from runlore.functions.vectors import row_blocks, unit_rows, usable_rows
-from runlore.operators.clustering import rough_centres, with_cells
+from runlore.frames import local_rows, stage
+from runlore.functions.vectors import row_blocks, to_matrix, unit_rows, usable_rows
+from runlore.operators.clustering import cell_of, draw_directions, fit_centres, nearest_centre
 from runlore.operators.matching import Search
 from runlore.operators.ranking import first_per_group, top_per_group
 from runlore.schemas import column_list
 
-# Sending a query to a cell costs about as much as comparing it with this many entries.
-ENTRIES_PER_CELL = 512
-# The most vector elements in the broadcast centres (64 MB of doubles).
-MAX_CENTRE_ELEMENTS = 1 << 23
+log = logging.getLogger(__name__)
+
 # The most queries, and the most entries, that one group is meant to hold.
 TILE_ROWS = 16_384
-TILES_PER_TASK = 8
-_TILE = ["cell", "query_part", "entry_part"]
+TILES_PER_TASK = 4
+# Fewer comparisons than this do not repay the start of a task.
+MIN_TASK_PAIRS = 1_000_000
+_TILE = ["shelf", "query_part", "entry_part"]
+_CELLS = "cell int, centre array<double>, depth int"
+# So many entries serve as trial queries, and should find this share of so many neighbours each.
+TRIALS, TRIAL_RECALL, TRIAL_HITS = 128, 0.98, 8
+
+
+class Cells(NamedTuple):
+    """Each cell's centre, and the number of nearest cells that trial queries needed."""
+
+    centres: np.ndarray
+    depth: int = 1
+
+    @classmethod
+    def fit(cls, vectors: DataFrame, count: int, dimensions: int, cells: int | None = None) -> Self:
+        """Fit cells to ``count`` rows with an ``embedding``, which are read several times."""
+        cells = cells or max(1, math.isqrt(count))
+        drawn = draw_directions(vectors, count, dimensions, cells + TRIALS)
+        centres = fit_centres(vectors, drawn[:cells])
+        return cls(centres, _depth_needed(vectors, centres, drawn[-TRIALS:]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the cells as a new table."""
+        rows = [(cell, centre, self.depth) for cell, centre in enumerate(self.centres.tolist())]
+        local_rows(spark, rows, _CELLS).coalesce(1).write.parquet(path)
 
-# Given some queries and their cosines with all centres, which cells each should visit.
-CellChooser = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Stored cells."""
+        rows = spark.read.schema(_CELLS).parquet(path).toArrow().sort_by("cell")
+        return cls(to_matrix(rows["centre"], len(rows["centre"][0])), rows["depth"][0].as_py())
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Entries with their ``cell``; per cell a unit centre, a size and the widest angle from it."""
+    """Entries with their ``cell``, which is null for an unusable vector, and those cells."""
 
-    search: Search
     entries: DataFrame
-    centres: np.ndarray
-    sizes: np.ndarray
-    spreads: np.ndarray
+    cells: Cells
+
+    @classmethod
+    def build(cls, entries: DataFrame, dimensions: int, cells: int | None = None) -> Self:
+        """Fit cells to ``entries``, which are read several times, and stage each with its cell."""
+        fitted = Cells.fit(entries, entries.count(), dimensions, cells)
+        return cls(stage(entries.withColumn("cell", cell_of(entries, fitted.centres))), fitted)
+
+    def save(self, path: str) -> Self:
+        """Store the index at an unused path, one folder per cell, and return it as stored."""
+        spark = self.entries.sparkSession
+        # Rebalancing gives each cell few files, and still splits a large cell over many tasks.
+        self.entries.hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{path}/entries")
+        self.cells.save(spark, f"{path}/cells")
+        return self.load(spark, path, column_list(self.entries.schema))
 
     @classmethod
-    def build(cls, entries: DataFrame, search: Search) -> Self:
-        """Cluster the entries into a number of cells that grows with them."""
-        entries, count = materialize_counted(_without_surplus_copies(entries, search))
-        balanced = min(count / ENTRIES_PER_CELL, 4 * math.sqrt(count))
-        cells = max(1, min(math.ceil(balanced), MAX_CENTRE_ELEMENTS // search.dimensions))
-        fitted = rough_centres(entries, count, search.dimensions, cells, per_cell=64, passes=8)
-        centres = unit_rows(fitted)
-        placed = materialize(with_cells(entries, centres, centres))
-        extents = placed.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow()
-        cell, size, chord = (column.to_numpy() for column in extents.columns)
-        sizes, spreads = np.zeros(len(centres), int), np.zeros(len(centres))
-        sizes[cell], spreads[cell] = size, 2 * np.arcsin(np.minimum(chord / 2, 1))
-        return cls(search, placed.drop("distance"), centres, sizes, spreads)
-
-    def visit(self, queries: DataFrame, choose: CellChooser) -> DataFrame:
-        """The ranked hits of each query among the entries of the cells chosen for it.
-
-        A cell with many entries or many visitors is cut into tiles on both sides, so that no
-        group is large however the vectors crowd.
+    def load(cls, spark: SparkSession, path: str, columns: str) -> Self:
+        """A saved index, with the given DDL ``columns`` of its entries."""
+        entries = spark.read.schema(columns).parquet(f"{path}/entries")
+        return cls(entries, Cells.load(spark, f"{path}/cells"))
+
+    def select(self, *columns: str) -> Self:
+        """The same index, whose hits carry only these columns of their entries."""
+        return replace(self, entries=self.entries.select(*columns, "cell", "embedding"))
+
+    def search(self, queries: DataFrame, search: Search, depth: int | None = None) -> DataFrame:
+        """Each query's ranked hits, with true scores, among the entries of its nearest cells.
+
+        It visits ``depth`` cells, and more while they hold fewer than k entries. The default is the
+        measured depth, but at least √c + 2 of c cells, since real queries lie further from the
+        entries than the trials did. Cells that nobody visits are not read.
         """
-        spark, search = queries.sparkSession, self.search
-        tiling = self._tiling(queries, choose)
-        # The work is in comparing, so tasks are sized by their tiles and not by their bytes.
-        tile_count = int(np.dot(tiling["query_parts"], tiling["entry_parts"].cast("int64")))
-        cores = spark.sparkContext.defaultParallelism
-        tasks = max(1, min(tile_count, cores), tile_count // TILES_PER_TASK)
-
-        def in_tiles(rows: DataFrame, key: Sequence[str], side: str, other: str) -> GroupedData:
-            """Each row goes to one part of its own side, once for every part of the other."""
-            tiled = rows.join(F.broadcast(spark.createDataFrame(tiling)), "cell").selectExpr(
-                *rows.columns,
-                f"int(pmod(xxhash64({', '.join(key)}), {side}_parts)) AS {side}_part",
-                f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
-            )
-            return tiled.repartition(tasks, *_TILE).groupBy(_TILE)
-
-        def match(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            return search.hits(visitors, residents.drop_columns(_TILE))
-
-        routed = self._route(queries, choose, [search.query_key, "k", "embedding"])
-        visitors = in_tiles(routed, [search.query_key], "query", "entry")
-        residents = in_tiles(self.entries, search.entry_key, "entry", "query")
-        schema = search.hit_columns(queries, self.entries.drop("cell"))
-        return search.rank(visitors.cogroup(residents).applyInArrow(match, schema))
-
-    def _tiling(self, queries: DataFrame, choose: CellChooser) -> pa.Table:
-        """For each visited cell, into how many parts its queries and its entries are cut."""
-        visits = self._route(queries, choose, ["k"]).groupBy("cell").count().toArrow()
-        cell, visitors = (column.to_numpy() for column in visits.columns)
-        parts = np.ceil(np.stack([visitors, self.sizes[cell]]) / TILE_ROWS).astype(np.int32)
-        return pa.table({"cell": cell, "query_parts": parts[0], "entry_parts": parts[1]})
-
-    def _route(self, queries: DataFrame, choose: CellChooser, columns: list[str]) -> DataFrame:
-        """The given columns of each usable query, once for every ``cell`` that it visits."""
-        shared = queries.sparkSession.sparkContext.broadcast((self.centres, self.sizes > 0))
+        entries, sizes = self.entries, self._sizes(self.entries)
+        depth = depth or max(self.cells.depth, math.ceil(math.sqrt(len(sizes))) + 2)
+        shelves = _shelves(sizes)
+        routed = stage(self._route(search.narrowed(queries), sizes, shelves, depth, search.k))
+        visits = routed.selectExpr("posexplode(cells) AS (place, cell)")
+        visitors, arrivals = self._per_cell(visits, "count(*)", "count_if(place = 0)")
+        if not visitors[sizes > 0].all():
+            entries = entries.where(_is_among(visitors > 0))
+        if (is_crowded := (visitors > 0) & (sizes > max(TILE_ROWS, 8 * sizes.mean()))).any():
+            thinned = stage(_without_surplus_copies(entries.where(_is_among(is_crowded)), search))
+            entries = entries.where(f"NOT {_is_among(is_crowded)}").unionByName(thinned)
+            sizes = np.where(is_crowded, self._sizes(thinned), sizes)
+        log.info("The search compares %d pairs.", visitors @ sizes)
+        loads = arrivals, sizes * (visitors > 0), visitors * sizes
+        return _meet(routed, entries, search, shelves, *(np.bincount(shelves, n) for n in loads))
+
+    def _sizes(self, entries: DataFrame) -> np.ndarray:
+        return self._per_cell(entries.where("cell IS NOT NULL"), "count(*)")[0]
+
+    def _per_cell(self, rows: DataFrame, *aggregates: str) -> list[np.ndarray]:
+        totals = rows.groupBy("cell").agg(*map(F.expr, aggregates)).toArrow()
+        cell, *columns = (column.to_numpy() for column in totals.columns)
+        return [np.bincount(cell, column, len(self.cells.centres)) for column in columns]
+
+    def _route(
+        self, queries: DataFrame, sizes: np.ndarray, shelves: np.ndarray, depth: int, k: int
+    ) -> DataFrame:
+        """Each usable query, once for every ``shelf`` that it visits, with its ``cells`` there."""
+        cells = np.flatnonzero(sizes).astype(np.int32)
+        inhabited = cells, sizes[cells], shelves[cells], unit_rows(self.cells.centres[cells])
+        shared = queries.sparkSession.sparkContext.broadcast(inhabited)
+        most, dimensions = min(max(depth, k), len(cells)), self.cells.centres.shape[1]
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            centres, inhabited = shared.value
-            for batch in batches:
-                rows, vectors = usable_rows(batch, centres.shape[1])
-                for block in row_blocks(len(rows), len(centres)):
-                    chosen = choose(rows[block], vectors[block] @ centres.T) & inhabited
+            cells, sizes, shelves, centres = shared.value
+            for batch in batches if most else ():
+                rows, vectors = usable_rows(batch, dimensions)
+                for block in row_blocks(len(rows), max(len(cells), most * dimensions // 8)):
+                    remoteness = -(vectors[block] @ centres.T).round(12)
+                    near = np.argpartition(remoteness, most - 1, axis=1)[:, :most]
+                    order = np.take_along_axis(remoteness, near, 1).argsort(axis=1)
+                    near = np.take_along_axis(near, order, 1)
+                    too_few_before = sizes[near].cumsum(axis=1) - sizes[near] < k
+                    chosen = np.zeros(remoteness.shape, bool)
+                    np.put_along_axis(chosen, near, (np.arange(most) < depth) | too_few_before, 1)
                     query, cell = np.nonzero(chosen)
-                    for part in row_blocks(len(query), centres.shape[1]):
-                        sent = rows[block].select(columns).take(query[part])
-                        yield sent.append_column("cell", pa.array(cell[part], pa.int32()))
-
-        return queries.mapInArrow(route, f"{column_list(queries.select(columns).schema)}, cell int")
+                    firsts = np.unique((query << 32) + shelves[cell], return_index=True)[1]
+                    listed = pa.ListArray.from_arrays(np.append(firsts, len(cell)), cells[cell])
+                    sent = rows[block].take(query[firsts]).append_column("cells", listed)
+                    yield sent.append_column("shelf", pa.array(shelves[cell[firsts]], pa.int32()))
+
+        columns = f"{column_list(queries.schema)}, cells array<int>, shelf int"
+        return queries.mapInArrow(route, columns)
+
+
+def _shelves(sizes: np.ndarray) -> np.ndarray:
+    """Each cell's shelf. Small cells share one, since sending a query costs more than they do."""
+    starts = np.cumsum(sizes) - sizes
+    is_first = (np.diff(starts // TILE_ROWS, prepend=0) > 0) | (sizes > TILE_ROWS)
+    return np.cumsum(is_first)
+
+
+def _meet(
+    routed: DataFrame,
+    entries: DataFrame,
+    search: Search,
+    shelves: np.ndarray,
+    query_counts: np.ndarray,
+    entry_counts: np.ndarray,
+    pairs: np.ndarray,
+) -> DataFrame:
+    """Bring queries and entries together by shelf, and rank the hits.
+
+    A shelf with many of either is cut into tiles, so no group is large however the vectors crowd.
+    The work is in comparing, so tasks are sized by their tiles and not by their bytes.
+    """
+    spark = routed.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    to_fill_cores = pairs / max(pairs.sum() / cores, MIN_TASK_PAIRS)
+    query_parts = np.ceil(np.maximum(query_counts / TILE_ROWS, to_fill_cores)).astype(np.int32)
+    entry_parts = np.ceil(entry_counts / TILE_ROWS).astype(np.int32)
+    tiles = int(query_parts @ entry_parts.astype(int))
+    tasks = max(1, min(2 * tiles, cores), tiles // TILES_PER_TASK)
+    cuts = [
+        (cell, shelf, query_parts[shelf], entry_parts[shelf])
+        for cell, shelf in enumerate(shelves)
+        if pairs[shelf]
+    ]
+    columns = "shelf int, query_parts int, entry_parts int"
+    of_cells = local_rows(spark, cuts, f"cell int, {columns}")
+    of_shelves = local_rows(spark, sorted({cut[1:] for cut in cuts}), columns)
+
+    def in_tiles(rows: DataFrame, key: Sequence[str], side: str, other: str) -> GroupedData:
+        """Each row goes to one part of its own side, once for every part of the other."""
+        tiling = of_shelves if side == "query" else of_cells
+        tiled = rows.join(F.broadcast(tiling), tiling.columns[0]).selectExpr(
+            *dict.fromkeys([*rows.columns, "shelf"]),
+            f"int(pmod(xxhash64({', '.join(key)}), {side}_parts)) AS {side}_part",
+            f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
+        )
+        return tiled.repartition(tasks, *_TILE).groupBy(_TILE)
+
+    def match(asking: pa.Table, residents: pa.Table) -> pa.Table:
+        return search.hits(asking, residents.drop_columns(_TILE))
+
+    met = in_tiles(routed, [search.query_key], "query", "entry").cogroup(
+        in_tiles(entries, search.entry_key, "entry", "query")
+    )
+    return search.rank(met.applyInArrow(match, search.hit_columns(routed, entries)))
+
+
+def _depth_needed(vectors: DataFrame, centres: np.ndarray, trials: np.ndarray) -> int:
+    """How many of their nearest cells hold ``TRIAL_RECALL`` of the trials' true neighbours."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, points = usable_rows(batch, trials.shape[1])
+            cosines = (trials @ points.T).round(9)
+            cosines[cosines >= 1] = -np.inf
+            best = np.argsort(-cosines, axis=1)[:, :TRIAL_HITS]
+            trial, entry = np.repeat(np.arange(len(trials)), best.shape[1]), best.ravel()
+            cell = nearest_centre(points[entry], shared.value)
+            yield pa.record_batch({"trial": trial, "cosine": cosines[trial, entry], "cell": cell})
+
+    found = vectors.select("embedding").mapInArrow(nearest, "trial bigint, cosine double, cell int")
+    true = top_per_group(found, ["trial"], [F.desc("cosine"), "cell"], TRIAL_HITS).toArrow()
+    place_of_cell = np.argsort(np.argsort(-trials @ centres.T, axis=1), axis=1)
+    places = place_of_cell[true["trial"].to_numpy(), true["cell"].to_numpy()]
+    return 1 + math.ceil(np.quantile(places, TRIAL_RECALL)) if len(places) else 1
+
+
+def _is_among(cells: np.ndarray) -> str:
+    return f"cell IN ({', '.join(map(str, np.flatnonzero(cells)))})" if cells.any() else "false"
 
 
 def _without_surplus_copies(entries: DataFrame, search: Search) -> DataFrame:

@@ -13,9 +13,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlore.frames import stage_counted
 from runlore.functions.columns import sql_string
 from runlore.functions.file_names import is_page, page_job_id, page_job_name
-from runlore.operators.joins import narrow_if_cheap
+from runlore.operators.joins import counted_keys, narrow_if_cheap
 from runlore.operators.ranking import first_per_group
 
 # A chunk may end early at a line break, but only after this share of its size.
@@ -135,6 +136,13 @@ def deciding_edits(edits: DataFrame) -> DataFrame:
     return first_per_group(edits.where(is_page("file_name")), ["file_name"], [F.desc("edit_id")])
 
 
+def edited_files(files: DataFrame, edits: DataFrame) -> DataFrame:
+    """``file_name`` and ``content`` of a folder's files after the edits of its pages."""
+    untouched = files.join(edits.where(is_page("file_name")), "file_name", "left_anti")
+    saved = deciding_edits(edits).where("content IS NOT NULL")
+    return untouched.select("file_name", "content").union(saved.select("file_name", "content"))
+
+
 def chunk_changes(
     files: DataFrame, edits: DataFrame, chunking: Chunking = DEFAULT_CHUNKING
 ) -> DataFrame:
@@ -167,12 +175,33 @@ def chunk_changes(
 def change_feed(old: DataFrame, new: DataFrame, values: Sequence[str]) -> DataFrame:
     """The changes that turn one table of chunks into another, judged by the ``values`` columns.
 
-    Each has a ``chunk_id``, a ``change_type`` and the new values, which are null for a delete. Of
-    the old table only digests are shuffled.
+    Each has a ``change_type`` and the new row, of which a delete has only the ``chunk_id``.
     """
+    keys, count = _changed_keys(old, new, values)
+    written = new.join(counted_keys(keys, count), "chunk_id")
+    return keys.where("change_type = 'delete'").unionByName(written, allowMissingColumns=True)
+
+
+def row_changes(old: DataFrame, new: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Like ``change_feed``, but a delete has the old row, and so has an ``update_preimage``."""
+    keys = counted_keys(*_changed_keys(old, new, values))
+    before = old.join(keys, "chunk_id")
+    before = before.replace("update_postimage", "update_preimage", "change_type")
+    return before.unionByName(new.join(keys, "chunk_id"))
+
+
+def replayed(chunks: DataFrame, changes: DataFrame) -> DataFrame:
+    """A table of chunks after the stored ``row_changes`` of one commit."""
+    keys = counted_keys(changes.select("chunk_id"), changes.count())
+    written = changes.where("change_type IN ('insert', 'update_postimage')").select(chunks.columns)
+    return chunks.join(keys, "chunk_id", "left_anti").unionByName(written)
+
+
+def _changed_keys(old: DataFrame, new: DataFrame, values: Sequence[str]) -> tuple[DataFrame, int]:
+    """Each differing ``chunk_id`` with its ``change_type``, and their number; only digests move."""
     digest = f"unhex(sha2(to_json(struct({', '.join(values)})), 256))"
-    wanted = new.selectExpr("chunk_id", *values, f"{digest} AS wanted")
+    wanted = new.selectExpr("chunk_id", f"{digest} AS wanted")
     held = old.selectExpr("chunk_id", f"{digest} AS held")
     change_type = "nvl2(held, nvl2(wanted, 'update_postimage', 'delete'), 'insert') AS change_type"
     differing = wanted.join(held, "chunk_id", "full").where("NOT wanted <=> held")
-    return differing.selectExpr("chunk_id", change_type, *values)
+    return stage_counted(differing.selectExpr("chunk_id", change_type))

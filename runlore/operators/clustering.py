@@ -1,37 +1,29 @@
 """K-means over the directions of an ``embedding`` column; unusable vectors are left out.
 
-Centres are first settled on a sample of bounded size. Few passes over the whole table are then
-needed, and in each a task shuffles one partial sum per cell.
+Every pass reads all vectors, and each task shuffles one partial sum per cell. Seeds are chosen by a
+hash of their direction, so the cells do not depend on the order or partitioning of the rows.
 """
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlore.frames import materialize
+from runlore.errors import IntegrityError
 from runlore.functions.vectors import (
+    ArrowRows,
     row_blocks,
     to_matrix,
     to_vectors,
     unit_rows,
     usable_rows,
-    vector_sum,
 )
 from runlore.schemas import column_list
 
-log = logging.getLogger(__name__)
-
-# The most vector elements fetched as a sample (128 MB of doubles).
-MAX_SAMPLE_ELEMENTS = 1 << 24
-# The most multiplications spent on that sample; beyond it, the cluster does the fitting.
-MAX_SAMPLE_WORK = 10**11
-MAX_PASSES = 100
-# A table much larger than this settles its cells on so many of its rows first.
-REHEARSAL_ROWS = 2_000_000
+# The most vector elements in the centres, which every task gets (1 GB of doubles).
+MAX_CENTRE_ELEMENTS = 1 << 27
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -43,81 +35,73 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return cells
 
 
-def rough_centres(
-    vectors: DataFrame, row_count: int, dimensions: int, cells: int, per_cell: int, passes: int
-) -> np.ndarray:
-    """Up to ``cells`` centres, fitted in ``passes`` on about ``per_cell`` vectors for each."""
-
-    def sample(size: int) -> DataFrame:
-        return vectors.select("embedding").sample(min(1.0, size / max(row_count, 1)), seed=0)
-
-    size = min(cells * per_cell, MAX_SAMPLE_ELEMENTS // dimensions)
-    _, points = usable_rows(sample(size).toArrow(), dimensions)
-    seeds = _distinct(points)
-    if len(seeds) < cells and row_count > size:
-        # Copies have crowded the other vectors out of the sample.
-        varied = vectors.select("embedding").distinct().limit(size)
-        seeds = _distinct(usable_rows(varied.toArrow(), dimensions)[1])
-    centres = np.random.default_rng(0).permutation(seeds)[:cells]
-
-    affordable = MAX_SAMPLE_WORK // max(points.size * cells, 1)
-    for _ in range(min(passes, affordable) if len(centres) else 0):
-        sizes, sums = _cell_sums(points, nearest_centre(points, centres), len(centres))
-        centres, earlier = _means(sizes, sums, centres), centres
-        if np.array_equal(centres, earlier):
-            break
-    if affordable < passes // 2:
-        on_cluster = materialize(sample(cells * per_cell))
-        for _ in range(passes // 2 - affordable):
-            centres, _ = _refine(on_cluster, centres, centres)
+def fit_centres(vectors: DataFrame, seeds: np.ndarray, passes: int = 2) -> np.ndarray:
+    """Centres of length 1, one for each seed; a few passes suffice to guide a search."""
+    centres = seeds
+    for _ in range(passes if len(centres) > 1 else 0):
+        centres = unit_rows(_refine(vectors, centres, centres)[0])
     return centres
 
 
 def settled_cells(
-    entries: DataFrame, dimensions: int, cells: int, unsettled_share: float = 0.01
+    entries: DataFrame,
+    dimensions: int,
+    cells: int,
+    unsettled_share: float = 0.01,
+    max_passes: int = 200,
 ) -> tuple[DataFrame, np.ndarray]:
     """The usable entries with their ``cell`` and ``distance`` to its centre, and the centres.
 
     Each centre is exactly the mean of its cell, and at most ``unsettled_share`` of the entries
-    lie nearer to another one.
+    lie nearer to another one. If ``max_passes`` do not reach that, ``IntegrityError`` is raised.
     """
-    count = entries.count()
-    dividers = rough_centres(entries, count, dimensions, cells, per_cell=1024, passes=60)
-    if count > 4 * REHEARSAL_ROWS:
-        rehearsal = materialize(entries.select("embedding").sample(REHEARSAL_ROWS / count, seed=0))
-        _, dividers = _settle(rehearsal, dividers, unsettled_share / 4)
-    dividers, centres = _settle(entries, dividers, unsettled_share)
-    return with_cells(entries, dividers, centres), centres
-
-
-def _settle(
-    vectors: DataFrame, dividers: np.ndarray, unsettled_share: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Refine until few vectors move; returns the points that divide the cells, and their means."""
-    centres, _ = _refine(vectors, dividers, dividers)
-    for _ in range(MAX_PASSES):
-        if np.allclose(centres, dividers, rtol=0, atol=1e-7):
-            break
-        following, unsettled = _refine(vectors, centres, dividers)
-        if unsettled <= unsettled_share:
-            break
+    dividers = draw_directions(entries, entries.count(), dimensions, cells)
+    centres, _ = _refine(entries, dividers, dividers)
+    for _ in range(max_passes):
+        following, unsettled = _refine(entries, centres, dividers)
+        if unsettled <= unsettled_share or np.allclose(centres, dividers, rtol=0, atol=1e-7):
+            return with_cells(entries, dividers, centres), centres
         dividers, centres = centres, following
-    else:
-        log.warning("The cells are still moving after %d passes.", MAX_PASSES)
-    return dividers, centres
+    raise IntegrityError(f"The cells are still moving after {max_passes} passes.")
 
 
-def cells_near(vectors: DataFrame, centres: np.ndarray, depth: int) -> list[int]:
-    """The cells that are among the ``depth`` nearest for at least one of the vectors."""
+def draw_directions(vectors: DataFrame, row_count: int, dimensions: int, cells: int) -> np.ndarray:
+    """The ``cells`` different directions with the lowest hashes, or zeros if there is none."""
+    if cells * dimensions > MAX_CENTRE_ELEMENTS:
+        raise ValueError(f"{cells} centres are too many to broadcast; ask for fewer cells.")
+
+    def lowest(share: float) -> np.ndarray:
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scatter = 1e6 * np.random.default_rng(0).normal(size=dimensions)
+            for batch in batches:
+                _, points = usable_rows(batch, dimensions)
+                draws, first = np.unique((points.round(5) * scatter).sum(1) % 1, return_index=True)
+                drawn = to_vectors(points[first[draws < share]], np.float64)
+                yield pa.record_batch({"draw": draws[draws < share], "seed": drawn})
+
+        drawn = vectors.select("embedding").mapInArrow(draw, "draw double, seed array<double>")
+        chosen = drawn.dropDuplicates(["draw"]).orderBy("draw").limit(cells).toArrow()
+        return to_matrix(chosen["seed"], dimensions)
+
+    # The lowest hashes lie in this share of the range, unless the table is mostly copies.
+    share = 8 * cells / max(row_count, 1)
+    if len(seeds := lowest(share)) < cells and share < 1:
+        seeds = lowest(1)
+    return seeds if len(seeds) else np.zeros((1, dimensions))
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, points = usable_rows(batch, centres.shape[1])
-            nearest_first = np.argsort(-points @ unit_rows(centres).T, axis=1)
-            yield pa.record_batch({"cell": np.unique(nearest_first[:, :depth])})
 
-    chosen = vectors.select("embedding").mapInArrow(choose, "cell bigint").distinct()
-    return sorted(cell for (cell,) in chosen.collect())
+def cell_of(entries: DataFrame, centres: np.ndarray) -> Column:
+    """The cell whose centre is nearest to each ``embedding``; null for an unusable one."""
+    shared = entries.sparkSession.sparkContext.broadcast(centres)
+
+    def place(vectors: pa.Array) -> pa.Array:
+        numbered = pa.record_batch({"row": np.arange(len(vectors)), "embedding": vectors})
+        rows, points = usable_rows(numbered, shared.value.shape[1])
+        cells = np.full(len(vectors), -1, np.int32)
+        cells[rows["row"].to_numpy()] = nearest_centre(points, shared.value)
+        return pa.array(cells, mask=cells < 0)
+
+    return F.arrow_udf(place, "int")("embedding")
 
 
 def with_cells(entries: DataFrame, dividers: np.ndarray, centres: np.ndarray) -> DataFrame:
@@ -141,51 +125,33 @@ def _refine(
 ) -> tuple[np.ndarray, float]:
     """One pass: the means of the cells, and the share of vectors that ``earlier`` put elsewhere."""
     cells, dimensions = centres.shape
+    # A cell's totals are its size, its newcomers and the sum of its vectors.
+    width = 2 + dimensions
     shared = vectors.sparkSession.sparkContext.broadcast((centres, earlier))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((cells, width))
+        for cell, values in parts:
+            slots = (cell.astype(int)[:, None] * width + np.arange(width)).ravel()
+            totals += np.bincount(slots, values.ravel(), totals.size).reshape(totals.shape)
+        used = np.flatnonzero(totals[:, 0])
+        yield pa.record_batch({"cell": used, "totals": to_vectors(totals[used], np.float64)})
+
+    def placed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         centres, earlier = shared.value
-        sizes, moved, sums = np.zeros(cells), np.zeros(cells), np.zeros_like(centres)
-        for batch in batches:
-            _, points = usable_rows(batch, dimensions)
-            cell = nearest_centre(points, centres)
-            batch_sizes, batch_sums = _cell_sums(points, cell, cells)
-            sizes, sums = sizes + batch_sizes, sums + batch_sums
-            if earlier is not centres:
-                moved += np.bincount(cell[cell != nearest_centre(points, earlier)], None, cells)
-        totals = {"size": sizes, "moved": moved, "sums": to_vectors(sums, np.float64)}
-        yield pa.record_batch({"cell": np.arange(cells), **totals}).filter(sizes > 0)
-
-    totals = (
-        vectors.select("embedding")
-        .mapInArrow(add_up, "cell bigint, size double, moved double, sums array<double>")
-        .groupBy("cell")
-        .agg(
-            F.expr("sum(size) AS size"),
-            F.expr("sum(moved) AS moved"),
-            vector_sum("sums", dimensions).alias("sums"),
-        )
-        .toArrow()
-    )
-    sizes, sums = np.zeros(cells), np.zeros_like(centres)
-    used = totals["cell"].to_numpy()
-    sizes[used], sums[used] = totals["size"].to_numpy(), to_matrix(totals["sums"], dimensions)
-    return _means(sizes, sums, centres), totals["moved"].to_numpy().sum() / max(sizes.sum(), 1)
-
-
-def _distinct(points: np.ndarray) -> np.ndarray:
-    """The points that differ by more than rounding does, told apart by one random projection."""
-    projected = (points.round(5) * np.random.default_rng(0).normal(size=points.shape[1])).sum(1)
-    return points[np.unique(projected, return_index=True)[1]]
-
-
-def _cell_sums(points: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    width = points.shape[1]
-    slots = (cell[:, None] * width + np.arange(width)).ravel()
-    sums = np.bincount(slots, points.ravel(), cells * width).reshape(cells, width)
-    return np.bincount(cell, minlength=cells), sums
-
-
-def _means(sizes: np.ndarray, sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The mean of each cell; an empty cell keeps its centre."""
-    return np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
+        _, points = usable_rows(batch, dimensions)
+        cell = nearest_centre(points, centres)
+        before = cell if earlier is centres else nearest_centre(points, earlier)
+        return cell, np.column_stack([np.ones(len(cell)), cell != before, points])
+
+    def unpacked(rows: ArrowRows) -> tuple[np.ndarray, np.ndarray]:
+        return rows["cell"].to_numpy(), to_matrix(rows["totals"], width)
+
+    columns = "cell bigint, totals array<double>"
+    parts = vectors.select("embedding").mapInArrow(lambda rows: add_up(map(placed, rows)), columns)
+    merged = parts.repartition("cell").mapInArrow(lambda rows: add_up(map(unpacked, rows)), columns)
+    used, totals = unpacked(merged.toArrow())
+    # An empty cell keeps its centre.
+    means = centres.copy()
+    means[used] = totals[:, 2:] / totals[:, :1]
+    return means, totals[:, 1].sum() / max(totals[:, 0].sum(), 1)

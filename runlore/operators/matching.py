@@ -1,5 +1,6 @@
 """What a nearest-neighbour search asks for, and how one task answers its share of it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ from runlore.operators.ranking import first_per_group, top_per_group
 from runlore.schemas import column_list
 
 UNROUNDED = 12
+_NO_PAIRS = np.empty(0, int), np.empty(0, int), np.empty(0)
 
 
 @dataclass(frozen=True)
@@ -31,15 +33,25 @@ class Search:
     decimals: int = 6
     one_per_group: bool = False
 
+    def narrowed(self, queries: DataFrame) -> DataFrame:
+        """Only what the search needs of the queries, which bounds the size of each."""
+        k = "k" if "k" in queries.columns else f"{self.k} AS k"
+        vector = f"slice(embedding, 1, {self.dimensions + 1}) AS embedding"
+        return queries.selectExpr(self.query_key, k, vector).where("k >= 1")
+
     def hit_columns(self, queries: DataFrame, entries: DataFrame) -> str:
         """The schema of ``hits``: the query's key and ``k``, the entry's columns, the score."""
         asked, found = queries.select(self.query_key, "k"), entries.drop("embedding")
         return f"{column_list(asked.schema)}, {column_list(found.schema)}, score double"
 
     def hits(self, queries: pa.Table, entries: pa.Table) -> pa.Table:
-        """The best of these entries for each of these queries."""
+        """The best of these entries for each of these queries.
+
+        A query with a list of ``cells`` is compared only with the entries whose ``cell`` is in it.
+        """
         queries, query_vectors = usable_rows(queries, self.dimensions)
-        entries, query, entry, score = self._best_pairs(query_vectors, entries)
+        visits = queries["cells"].combine_chunks() if "cells" in queries.column_names else None
+        entries, query, entry, score = self._best_pairs(query_vectors, entries, visits)
         asked = queries.select([self.query_key, "k"]).take(query)
         found = entries.drop_columns("embedding").take(entry)
         return pa.table(
@@ -60,21 +72,29 @@ class Search:
         return top_per_group(hits, [self.query_key], order, self.k).where("rank <= k").drop("k")
 
     def _best_pairs(
-        self, query_vectors: np.ndarray, entries: pa.Table
+        self, query_vectors: np.ndarray, entries: pa.Table, visits: pa.Array | None = None
     ) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
         """The usable entries, and the query position, entry position and score of each hit."""
         entries, vectors = usable_rows(entries, self.dimensions)
         if not len(vectors) or not len(query_vectors):
-            return entries, np.empty(0, int), np.empty(0, int), np.empty(0)
+            return entries, *_NO_PAIRS
         by_key = pc.sort_indices(entries, [(c, "ascending") for c in self.entry_key]).to_numpy()
         vectors, groups = vectors[by_key], None
         if self.one_per_group:
             groups = pc.rank(entries[self.entry_key[0]], tiebreaker="dense").to_numpy()[by_key]
-        found = []
-        for block in row_blocks(len(query_vectors), len(vectors)):
-            query, entry, score = self._best_in(query_vectors[block] @ vectors.T, groups)
-            found.append((query + block.start, by_key[entry], score))
-        return entries, *map(np.concatenate, zip(*found))
+        meetings = [(np.arange(len(query_vectors)), np.arange(len(vectors)))]
+        if visits is not None:
+            meetings = _by_cell(visits, entries["cell"].to_numpy()[by_key])
+        found = [_NO_PAIRS]
+        for asking, residents in meetings:
+            own_vectors = vectors[residents]
+            own_groups = None if groups is None else groups[residents]
+            for block in row_blocks(len(asking), len(residents)):
+                cosines = query_vectors[asking[block]] @ own_vectors.T
+                query, entry, score = self._best_in(cosines, own_groups)
+                found.append((asking[block][query], residents[entry], score))
+        query, entry, score = self._leaders(*map(np.concatenate, zip(*found)), groups)
+        return entries, query, by_key[entry], score
 
     def _best_in(
         self, cosines: np.ndarray, groups: np.ndarray | None
@@ -89,8 +109,13 @@ class Search:
         cutoff = np.partition(rivals, -k, axis=1)[:, -k] - 10.0**-self.decimals
         query, entry = np.divmod(np.flatnonzero(cosines >= cutoff[:, None]), cosines.shape[1])
         score = _round_half_up(cosines[query, entry], self.decimals)
-        best_first = np.lexsort((entry, -score, query))
+        return self._leaders(query, entry, score, groups)
 
+    def _leaders(
+        self, query: np.ndarray, entry: np.ndarray, score: np.ndarray, groups: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of some scored pairs, each query's best ``k``."""
+        best_first = np.lexsort((entry, -score, query))
         if groups is not None:
             pairs = np.stack([query, groups[entry].astype(int)])[:, best_first]
             first_of_group = np.unique(pairs, axis=1, return_index=True)[1]
@@ -98,10 +123,16 @@ class Search:
 
         asking = query[best_first]
         place_in_query = np.arange(len(asking)) - np.searchsorted(asking, asking)
-        chosen = best_first[place_in_query < k]
+        chosen = best_first[place_in_query < self.k]
         return query[chosen], entry[chosen], score[chosen]
 
 
+def _by_cell(visits: pa.Array, homes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each cell, the positions of the queries that visit it and of the entries in it."""
+    query, cell = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
+    return ((query[cell == home], np.flatnonzero(homes == home)) for home in np.unique(homes))
+
+
 def _round_half_up(values: np.ndarray, decimals: int) -> np.ndarray:
     """Halves go away from zero, as in SQL, also when they fall short by floating-point noise."""
     scale = 10.0**decimals

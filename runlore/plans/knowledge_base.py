@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runlore import schemas
 from runlore.errors import MissingInputError
-from runlore.frames import materialize
+from runlore.frames import materialize, stage
 from runlore.functions.display import preview
 from runlore.functions.file_names import is_page
 from runlore.operators.chunking import DEFAULT_CHUNKING, Chunking, deciding_edits, page_chunks
@@ -17,13 +17,12 @@ from runlore.operators.reports import job_reports
 from runlore.operators.retrieval import search_by_text
 from runlore.plans.vector_index import VectorIndex
 from runlore.plans.workspace import Workspace
-from runlore.sources.documents import Export, list_documents, write_documents
+from runlore.sources.documents import Export, Listing, list_documents, write_documents
 from runlore.sources.keyed_table import KeyedTable
 from runlore.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
-FILES_LOGGED = 20
 PROBE_HITS = 3
 
 
@@ -46,14 +45,13 @@ def publish_reports(
     return write_documents(reports, workspace.documents, keep_content)
 
 
-def log_documents(workspace: Workspace) -> None:
-    """Log the size of the document folder, and its first files with their sizes."""
+def record_listing(workspace: Workspace) -> DataFrame:
+    """Store and return ``file_name`` and ``size_bytes`` of every file in the document folder."""
     listing, totals = list_documents(workspace.spark, workspace.documents), Observation()
     sizes = listing.sizes().observe(totals, F.expr("coalesce(sum(size_bytes), 0) AS size"))
-    first = sizes.orderBy("file_name").take(FILES_LOGGED)
-    log.info("%s holds %d files, %d bytes.", listing.uri, listing.count, totals.get["size"])
-    for name, size in first:
-        log.info("%10d  %s", size, name)
+    sizes.write.parquet(table := workspace.path(f"listings/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
+    log.info("%s lists all %d files, %d bytes.", table, listing.count, totals.get["size"])
+    return workspace.spark.read.schema(sizes.schema).parquet(table)
 
 
 def build_chunk_table(workspace: Workspace) -> DataFrame:
@@ -78,7 +76,7 @@ def index_folder(workspace: Workspace) -> None:
 def probe_index(workspace: Workspace, probes: DataFrame, k: int = PROBE_HITS) -> DataFrame:
     """Prove the stored index: the ``k`` best chunks, with previews, for each standing search."""
     place = ("source_file", "chunk_index")
-    entries = workspace.index.searchable().select(*place, "content", "embedding")
+    entries = workspace.index.searchable().entries.select(*place, "content", "embedding")
     searches = probes.withColumn("num_results", F.lit(k))
     hits = search_by_text(entries, searches, "probe_id", workspace.embedder, place)
     return hits.select("probe_id", "rank", *place, "score", preview("content").alias("preview"))
@@ -100,31 +98,33 @@ def audit_refresh(workspace: Workspace) -> DataFrame:
     """Check a refresh from end to end, with one row per indexed report.
 
     A row has the run total that the indexed text states, the length of the file, and how many
-    chunks are indexed and how many differ between the index and the chunk table.
+    chunks are indexed and how many differ between the index and the chunk table. A description may
+    quote an old report, but the generated statistics follow it, so the last total counts.
     """
     page = ["job_id", "source_file"]
     chunks = workspace.chunks.read().selectExpr(*page, "chunk_index", "sha2(content, 256) wanted")
-    stated = r"'\\n\\| Total Runs {7}\\| ([0-9]+) \\|'"
+    totals = r"regexp_extract_all(content, r'-\|\n\| Total Runs {7}\| ([0-9]+) \|')"
     entries = workspace.index.read().selectExpr(
         *page,
         "chunk_index",
         "sha2(content, 256) AS held",
-        f"try_cast(regexp_extract(content, {stated}) AS bigint) AS total_runs",
+        f"try_cast(try_element_at({totals}, -1) AS bigint) AS total",
     )
-    files = list_documents(workspace.spark, workspace.documents, where=is_page("file_name")).read()
-    lengths = files.selectExpr("file_name AS source_file", "bigint(length(content)) report_chars")
-    return (
+    reports = (
         entries.join(chunks, [*page, "chunk_index"], "full")
         .groupBy(page)
         .agg(
-            F.expr("max(total_runs) AS total_runs"),
+            F.expr("max_by(total, nvl2(total, chunk_index, NULL)) AS total_runs"),
             F.expr("count(held) AS indexed_chunks"),
             F.expr("count_if(NOT held <=> wanted) AS stale_chunks"),
         )
         .where("indexed_chunks > 0")
-        .join(never_broadcast(lengths), "source_file", "left")
-        .select(*page, "total_runs", "report_chars", "indexed_chunks", "stale_chunks")
     )
+    names = stage(workspace.chunks.read().selectExpr("source_file AS file_name").distinct())
+    files = Listing.of(Folder(workspace.spark, workspace.documents).uri, names).read()
+    lengths = files.selectExpr("file_name AS source_file", "bigint(length(content)) report_chars")
+    measured = reports.join(never_broadcast(lengths), "source_file", "left")
+    return measured.select(*page, "total_runs", "report_chars", "indexed_chunks", "stale_chunks")
 
 
 class PageChunks:

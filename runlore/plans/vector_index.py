@@ -1,13 +1,16 @@
 """The stored vector index, and the ways to bring it up to date."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlore.errors import MissingInputError
-from runlore.frames import spread
+from runlore.frames import spread, stage_counted
+from runlore.operators.cells import CellIndex, Cells
 from runlore.operators.chunking import change_feed
+from runlore.operators.clustering import cell_of
 from runlore.operators.embedding import WORD_COUNTS, Embedder, with_embedding
 from runlore.operators.ranking import first_per_group
 from runlore.sources.keyed_table import KeyedTable
@@ -24,32 +27,48 @@ _NO_REVISION = [f"bigint(NULL) AS {name}" for name in _REVISION]
 _COLUMNS = (
     "chunk_id string, job_id bigint, job_name string, chunk_index int, content string, "
     "source_file string, embedding array<float>, commit_version bigint, precedence bigint, "
-    "changed boolean"
+    "changed boolean, cell int"
 )
 
 
 class VectorIndex:
     """Chunks beside their vectors, keyed by ``chunk_id``.
 
-    An update embeds and writes only the entries that change, and takes effect at once or not at
-    all; searches keep reading the last complete state meanwhile. An entry is ``changed`` if it was
-    written after the build, and has a ``commit_version`` if it came from a change feed.
+    The build fits ``cells`` to the vectors, by default the square root of their number, and stores
+    each entry with its cell. An update embeds, places and writes only the entries that change, and
+    takes effect at once or not at all; searches keep reading the last complete state meanwhile. An
+    entry is ``changed`` if it was written after the build, and has a ``commit_version`` if it came
+    from a change feed. Build again when the table has grown manifold, to get more cells.
     """
 
-    def __init__(self, spark: SparkSession, path: str, embedder: Embedder = WORD_COUNTS):
-        self.table = KeyedTable(spark, path, _COLUMNS, ["chunk_id"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        embedder: Embedder = WORD_COUNTS,
+        cells: int | None = None,
+    ):
+        self.table = KeyedTable(spark, path, _COLUMNS, ["chunk_id"], order=("cell",))
         self.embedder = embedder
+        self.cells = cells
 
     def read(self) -> DataFrame:
         """The entries of the last complete state."""
         return self.table.read().drop("precedence")
 
-    def searchable(self) -> DataFrame:
-        """Like ``read``, but fails unless a build has finished and left at least one entry."""
-        entries = self.read()
-        if entries.isEmpty():
+    def open(self) -> CellIndex:
+        """The last complete state with its centres, ready for any number of searches."""
+        if (state := self.table.state()) is None:
             raise MissingInputError(f"The index at {self.table.path} is not ready.")
-        return entries
+        cells = Cells.load(self.table.spark, self._cells_path(state.label))
+        return CellIndex(self.table.read(state).drop("precedence"), cells)
+
+    def searchable(self) -> CellIndex:
+        """Like ``open``, but fails unless the index has at least one entry."""
+        index = self.open()
+        if index.entries.isEmpty():
+            raise MissingInputError(f"The index at {self.table.path} is empty and so not ready.")
+        return index
 
     def build(self, chunks: DataFrame) -> None:
         """Embed all chunks and make them the whole index."""
@@ -87,13 +106,19 @@ class VectorIndex:
             if source_files is not None:
                 chunks = chunks.join(source_files, "source_file", "left_semi")
                 entries = entries.join(source_files, "source_file", "left_semi")
-            changes = change_feed(entries, chunks, CHUNK_VALUES)
+            changes = change_feed(entries, chunks.select("chunk_id", *CHUNK_VALUES), CHUNK_VALUES)
             return self._store_changes(changes.selectExpr("*", *_NO_REVISION))
 
     def _build(self, chunks: DataFrame) -> int:
         require_key(chunks, "chunk_id")
         entries = chunks.selectExpr("chunk_id", *CHUNK_VALUES, *_NO_REVISION, "false AS changed")
-        count = self.table.replace(with_embedding(spread(entries), "content", self.embedder))
+        return self._store_all(spread(entries))
+
+    def _store_all(self, entries: DataFrame) -> int:
+        embedded, count = stage_counted(with_embedding(entries, "content", self.embedder))
+        cells = Cells.fit(embedded, count, self.embedder.dimensions, self.cells)
+        cells.save(self.table.spark, self._cells_path(label := uuid.uuid4().hex))
+        self.table.replace(embedded.withColumn("cell", cell_of(embedded, cells.centres)), label)
         log.info("The index holds %d entries and is %s.", count, "ready" if count else "not ready")
         return count
 
@@ -102,6 +127,13 @@ class VectorIndex:
         entries = changes.selectExpr("*", "change_type = 'delete' AS deleted").selectExpr(
             "chunk_id", *values, *_REVISION, "true AS changed", "deleted"
         )
-        count = self.table.upsert(with_embedding(entries, "content", self.embedder))
+        if (state := self.table.state()) is None:
+            return self._store_all(entries)
+        centres = Cells.load(self.table.spark, self._cells_path(state.label)).centres
+        embedded = with_embedding(entries, "content", self.embedder)
+        count = self.table.upsert(embedded.withColumn("cell", cell_of(embedded, centres)))
         log.info("Changed %d entries of the index.", count)
         return count
+
+    def _cells_path(self, label: str) -> str:
+        return f"{self.table.path}/cells/{label}"

@@ -13,8 +13,9 @@ from runlore.plans.vector_index import VectorIndex
 from runlore.session import new_folder
 from runlore.sources.catalog import CatalogTable, ensure_schema
 from runlore.sources.storage import Folder
+from runlore.sources.tracked_table import TrackedTable
 
-# Marks a chunk table whose changes an index follows by chunk_id.
+# Marks a chunk table whose writes are recorded in a feed; without it, writing is refused.
 CHANGE_TRACKING = {"runlore.changeTracking": "true"}
 
 
@@ -79,10 +80,11 @@ class Workspace:
         return self._table(f"{self.runs_table}_quarantine", schemas.QUARANTINE, comment)
 
     @property
-    def chunks(self) -> CatalogTable:
-        """The table of the pages' chunks."""
+    def chunks(self) -> TrackedTable:
+        """The table of the pages' chunks, with its change feed."""
         comment = "Chunks of the document folder, from which the vector index is built"
-        return self._table(self.chunk_table, schemas.CHUNKS, comment, **CHANGE_TRACKING)
+        table = self._table(self.chunk_table, schemas.CHUNKS, comment, **CHANGE_TRACKING)
+        return TrackedTable(**vars(table))
 
     @property
     def index(self) -> VectorIndex:

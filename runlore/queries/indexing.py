@@ -1,16 +1,18 @@
 """Embedding chunks, and building, refreshing and checking the vector index."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlore import schemas
 from runlore.frames import spread
+from runlore.functions.vectors import is_usable
 from runlore.operators import audits
+from runlore.operators.cells import CellIndex, Cells
 from runlore.operators.chunking import change_feed
-from runlore.operators.embedding import Embedder, supplied_embedder, with_costly_embedding
+from runlore.operators.clustering import settled_cells
+from runlore.operators.embedding import Embedder, with_costly_embedding
 from runlore.operators.latent_space import LatentSpace
-from runlore.operators.onnx_model import onnx_embedder
-from runlore.plans.clustered_index import ClusteredIndex
+from runlore.operators.word_pieces import word_piece_embedder
 from runlore.plans.knowledge_base import PageChunks
 from runlore.plans.workspace import Workspace
 from runlore.queries import STORED_DIMENSIONS
@@ -51,17 +53,19 @@ def index_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.index_status(chunks, index, STORED_DIMENSIONS)
 
 
-def index_repair_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes that would make the stored index current again."""
+def index_repair_feed(spark: SparkSession, data_dir: str, commit_version: int = 1) -> DataFrame:
+    """The changes that would make the stored index current again, as one commit of a feed."""
     chunks, index = read_tables(spark, data_dir, "kb_chunks", "kb_index")
-    return change_feed(index, chunks, ["job_id", "job_name", "chunk_index", "content"])
+    changes = change_feed(index, chunks, ["job_id", "job_name", "chunk_index", "content"])
+    return changes.selectExpr("*", f"{commit_version}L AS commit_version")
 
 
-def cluster_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the index in 32 cells of similar chunks, so that a search can read only a few."""
-    clustered = ClusteredIndex(spark, new_folder(spark), STORED_DIMENSIONS)
-    clustered.build(read_table(spark, data_dir, "kb_index"))
-    return clustered.read().select("chunk_id", "cell", "distance")
+def cluster_vector_index(spark: SparkSession, data_dir: str, cells: int = 32) -> DataFrame:
+    """Store the index in settled cells of similar chunks, so that a search can read only a few."""
+    index = read_table(spark, data_dir, "kb_index")
+    entries, centres = settled_cells(index, STORED_DIMENSIONS, cells)
+    stored = CellIndex(entries, Cells(centres)).save(new_folder(spark))
+    return stored.entries.select("chunk_id", "cell", "distance")
 
 
 def learn_chunk_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,23 +81,14 @@ def embed_with_supplied_model(
 ) -> DataFrame:
     """Embed all chunks and logged queries in the space of a caller's own text model.
 
-    Rows are told apart by ``kind`` and ``text_id``. The model is ``embedder``, or else the ONNX
-    encoder in the folder that the setting ``spark.runlore.model`` names. With neither, one is
-    learned from the chunks and handed over in the same way as a caller's.
+    The model is ``embedder``, or else the word pieces of the table ``text_model``, which must then
+    exist. Rows are told apart by ``kind`` and ``text_id``; a text without words has no vector.
     """
     chunks, searches = read_tables(spark, data_dir, "kb_chunks", "search_requests")
-    if embedder is None:
-        folder = spark.conf.get("spark.runlore.model", None)
-        embedder = onnx_embedder(spark, folder) if folder else _learned_model(chunks)
+    embedder = embedder or word_piece_embedder(read_table(spark, data_dir, "text_model"))
     texts = chunks.selectExpr("'chunk' AS kind", "chunk_id AS text_id", "content AS text").union(
         searches.selectExpr("'query'", "string(search_id)", "query_text")
     )
-    return with_costly_embedding(texts, "text_id", "text", embedder).drop("text")
-
-
-def _learned_model(chunks: DataFrame) -> Embedder:
-    space = LatentSpace.learn(chunks.select("content"))
-    dimensions = space.directions.shape[1]
-    return supplied_embedder(
-        "learned", dimensions, lambda: lambda texts: space.embed(pa.array(texts)), batch_size=4096
-    )
+    vector = F.when(is_usable("embedding", embedder.dimensions), F.col("embedding"))
+    embedded = with_costly_embedding(texts, "text_id", "text", embedder)
+    return embedded.select("kind", "text_id", vector.alias("embedding"))

@@ -47,10 +47,9 @@ SELECT count(c.chunk_id) AS chunk_rows, count(i.chunk_id) AS indexed_rows,
 FROM kb_chunks c FULL JOIN kb_index i ON c.chunk_id = i.chunk_id"""
 
 INDEX_REPAIR_FEED = """
-SELECT chunk_id,
-    if(chunk_id IN (SELECT chunk_id FROM kb_index), 'update_postimage', 'insert') AS change_type,
-    * EXCLUDE (chunk_id)
-FROM (SELECT chunk_id, job_id, job_name, chunk_index, content FROM kb_chunks
-      EXCEPT SELECT * EXCLUDE (embedding) FROM kb_index)
-UNION ALL BY NAME
-SELECT chunk_id, 'delete' AS change_type FROM kb_index ANTI JOIN kb_chunks USING (chunk_id)"""
+SELECT coalesce(c.chunk_id, i.chunk_id) AS chunk_id, CASE WHEN c.chunk_id IS NULL THEN 'delete'
+        WHEN i.chunk_id IS NULL THEN 'insert' ELSE 'update_postimage' END AS change_type,
+    c.* EXCLUDE (chunk_id), 1::BIGINT AS commit_version
+FROM kb_chunks c FULL JOIN kb_index i ON c.chunk_id = i.chunk_id
+WHERE (c.chunk_id, c.job_id, c.job_name, c.chunk_index, c.content)
+    IS DISTINCT FROM (i.chunk_id, i.job_id, i.job_name, i.chunk_index, i.content)"""

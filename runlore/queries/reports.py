@@ -57,7 +57,7 @@ def publish_job_reports(
     jobs, runs = read_tables(spark, data_dir, "jobs", "job_runs")
     workspace = Workspace.scratch(spark)
     export = knowledge_base.publish_reports(workspace, jobs, runs, as_of, keep_content=True)
-    knowledge_base.log_documents(workspace)
+    knowledge_base.record_listing(workspace)
     listed = ["total_runs", "recent_rows", "error_rows", "content"]
     return export.manifest.selectExpr("job_id", "file_name", "error IS NULL AS written", *listed)
 

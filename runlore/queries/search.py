@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlore.functions.display import preview
 from runlore.operators import retrieval
-from runlore.plans.clustered_index import ClusteredIndex
+from runlore.operators.cells import CellIndex
+from runlore.operators.word_pieces import word_piece_embedder
+from runlore.plans.vector_index import VectorIndex
 from runlore.queries import DEFAULT_AS_OF, STORED_DIMENSIONS
 from runlore.session import new_folder
 from runlore.sources.tables import read_table, read_tables
@@ -21,26 +23,33 @@ def similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_clustered_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the index in cells and run the standing searches on their nearest cells only."""
+    """Store the index in cells and compare each standing search with its nearest cells only."""
     index, probes = read_tables(spark, data_dir, "kb_index", "probe_searches")
-    clustered = ClusteredIndex(spark, new_folder(spark), STORED_DIMENSIONS)
-    clustered.build(index)
-    near = clustered.near(probes.selectExpr("query_embedding AS embedding"))
-    entries = near.select("chunk_id", "job_id", "cell", "embedding")
-    hits = retrieval.search_by_vector(entries, probes, "probe_id", STORED_DIMENSIONS)
+    stored = _in_cells(index).save(new_folder(spark))
+    hits = retrieval.search_by_vector(stored, probes, "probe_id", STORED_DIMENSIONS)
     return hits.select("probe_id", "rank", "chunk_id", "job_id", "cell", "score")
 
 
 def approximate_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly exact nearest chunks for the whole search log, without comparing every pair."""
     index, searches = read_tables(spark, data_dir, "kb_index", "search_requests")
-    entries = index.select("chunk_id", "job_id", "embedding")
-    hits = retrieval.search_by_vector(
-        entries, searches, "search_id", STORED_DIMENSIONS, retrieval.NEARLY_ALL_HITS
-    )
+    hits = retrieval.search_by_vector(_in_cells(index), searches, "search_id", STORED_DIMENSIONS)
     return hits.select("search_id", "rank", "chunk_id", "job_id", "score")
 
 
+def search_synced_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the chunks with the caller's model, merge the feed, and run all logged searches."""
+    tables = "kb_chunks", "chunk_feed", "text_model", "search_requests"
+    chunks, feed, model, searches = read_tables(spark, data_dir, *tables)
+    index = VectorIndex(spark, new_folder(spark), word_piece_embedder(model))
+    index.build(chunks)
+    index.sync_from_feed(feed)
+    of_entry = "chunk_id", "job_id", "job_name", "chunk_index", "content"
+    stored = index.open().select(*of_entry)
+    hits = retrieval.search_by_text(stored, searches, "search_id", index.embedder)
+    return hits.select("search_id", "rank", *of_entry, "score")
+
+
 def search_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best chunks for each standing search's text, worded as Markdown context."""
     chunks, probes = read_tables(spark, data_dir, "kb_chunks", "probe_searches")
@@ -58,9 +67,13 @@ def search_failing_jobs(
 def job_findability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often searches that name a job find its pages, to see whose documentation needs work."""
     index, searches, jobs = read_tables(spark, data_dir, "kb_index", "search_requests", "jobs")
-    return retrieval.job_findability(index, searches, jobs, STORED_DIMENSIONS)
+    return retrieval.job_findability(_in_cells(index), searches, jobs, STORED_DIMENSIONS)
 
 
 def related_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every documented job, the four jobs whose pages are most alike."""
     return retrieval.related_jobs(read_table(spark, data_dir, "kb_index"), STORED_DIMENSIONS)
+
+
+def _in_cells(index: DataFrame) -> CellIndex:
+    return CellIndex.build(index.select("chunk_id", "job_id", "embedding"), STORED_DIMENSIONS)

@@ -64,6 +64,10 @@ class CatalogTable:
                 f"Run: ALTER TABLE {self.name} SET {properties}"
             )
 
+    def move_to(self, location: str) -> None:
+        """Let the table show the rows that another folder holds."""
+        self.spark.sql(f"ALTER TABLE {self.name} SET {_located_at(self.spark, location)}")
+
     def stored_properties(self) -> dict[str, str]:
         """The table's properties as the catalog has them."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())

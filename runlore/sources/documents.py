@@ -2,7 +2,8 @@
 
 Spark's file sink cannot choose file names, and its file sources skip empty files and fail on
 names with a colon. So tasks open the files themselves, through Arrow's file systems (a mounted
-folder, HDFS, S3, GCS or Azure). Only names pass through the one task that lists the folder.
+folder, HDFS, S3, GCS or Azure). A flat folder can only be enumerated from start to end, so
+its names are streamed into a table, and nothing holds more than a page of them.
 """
 
 import logging
@@ -11,6 +12,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from runlore.errors import DocumentWriteError, MissingInputError
-from runlore.frames import materialize, materialize_counted, spread
+from runlore.frames import local_rows, spread, stage
 from runlore.schemas import column_list
+from runlore.session import new_folder
 from runlore.sources.storage import Folder, connect, whole_file
 
 log = logging.getLogger(__name__)
@@ -27,25 +30,29 @@ log = logging.getLogger(__name__)
 MAX_NAME_BYTES = 255
 FILES_PER_TASK = 5_000
 BYTES_PER_BATCH = 16 << 20
-FAILURES_NAMED = 50
+NAMES_PER_PAGE = 100_000
+_NAME = "file_name string"
 
 
 @dataclass(frozen=True)
 class Export:
-    """The outcome of writing documents: ``manifest`` has each row's ``error``, null if written."""
+    """The outcome of writing documents: ``manifest`` has each row's ``error``, null if written.
+
+    If any failed, the Parquet table at ``failure_table`` has all their names and errors.
+    """
 
     manifest: DataFrame
+    failure_table: str
     written: int
     failed: int
 
+    def failures(self) -> DataFrame:
+        """``file_name`` and ``error`` of every file that could not be written."""
+        return self.manifest.where("error IS NOT NULL").select("file_name", "error")
+
     def failure_report(self) -> str:
-        """A message that names the failed files; the manifest has all of them."""
-        failures = self.manifest.where("error IS NOT NULL").select("file_name", "error")
-        named = failures.orderBy("file_name").take(FAILURES_NAMED)
-        lines = [f"  {name!r}: {error}" for name, error in named]
-        if self.failed > len(named):
-            lines.append(f"  and {self.failed - len(named)} more")
-        return "\n".join([f"{self.failed} file(s) could not be written:", *lines])
+        """A message that says how many files failed, and where they are listed."""
+        return f"{self.failed} file(s) could not be written; {self.failure_table} lists them all."
 
     def raise_on_failure(self) -> None:
         """End with ``DocumentWriteError`` if any file could not be written."""
@@ -57,7 +64,7 @@ def write_documents(documents: DataFrame, folder: str, keep_content: bool = Fals
     """Write each row's ``content`` as the UTF-8 file ``file_name``; null gives an empty file.
 
     Files of the same name are replaced and others left alone. Every row is tried, and failures
-    are logged at the end. A file appears whole or not at all, so tasks can be retried.
+    are stored as a table. A file appears whole or not at all, so tasks can be retried.
     """
     uri = Folder(documents.sparkSession, folder).uri
     kept = (documents if keep_content else documents.drop("content")).schema
@@ -73,9 +80,11 @@ def write_documents(documents: DataFrame, folder: str, keep_content: bool = Fals
     tally = Observation()
     attempts = spread(documents).mapInArrow(write, f"{column_list(kept)}, error string")
     counts = [F.expr("count_if(error IS NULL) AS written"), F.expr("count(error) AS failed")]
-    export = Export(materialize(attempts.observe(tally, *counts)), **tally.get)
+    manifest = stage(attempts.observe(tally, *counts))
+    export = Export(manifest, new_folder(documents.sparkSession), **tally.get)
     log.info("Wrote %d files to %s.", export.written, folder)
     if export.failed:
+        export.failures().write.parquet(export.failure_table)
         log.warning("%s", export.failure_report())
     return export
 
@@ -88,6 +97,13 @@ class Listing:
     names: DataFrame
     count: int
 
+    @classmethod
+    def of(cls, uri: str, names: DataFrame) -> Self:
+        """Share out a stored table of names among the tasks that will open the files."""
+        count, cores = names.count(), names.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(count / FILES_PER_TASK))
+        return cls(uri, names.repartition(tasks, "file_name"), count)
+
     def sizes(self) -> DataFrame:
         """``file_name`` and ``size_bytes`` of every file, without opening any."""
         uri = self.uri
@@ -118,25 +134,23 @@ def list_documents(spark: SparkSession, folder: str, where: Column | str = "true
     location = Folder(spark, folder)
     if not location.exists():
         raise MissingInputError(f"The folder {folder} does not exist.")
-    uri = location.uri
+    uri, table = location.uri, new_folder(spark)
 
     def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for names in batched(_file_names(*connect(uri)), FILES_PER_TASK):
-            yield pa.record_batch({"file_name": names})
-
-    found = spark.range(1, numPartitions=1).mapInArrow(scan, "file_name string").where(where)
-    names, count = materialize_counted(found)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / FILES_PER_TASK))
-    return Listing(uri, names.repartition(tasks, "file_name"), count)
-
+        with os.scandir(connect(uri)[1].encode()) as entries:
+            files = (entry.name.decode() for entry in entries if entry.is_file())
+            for page in batched(files, NAMES_PER_PAGE):
+                yield pa.record_batch({"file_name": page})
 
-def _file_names(file_system: fs.FileSystem, path: str) -> Iterator[str]:
-    if file_system.type_name == "local":
-        with os.scandir(path.encode()) as entries:
-            yield from (entry.name.decode() for entry in entries if entry.is_file())
+    if uri.startswith("file:"):
+        spark.range(1, numPartitions=1).mapInArrow(scan, _NAME).write.parquet(table)
     else:
-        listed = file_system.get_file_info(fs.FileSelector(path))
-        yield from (info.base_name for info in listed if info.is_file)
+        # Arrow would fetch the whole listing of a remote store at once; Hadoop pages through it.
+        Folder(spark, table).create()
+        for page in batched(location.file_names(), NAMES_PER_PAGE):
+            local_rows(spark, list(zip(page)), _NAME).write.parquet(table, mode="append")
+    names = spark.read.schema(_NAME).parquet(table).where(where)
+    return Listing.of(uri, names)
 
 
 def _read_files(

@@ -1,49 +1,36 @@
-"""Upserts on plain Parquet: a base folder plus folders of changed rows.
+"""Upserts on two of Spark's bucketed Parquet tables: a base, and the rows changed since.
 
-Parquet cannot be changed in place, and rewriting a large table for each small batch would cost
-far more than the batch. So every write goes to a new folder, which counts only once its marker
-appears in ``_commits``. Readers take each key from the newest folder that holds it. A stopped
-write leaves no marker, so the previous state stays readable and the write can be repeated.
+Both are bucketed alike by the key, so reading and merging shuffle only the incoming rows. A write
+makes a new folder and then publishes it; if it stops, the previous state stays readable.
 """
 
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlore.errors import TableBusyError
-from runlore.frames import RowCounter, local_rows
-from runlore.sources.lease import writer_lease
+from runlore.frames import RowCounter, estimated_bytes, local_rows, stage_counted
+from runlore.functions.columns import sql_string
+from runlore.session import on_one_machine
 from runlore.sources.storage import Folder
 from runlore.sources.tables import require_count
+from runlore.sources.versions import Versions
 
-MAX_CHANGE_FOLDERS = 8
-# The base is rewritten only once the changes have grown to this share of its rows.
+# Once the changed rows take this share of the base's size, the next upsert writes a new base.
 REWRITE_SHARE = 0.25
 
 
-class Commit(NamedTuple):
-    """A finished folder that stands for the writes numbered ``first`` to ``last``."""
+class State(NamedTuple):
+    """The folders of one version; ``changes`` may be empty, and ``label`` is the owner's own."""
 
-    last: int
-    first: int
-    row_count: int
-    folder: str
-
-    @property
-    def marker(self) -> str:
-        """The name of the empty file that publishes the folder."""
-        return f"{self.last:09d}.{self.first}.{self.row_count}.{self.folder}"
-
-    @classmethod
-    def of(cls, marker: str) -> Self:
-        """The commit that a marker's name describes."""
-        *numbers, folder = marker.split(".")
-        return cls(*map(int, numbers), folder)
+    base: str
+    changes: str
+    buckets: str
+    label: str
 
 
 @dataclass(frozen=True)
@@ -51,33 +38,41 @@ class KeyedTable:
     """A table whose rows are replaced or deleted by key; a key may own several rows.
 
     ``columns`` is a DDL column list. Rows written with a true ``deleted`` column remove their key
-    but are remembered, so that a late, older change can still be recognised as such.
+    but are remembered, so that a late, older change can still be recognised as such. Files are
+    sorted by ``order``, so that filters on it skip most of each.
     """
 
     spark: SparkSession
     path: str
     columns: str
     key: list[str]
+    order: tuple[str, ...] = ()
+
+    @property
+    def versions(self) -> Versions:
+        """The published states."""
+        return Versions(self.spark, self.path)
 
     def lease(self, wait: bool = False) -> AbstractContextManager[None]:
         """The right to write; hold it from reading the table until the write has finished."""
-        return writer_lease(Folder(self.spark, f"{self.path}/_writers"), wait)
-
-    def last_write(self) -> int:
-        """The number of the latest finished write, counted from 1; 0 if there is none."""
-        return _last_write(self._commits())
+        return self.versions.lease(wait)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self.last_write() > 0
+        return self.versions.latest() > 0
+
+    def state(self) -> State | None:
+        """The latest state, if there is one."""
+        number = self.versions.latest()
+        return State(*self.versions.note(number)) if number else None
 
-    def read(self) -> DataFrame:
-        """The current rows; later writes do not disturb the returned DataFrame."""
-        return self._resolve(self._commits()).where("NOT deleted").drop("deleted")
+    def read(self, state: State | None = None) -> DataFrame:
+        """The rows of a state, by default the latest; later writes do not disturb the result."""
+        return self._stored(state or self.state()).where("NOT deleted").drop("deleted")
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows, deleted ones included, that share a key with ``rows``."""
-        return self._resolve(self._commits()).join(rows.select(self.key), self.key, "left_semi")
+        return self._stored(self.state()).join(rows.select(self.key), self.key, "left_semi")
 
     def newer(self, changes: DataFrame, *revision: str) -> DataFrame:
         """The changes whose ``revision`` columns exceed the stored ones; null is the oldest.
@@ -101,87 +96,75 @@ class KeyedTable:
             .fillna({"is_stored": False})
         )
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, once all of them can be read back; return their number."""
-        commit = self._write(rows, after=self.last_write(), first=1)
-        require_count(self._scan(commit), commit.row_count, self.path)
-        self._publish(commit)
-        return commit.row_count
+    def replace(self, rows: DataFrame, label: str = "") -> int:
+        """Make ``rows`` the whole table, in one bucket per shuffle partition, and count them."""
+        number, buckets = self.versions.latest(), self.spark.sparkContext.defaultParallelism
+        if not on_one_machine(self.spark):
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        base, count = self._write(_flagged(rows).repartition(buckets, *self.key), buckets)
+        self.versions.publish(number + 1, *State(base, "", str(buckets), label))
+        return count
 
     def upsert(self, rows: DataFrame) -> int:
-        """Replace the stored rows of every key in ``rows``; return the number written."""
-        commits = self._commits()
-        last = _last_write(commits)
-        commit = self._write(rows, after=last, first=last + 1)
-        if commit.row_count:
-            self._publish(commit)
-            if len(commits) > MAX_CHANGE_FOLDERS:
-                self.compact(REWRITE_SHARE)
-        return commit.row_count
-
-    def compact(self, rewrite_share: float = 0.0) -> None:
-        """Fold the change folders into one, and into the base if they reach that share of it."""
-        commits = self._commits()
-        if len(commits) > 1:
-            base, *changes = commits
-            changed_rows = sum(commit.row_count for commit in changes)
-            folded = commits if changed_rows >= rewrite_share * base.row_count else changes
-            self._publish(self._write(self._resolve(folded), commits[-1].last, folded[0].first))
-
-    def unused_paths(self) -> list[str]:
-        """The folders and markers that new readers no longer need, for a retention job to clear."""
-        with self.lease(wait=True):
-            in_use = {name for commit in self._commits() for name in (commit.folder, commit.marker)}
-            return [
-                f"{parent}/{name}"
-                for parent in (f"{self.path}/_commits", f"{self.path}/data")
-                for name in Folder(self.spark, parent).names()
-                if name not in in_use
-            ]
-
-    def _markers(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_commits")
-
-    def _commits(self) -> list[Commit]:
-        """The commits that no later one stands for, oldest first."""
-        in_force: list[Commit] = []
-        for commit in sorted(map(Commit.of, self._markers().names()), reverse=True):
-            if not in_force or commit.last < in_force[-1].first:
-                in_force.append(commit)
-        return in_force[::-1]
-
-    def _scan(self, commit: Commit) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.columns}, deleted boolean")
-        return reader.parquet(f"{self.path}/data/{commit.folder}")
-
-    def _resolve(self, commits: list[Commit]) -> DataFrame:
-        """Each key's rows from its newest folder. Only the changes are ranked, never the base."""
-        if not commits:
+        """Replace the stored rows of every key in ``rows``; return the number of ``rows``."""
+        if not (number := self.versions.latest()):
+            return self.replace(rows)
+        state = State(*self.versions.note(number))
+        rows, count = stage_counted(_flagged(rows))
+        if not count:
+            return 0
+        buckets, is_whole = int(state.buckets), False
+        rows = rows.repartition(buckets, *self.key)
+        if state.changes:
+            base, changes = self._scan(state.base, buckets), self._scan(state.changes, buckets)
+            is_whole = estimated_bytes(changes) >= REWRITE_SHARE * estimated_bytes(base)
+            rows = self._overlay(self._overlay(base, changes) if is_whole else changes, rows)
+        folder, _ = self._write(rows, buckets)
+        folders = {"base": folder, "changes": ""} if is_whole else {"changes": folder}
+        self.versions.publish(number + 1, *state._replace(**folders))
+        return count
+
+    def _stored(self, state: State | None) -> DataFrame:
+        if state is None:
             return local_rows(self.spark, [], f"{self.columns}, deleted boolean")
-        base, *changes = map(self._scan, commits)
-        if not changes:
-            return base
-        numbered = [rows.selectExpr("*", f"{n} AS recency") for n, rows in enumerate(changes)]
-        latest = changed = reduce(DataFrame.union, numbered)
-        if len(changes) > 1:
-            place = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("recency")))
-            latest = changed.withColumn("place", place).where("place = 1")
-        untouched = base.join(changed.select(self.key), self.key, "left_anti")
-        return latest.select(base.columns).unionByName(untouched)
-
-    def _write(self, rows: DataFrame, after: int, first: int) -> Commit:
-        if "deleted" not in rows.columns:
-            rows = rows.selectExpr("*", "false AS deleted")
+        base = self._scan(state.base, buckets := int(state.buckets))
+        return self._overlay(base, self._scan(state.changes, buckets)) if state.changes else base
+
+    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        untouched = old.join(new.select(self.key), self.key, "left_anti")
+        return untouched.select(old.columns).unionByName(new)
+
+    def _scan(self, folder: str, buckets: int) -> DataFrame:
+        with self._passing_name() as name:
+            location = sql_string(self._location(folder))
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.columns}, deleted boolean) USING parquet "
+                f"CLUSTERED BY ({', '.join(self.key)}) INTO {buckets} BUCKETS LOCATION {location}"
+            )
+            return self.spark.table(name)
+
+    def _write(self, rows: DataFrame, buckets: int) -> tuple[str, int]:
+        """Store rows that are partitioned by key; return their folder and verified number."""
         written, folder = RowCounter(rows), uuid.uuid4().hex
-        written.rows.write.parquet(f"{self.path}/data/{folder}")
-        return Commit(after + 1, first, written.count, folder)
-
-    def _publish(self, commit: Commit) -> None:
-        """Make a written folder count, unless a writer whose lease ran out has been overtaken."""
-        if self.last_write() != commit.last - 1:
-            raise TableBusyError(f"{self.path} was changed during this write, which is void.")
-        self._markers().touch(commit.marker)
-
-
-def _last_write(commits: list[Commit]) -> int:
-    return commits[-1].last if commits else 0
+        writer = written.rows.write.bucketBy(buckets, *self.key).sortBy(*self.order or self.key)
+        with self._passing_name() as name:
+            writer.saveAsTable(name, "parquet", path=self._location(folder))
+        stored = self.spark.read.schema(self.columns).parquet(self._location(folder))
+        require_count(stored, written.count, self.path)
+        return folder, written.count
+
+    def _location(self, folder: str) -> str:
+        return Folder(self.spark, f"{self.path}/data/{folder}").location
+
+    @contextmanager
+    def _passing_name(self) -> Iterator[str]:
+        """A name for an external table, since Spark learns of buckets only through its catalog."""
+        name = f"runlore_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _flagged(rows: DataFrame) -> DataFrame:
+    return rows if "deleted" in rows.columns else rows.selectExpr("*", "false AS deleted")

@@ -7,8 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from runlore.frames import local_rows
-from runlore.operators.chunking import Chunking, chunk_fixed, chunk_on_newlines, page_chunks
-from tests.support import at, plan_of, table, tuples
+from runlore.operators.chunking import (
+    Chunking,
+    change_feed,
+    chunk_fixed,
+    chunk_on_newlines,
+    page_chunks,
+)
+from tests.support import at, plan_of, shuffled_columns, table, tuples
 
 few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
 
@@ -78,3 +84,13 @@ def test_chunk_ids_are_unique_and_survive_edits(spark):
     before, after = (tuples(chunks(letter), "chunk_id", "source_file") for letter in "xy")
     assert before == after and len({chunk_id for chunk_id, _ in before}) == 24
     assert "Exchange" not in plan_of(chunks("x"))
+
+
+def test_comparing_chunk_tables_shuffles_no_text(spark):
+    old, new = (
+        local_rows(spark, rows, "chunk_id string, content string")
+        for rows in ([("a", "1"), ("b", "2"), ("c", None)], [("a", "1"), ("c", "3"), ("d", "4")])
+    )
+    changes = change_feed(old, new, ["content"])
+    expected = [("b", "delete", None), ("c", "update_postimage", "3"), ("d", "insert", "4")]
+    assert shuffled_columns(changes) == [] and tuples(changes) == expected

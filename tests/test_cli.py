@@ -28,15 +28,16 @@ def test_from_tables_to_a_search(spark, run, workspace, awkward_dir, capsys, cap
     spark.sql(f"DROP TABLE {workspace.jobs.name}")
     assert run("refresh", "--as-of", "2025-07-01") == 1
     assert "2 file(s) could not be written" in caplog.text
+    assert caplog.text.count("was not written") == 2
     assert run("search", "Daily Load/EU overview", "--hits", "1") == 0
     assert capsys.readouterr().out.startswith("### daily load-eu (job_id=1, chunk=0, score=")
 
-    assert run("compact") == 0 and "/live/job_runs/data/" in capsys.readouterr().out
+    assert run("sync", "--since", "1") == 0
     assert run("sql", "SELECT count(*) > 600 AS merged FROM job_runs") == 0
     assert "| true |" in capsys.readouterr().out
     assert run("sql", "DELETE FROM jobs") == 1
     assert run("ask", "Who owns daily_load?") == 0
-    assert "| 3 | DAILY_LOAD |" in capsys.readouterr().out
+    assert "- DAILY_LOAD (id 3, owner" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("stream", STREAMS)

@@ -20,7 +20,7 @@ from runlore.operators.embedding import (
 from runlore.operators.latent_space import LatentSpace
 from runlore.operators.onnx_model import onnx_embedder
 from runlore.queries import indexing
-from tests.support import data_dir, stored, tuples, word_counts, write_tables
+from tests.support import data_dir, mean_of_pieces, stored, tuples, word_counts, write_tables
 
 
 def _texts(spark, texts):
@@ -94,10 +94,21 @@ def test_chunks_and_queries_share_one_space(spark, awkward_dir):
     texts = {("chunk", c["chunk_id"]): c["content"] for c in stored(awkward_dir, "kb_chunks")}
     for search in stored(awkward_dir, "search_requests"):
         texts["query", str(search["search_id"])] = search["query_text"]
+    pieces = {row["piece"]: row["vector"] for row in stored(awkward_dir, "text_model")}
     rows = tuples(indexing.embed_with_supplied_model(spark, awkward_dir))
     assert [row[:2] for row in rows] == sorted(texts)
-    assert len({(texts[row[:2]], *row[2]) for row in rows}) == len(set(texts.values()))
-    assert all(any(row[2]) == any(word_counts(texts[row[:2]])) for row in rows)
+    for *key, vector in rows:
+        assert vector == pytest.approx(mean_of_pieces(texts[*key], pieces), abs=1e-6)
+
+    lengths = supplied_embedder("lengths", 1, lambda: lambda batch: [[len(t)] for t in batch])
+    rows = tuples(indexing.embed_with_supplied_model(spark, awkward_dir, lengths))
+    assert rows == [(*key, [len(text)] if text else None) for key, text in sorted(texts.items())]
+
+
+def test_a_model_must_be_supplied(spark, tmp_path):
+    folder = write_tables(tmp_path, kb_chunks=[], search_requests=[])
+    with pytest.raises(MissingInputError, match="text_model"):
+        indexing.embed_with_supplied_model(spark, folder)
 
 
 def _message(*fields: tuple[int, int | bytes]) -> bytes:

@@ -1,27 +1,33 @@
 """Searches and clustering against brute force."""
 
+import logging
 import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from runlore.errors import IntegrityError
 from runlore.frames import local_rows
-from runlore.operators import cells, clustering, neighbours
+from runlore.operators import cells, clustering, neighbours, retrieval
+from runlore.operators.cells import CellIndex, Cells
 from runlore.operators.matching import Search
 from runlore.operators.retrieval import NO_QUESTION, NOTHING_FOUND
-from runlore.plans.clustered_index import ClusteredIndex
+from runlore.plans.vector_index import VectorIndex
 from runlore.queries import assistant, search
 from runlore.queries.endpoint_sql import REQUESTS
-from runlore.queries.indexing_sql import usable
-from runlore.sources.tables import read_table
+from runlore.queries.indexing_sql import SYNC_VECTOR_INDEX, usable
+from runlore.sources.tables import read_table, read_tables
 from tests.support import (
     assert_same_rows,
     data_dir,
     directions,
+    mean_of_pieces,
     plan_of,
     records,
     run_sql,
+    settings,
+    shuffled_columns,
     stored,
     tuples,
     word_counts,
@@ -37,11 +43,9 @@ def folder(request, awkward_dir):
 
 @pytest.fixture
 def tiny_limits(monkeypatch):
-    """Makes a few hundred vectors need many cells, tiles, and fitting on the cluster."""
-    monkeypatch.setattr(neighbours, "FEW_QUERIES", 4)
-    monkeypatch.setattr(cells, "ENTRIES_PER_CELL", 6)
+    """Makes a few hundred vectors need many tiles, and too many queries to broadcast."""
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_QUERIES", 4)
     monkeypatch.setattr(cells, "TILE_ROWS", 20)
-    monkeypatch.setattr(clustering, "MAX_SAMPLE_WORK", 200_000)
 
 
 def _column(rows, key, value):
@@ -129,13 +133,16 @@ def test_findability_is_close_to_that_of_exact_searches(spark, folder):
             FROM (FROM named WHERE {usable("query_embedding")}),
                 (FROM kb_index WHERE {usable("embedding")})
             QUALIFY rank <= 4)
-        SELECT name AS job_name, count(DISTINCT search_id) AS searches,
+        SELECT name AS job_name,
+            count(DISTINCT search_id) FILTER ({usable("query_embedding")}) AS searches,
+            count(DISTINCT search_id) - searches AS unsearchable,
             count(DISTINCT search_id) FILTER (rank > 0) AS found,
             count(*) FILTER (rank = 1) AS found_first
         FROM named LEFT JOIN (FROM hits JOIN jobs USING (job_id) WHERE name = lower(job_name))
         USING (search_id, name) GROUP BY name"""
     found, true = records(search.job_findability(spark, folder)), run_sql(folder, exact).to_pylist()
-    assert true and _column(found, "job_name", "searches") == _column(true, "job_name", "searches")
+    for count in ("searches", "unsearchable"):
+        assert true and _column(found, "job_name", count) == _column(true, "job_name", count)
     for count in ("found", "found_first"):
         ours, exactly = _column(found, "job_name", count), _column(true, "job_name", count)
         assert sum(abs(ours[n] - exactly[n]) for n in ours) <= 1 + 0.03 * sum(exactly.values())
@@ -189,15 +196,12 @@ def test_request_contexts_are_nearly_as_relevant_as_exact_ones(spark, folder):
     assert reached >= 0.93 * possible
 
 
-@pytest.mark.parametrize("tables", ["typical", "awkward", "small sample"])
-def test_cells_are_settled_and_can_be_read_alone(spark, awkward_dir, tmp_path, monkeypatch, tables):
+@pytest.mark.parametrize("tables", ["typical", "awkward"])
+def test_cells_are_settled_and_can_be_read_alone(spark, awkward_dir, tmp_path, tables):
     folder = awkward_dir if tables == "awkward" else data_dir("sf0.1")
-    if tables == "small sample":
-        monkeypatch.setattr(clustering, "MAX_SAMPLE_ELEMENTS", 1_000 * 64)
-        monkeypatch.setattr(clustering, "REHEARSAL_ROWS", 1_500)
-    clustered = ClusteredIndex(spark, str(tmp_path), 64)
-    clustered.build(read_table(spark, folder, "kb_index"))
-    entries, given = clustered.read(), stored(folder, "kb_index")
+    placed, means = clustering.settled_cells(read_table(spark, folder, "kb_index"), 64, 32)
+    clustered = CellIndex(placed, Cells(means)).save(str(tmp_path))
+    entries, given = clustered.entries, stored(folder, "kb_index")
     chunk_ids, vectors = directions(_column(given, "chunk_id", "embedding"), 64)
     rows = {row["chunk_id"]: row for row in records(entries)}
     assert sorted(rows) == sorted(chunk_ids) and entries.count() == len(rows)
@@ -211,17 +215,75 @@ def test_cells_are_settled_and_can_be_read_alone(spark, awkward_dir, tmp_path, m
     assert np.mean(own <= distances.min(axis=1) + 1e-6) >= 0.99
     assert len({(*vector, n) for vector, n in zip(vectors, cell)}) == len({*map(tuple, vectors)})
 
-    np.testing.assert_allclose(clustered.centres()[used], centres, atol=1e-6)
-    query = local_rows(spark, [(centres[0].tolist(),)], "embedding array<double>")
-    one_cell = clustered.near(query, depth=1)
-    assert one_cell.count() == (cell == 0).sum()
+    np.testing.assert_allclose(clustered.cells.centres[used], centres, atol=1e-6)
+    query = local_rows(spark, [(1, centres[0].tolist())], "query int, embedding array<double>")
+    one_cell = clustered.search(query, Search("query", ("chunk_id",), 64, 1), depth=1)
+    assert tuples(one_cell, "cell") == [(used[0],)]
     assert re.search(rf"PartitionFilters: \[.*cell#\d+ = {used[0]}\)", plan_of(one_cell))
 
 
-def test_searching_the_nearest_cells_finds_nearly_all_true_hits(spark):
-    queries = (search.search_clustered_index, search.similarity_search)
-    near, exact = (tuples(q(spark, data_dir("sf0.01")), "probe_id", "chunk_id") for q in queries)
+def test_cells_that_do_not_settle_are_an_error(spark):
+    index = read_table(spark, data_dir("sf0.01"), "kb_index")
+    with pytest.raises(IntegrityError, match="still moving"):
+        clustering.settled_cells(index, 64, 32, max_passes=1)
+
+
+def test_each_probe_meets_only_its_own_cells_and_finds_nearly_all_true_hits(spark, caplog):
+    caplog.set_level(logging.INFO, "runlore")
+    folder, queries = data_dir("sf0.1"), (search.search_clustered_index, search.similarity_search)
+    near, exact = (tuples(query(spark, folder), "probe_id", "chunk_id") for query in queries)
     assert len(near) == len(exact) and len(set(near) & set(exact)) >= 0.95 * len(exact)
+    all_pairs = len(dict(exact)) * len(stored(folder, "kb_index"))
+    assert int(re.search(r"compares (\d+) pairs", caplog.text)[1]) < 0.2 * all_pairs
+
+
+def test_hits_depend_neither_on_other_searches_nor_on_partitioning(spark):
+    index, searches = read_tables(spark, data_dir("sf0.1"), "kb_index", "search_requests")
+
+    def hits(entries, asked):
+        found = retrieval.search_by_vector(CellIndex.build(entries, 64), asked, "search_id", 64)
+        return tuples(found.where("search_id % 5 = 0"), "search_id", "rank", "chunk_id")
+
+    alone = hits(index.repartition(3), searches.where("search_id % 5 = 0"))
+    assert alone and alone == hits(index, searches)
+
+
+def test_the_synced_index_finds_nearly_all_true_hits(spark, folder):
+    pieces = {row["piece"]: np.array(row["vector"]) for row in stored(folder, "text_model")}
+    dimensions = len(pieces["[UNK]"])
+    final = run_sql(folder, f"SELECT chunk_id, content FROM ({SYNC_VECTOR_INDEX})").to_pylist()
+    contents = _column(final, "chunk_id", "content")
+    vectors = {key: mean_of_pieces(text, pieces) for key, text in contents.items()}
+    chunk_ids, entries = directions(vectors, dimensions)
+    position = {chunk_id: n for n, chunk_id in enumerate(chunk_ids)}
+    searches = stored(folder, "search_requests")
+    sizes = _column(searches, "search_id", "num_results")
+    wanted = {key: 4 if k is None else min(k, 8) for key, k in sizes.items()}
+    asked = {s["search_id"]: mean_of_pieces(s["query_text"], pieces) for s in searches}
+    search_ids, queries = directions({k: v for k, v in asked.items() if wanted[k] >= 1}, dimensions)
+
+    hits, good = _ranked(search.search_synced_index(spark, folder), "search_id"), []
+    assert set(hits) == set(search_ids)
+    for key, query in zip(search_ids, queries):
+        assert all(hit["content"] == contents[hit["chunk_id"]] for hit in hits[key])
+        found = _column(hits[key], "chunk_id", "score")
+        true, best = _true_scores(found, [*found.values()], entries @ query, position, wanted[key])
+        good.extend(true >= best[-1] - 1e-5)
+    assert np.mean(good) >= 0.93
+
+
+def test_a_stored_index_is_fitted_once_and_moves_only_hits(spark, tmp_path, monkeypatch):
+    chunks, feed = read_tables(spark, data_dir("sf0.01"), "kb_chunks", "chunk_feed")
+    VectorIndex(spark, str(tmp_path)).build(chunks)
+    monkeypatch.delattr(cells, "fit_centres")
+    index = VectorIndex(spark, str(tmp_path))
+    index.sync_from_feed(feed)
+    assert index.read().where("cell IS NULL AND content RLIKE '[a-z]'").isEmpty()
+    question = local_rows(spark, [(1, "late rows")], "question_id bigint, question string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffles = shuffled_columns(retrieval.question_contexts(question, index.open()))
+    # Each of the four hits is a hot key of so small a join, and so goes to two partitions.
+    assert {rows for columns, rows in shuffles if "content" in columns} == {4 * 2}
 
 
 def test_a_flood_of_copies_does_not_starve_the_cells(spark):

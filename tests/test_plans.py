@@ -8,10 +8,13 @@ import pytest
 from pyspark import TaskContext
 
 from runlore.errors import IntegrityError, MissingInputError, TableBusyError
+from runlore.operators.chunking import page_chunks
 from runlore.operators.embedding import supplied_embedder
 from runlore.plans import ingest, knowledge_base
 from runlore.plans.knowledge_base import PageChunks
+from runlore.queries.indexing import index_repair_feed
 from runlore.sources.tables import read_table, read_tables, require_count
+from runlore.sources.versions import Versions
 from tests.support import at, data_dir, table, tuples
 
 ENTRY = ("source_file", "chunk_index", "content")
@@ -73,7 +76,7 @@ def test_merging_again_changes_nothing_and_a_load_starts_afresh(spark, workspace
     for _ in range(2):
         history = ingest.open_history(workspace)
         history.merge(records, jobs)
-        states.append((history.table.last_write(), tuples(history.read())))
+        states.append((history.table.versions.latest(), tuples(history.read())))
     assert states[0] == states[1] and ingest.current_runs(workspace).count() > runs.count()
     ingest.import_runs(workspace, _runs(spark, 1))
     assert ingest.current_runs(workspace).count() == 1
@@ -192,3 +195,72 @@ def test_refresh_follows_the_runs_and_survives_a_stop(spark, workspace):
     (audit,) = knowledge_base.audit_refresh(workspace).collect()
     report = Path(workspace.documents, "night_load__1.md").read_text()
     assert (audit.total_runs, audit.report_chars, audit.stale_chunks) == (2, len(report), 0)
+
+
+def test_a_quoted_report_does_not_pass_for_the_statistics(spark, workspace):
+    old = "## Run Statistics\n\n| Metric | Value |\n|---|---|\n| Total Runs       | 999 |\n"
+    jobs = table(spark, "jobs", [{"job_id": 1, "description": old}], job_name="a", job_type="ETL")
+    knowledge_base.refresh(workspace, jobs, _runs(spark, 1), at())
+    assert knowledge_base.audit_refresh(workspace).first().total_runs == 1
+
+
+def test_the_whole_folder_is_listed(workspace):
+    Path(workspace.documents).mkdir()
+    for size in range(100):
+        Path(workspace.documents, f"{size:02}.md").write_text("x" * size)
+    listing = knowledge_base.record_listing(workspace)
+    assert tuples(listing) == [(f"{size:02}.md", size) for size in range(100)]
+
+
+def test_the_chunk_feed_replays_every_version_and_survives_a_stop(spark, workspace, monkeypatch):
+    folders = [
+        {"same.md": "a" * 900, "cut.md": "b" * 1500, "gone.md": "c"},
+        {"same.md": "a" * 900, "cut.md": "b" * 900, "new.md": "d"},
+        {"same.md": "a" * 900, "gone.md": "back"},
+    ]
+    chunks, publish, states = workspace.chunks, Versions.publish, []
+    knowledge_base.set_up(workspace)
+
+    def commit(day):
+        files = [{"file_name": name, "content": text} for name, text in folders[day].items()]
+        chunks.overwrite(page_chunks(table(spark, "kb_files", files), at(days=day)))
+
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        raise RuntimeError("stopped")
+
+    for day in range(2):
+        commit(day)
+        states.append(tuples(chunks.read()))
+    workspace.index.sync_from_feed(chunks.feed())
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Versions, "publish", publish_and_stop)
+        commit(2)
+    commit(2)
+    states.append(tuples(chunks.read()))
+
+    feed, replayed = tuples(chunks.feed()), set()
+    for version, state in enumerate(states, start=1):
+        changes = {row[:7]: row[7] for row in feed if row[8] == version}
+        replayed -= {row for row, kind in changes.items() if kind in ("delete", "update_preimage")}
+        replayed |= {row for row, kind in changes.items() if kind in ("insert", "update_postimage")}
+        assert replayed == set(state)
+    assert [sum(row[8] == version for row in feed) for version in (1, 2, 3, 4)] == [6, 5, 4, 0]
+    times = [time for _, time in sorted({row[8:] for row in feed})]
+    assert len(times) == 3 and times == sorted(times)
+
+    workspace.index.sync_from_feed(chunks.feed(since=3))
+    synced = tuples(workspace.index.read(), *ENTRY, "embedding")
+    workspace.index.build(chunks.read())
+    assert synced == tuples(workspace.index.read(), *ENTRY, "embedding")
+    spark.sql(f"ALTER TABLE {chunks.name} UNSET TBLPROPERTIES ('runlore.changeTracking')")
+    with pytest.raises(IntegrityError, match="changeTracking"):
+        commit(0)
+
+
+def test_the_repair_feed_makes_an_index_current(spark, workspace, awkward_dir):
+    chunks, outdated = read_tables(spark, awkward_dir, "kb_chunks", "kb_index")
+    workspace.index.build(outdated.selectExpr("*", "string(NULL) AS source_file"))
+    workspace.index.sync_from_feed(index_repair_feed(spark, awkward_dir))
+    entry = "chunk_id", "content"
+    assert tuples(workspace.index.read(), *entry) == tuples(chunks, *entry)

@@ -1,7 +1,9 @@
-"""Document folders, keyed tables and the writer's lease."""
+"""Document folders, keyed tables, and publishing by one writer."""
 
 import os
-import shutil
+import socket
+import subprocess
+import sys
 import tempfile
 import threading
 import time
@@ -15,12 +17,12 @@ from pyspark.errors import PySparkException
 from runlore.errors import DocumentWriteError, MissingInputError, TableBusyError
 from runlore.frames import local_rows
 from runlore.session import shared_folder
-from runlore.sources import documents, keyed_table
+from runlore.sources import documents
 from runlore.sources.documents import list_documents, write_documents
 from runlore.sources.keyed_table import KeyedTable
-from runlore.sources.lease import writer_lease
 from runlore.sources.storage import Folder
-from tests.support import plan_of, tuples
+from runlore.sources.versions import Versions
+from tests.support import settings, shuffled_columns, tuples
 
 DOCUMENTS = "file_name string, content string"
 
@@ -41,24 +43,36 @@ def test_every_row_is_tried_and_failures_are_named(spark, tmp_path):
     folder = tmp_path / "pages"
     (folder / "taken.md" / "child").mkdir(parents=True)
     bad = ["../escape.md", "..", "", None, "nul\0.md", "é" * 128, "taken.md"]
+    bad += [f"no/{n}.md" for n in range(53)]
     good = ["a.md.gz", "x" * 255]
     rows = local_rows(spark, [(name, "t") for name in bad + good], DOCUMENTS)
     export = write_documents(rows, str(folder))
-    assert (export.written, export.failed) == (2, 7)
+    assert (export.written, export.failed) == (2, 60)
     assert sorted(os.listdir(folder)) == ["a.md.gz", "taken.md", "x" * 255]
     assert os.listdir(tmp_path) == ["pages"] and (folder / "a.md.gz").read_bytes() == b"t"
-    with pytest.raises(DocumentWriteError, match=r"(?s)7 file.*escape\.md.*taken\.md"):
+    with pytest.raises(DocumentWriteError, match=f"60 file.*{export.failure_table}"):
         export.raise_on_failure()
+    assert {name for name, _ in tuples(spark.read.parquet(export.failure_table))} == set(bad)
+
+
+def test_a_remote_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "NAMES_PER_PAGE", 40)
+    (tmp_path / "nested").mkdir()
+    for number in range(100):
+        (tmp_path / f"{number:02}.md").touch()
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.remote.link./pages", tmp_path.as_uri())
+    listing = list_documents(spark, "viewfs://remote/pages")
+    assert tuples(listing.names) == [(f"{number:02}.md",) for number in range(100)]
 
 
 def test_files_on_a_store_without_renames(tmp_path, monkeypatch):
     monkeypatch.setattr(documents, "BYTES_PER_BATCH", 3)
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    store.create_dir("bucket/nested")
+    store.create_dir("bucket")
     for name in "abc":
         assert documents._try_write(store, "bucket", name, name * 2) is None
-    names = sorted(documents._file_names(store, "bucket"))
-    batches = documents._read_files(store, "bucket", names)
+    batches = documents._read_files(store, "bucket", list("abc"))
     assert [batch["content"].to_pylist() for batch in batches] == [["aa", "bb"], ["cc"]]
 
 
@@ -89,25 +103,18 @@ def _changes(spark, *rows):
     return local_rows(spark, rows, "key int, revision int, deleted boolean")
 
 
-def test_upserts_give_the_same_rows_before_and_after_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
+def test_upserts_give_the_same_rows_before_and_after_a_new_base(spark, store):
     expected = dict.fromkeys(range(24), 0)
     store.replace(_changes(spark, *((key, 0, False) for key in expected)))
-    first_state = store.read()
+    first_state, bases = store.read(), set()
     for revision in range(1, 7):
         saved, removed = revision - 1, revision + 1
         store.upsert(_changes(spark, (saved, revision, False), (removed, revision, True)))
         expected[saved] = revision
         del expected[removed]
         assert tuples(store.read()) == sorted(expected.items())
-    assert first_state.count() == 24
-    assert store.last_write() > 7
-
-    for path in store.unused_paths():
-        (shutil.rmtree if os.path.isdir(path) else os.remove)(path)
-    assert len(os.listdir(f"{store.path}/data")) <= 3
-    store.compact()
-    assert tuples(store.read()) == sorted(expected.items()) and "Join" not in plan_of(store.read())
+        bases.add(store.state().base)
+    assert first_state.count() == 24 and 1 < len(bases) < 6
 
     offered = {7: 5, 6: 9, 0: 1, 1: 9, 99: 0}
     late = _changes(spark, *((key, revision, False) for key, revision in offered.items()))
@@ -127,27 +134,81 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, store):
     assert tuples(store.read()) == [(1, 1), (2, 2)]
 
 
+def test_reads_and_merges_shuffle_only_the_incoming_rows(spark, store, monkeypatch):
+    store.replace(spark.range(5000).selectExpr("int(id) AS key", "0 AS revision"))
+    write, shuffles = KeyedTable._write, []
+
+    def watched(table, rows, buckets):
+        shuffles.extend(shuffled_columns(rows))
+        return write(table, rows, buckets)
+
+    monkeypatch.setattr(KeyedTable, "_write", watched)
+    unlike = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 13}
+    with settings(spark, unlike):
+        for revision in (1, 2, 3):
+            offered = _changes(spark, *((revision * 100 + n, revision, False) for n in range(20)))
+            newer = store.newer(offered, "revision").drop("is_stored")
+            shuffles += shuffled_columns(newer)
+            store.upsert(newer)
+            assert shuffled_columns(store.read()) == []
+    assert max(rows for _, rows in shuffles) == 20
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("runlore_")]
+
+
+def test_an_overtaken_write_fails_and_loses_nothing(spark, store, monkeypatch):
+    store.replace(_changes(spark, (1, 1, False)))
+    write = KeyedTable._write
+
+    def overtaken(table, rows, buckets):
+        monkeypatch.undo()
+        table.upsert(_changes(spark, (2, 2, False)))
+        return write(table, rows, buckets)
+
+    monkeypatch.setattr(KeyedTable, "_write", overtaken)
+    with pytest.raises(TableBusyError):
+        store.upsert(_changes(spark, (3, 3, False)))
+    assert tuples(store.read()) == [(1, 1), (2, 2)]
+
+
+def test_of_racing_commits_exactly_one_counts(spark, tmp_path):
+    versions, start = Versions(spark, str(tmp_path)), threading.Barrier(6)
+
+    def commit(number, writer):
+        start.wait()
+        versions.publish(number, writer)
+        return [writer]
+
+    for number in range(1, 11):
+        with ThreadPoolExecutor(6) as pool:
+            tries = [pool.submit(commit, number, writer) for writer in "abcdef"]
+        assert [t.result() for t in tries if not t.exception()] == [versions.note(number)]
+        assert sum(isinstance(t.exception(), TableBusyError) for t in tries) == 5
+
+
 def test_a_live_writer_keeps_others_out(spark, tmp_path):
-    claims = Folder(spark, str(tmp_path))
-    with writer_lease(claims, seconds=5), pytest.raises(TableBusyError):
-        with writer_lease(claims, seconds=5):
+    versions = Versions(spark, str(tmp_path))
+    with versions.lease(), pytest.raises(TableBusyError):
+        with versions.lease():
             pytest.fail("two writers at once")
-    assert claims.names() == []
+    assert Folder(spark, f"{tmp_path}/_writers").names() == []
 
 
 def test_the_claim_of_a_dead_writer_runs_out(spark, tmp_path):
-    claims = Folder(spark, str(tmp_path))
-    claims.touch("dead")
-    with writer_lease(claims, seconds=1):
-        assert time.time() - claims.modification_times()["dead"] >= 0.9
-    assert claims.names() == ["dead"]
+    claims, versions = Folder(spark, f"{tmp_path}/_writers"), Versions(spark, str(tmp_path))
+    with subprocess.Popen([sys.executable, "-c", ""]) as ended:
+        claims.touch(f"{ended.pid},{socket.gethostname()},x")
+    with versions.lease():
+        claims.touch("1,another machine,x")
+    with versions.lease(wait=True, seconds=1):
+        assert time.time() - claims.modification_times()["1,another machine,x"] >= 0.9
+    assert len(claims.names()) == 2
 
 
 def test_waiting_writers_take_turns(spark, tmp_path):
-    claims, inside = Folder(spark, str(tmp_path)), threading.Lock()
+    versions, inside = Versions(spark, str(tmp_path)), threading.Lock()
 
     def write(_):
-        with writer_lease(claims, wait=True, seconds=5):
+        with versions.lease(wait=True):
             assert inside.acquire(blocking=False)
             time.sleep(0.1)
             inside.release()

@@ -61,7 +61,7 @@ class KDTree:
     def search(
         self, own_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, metric: Metric
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, point id and score of each query's ``k`` best points that reach its floor.
+        """Query row, point id and score of each query's ``k`` best points that reach its floor.
 
         In every step, each query opens the node of its frontier with the highest bound. Its floor
         rises to its kth best score, and it stops when no bound reaches that. Ties go to the smaller
@@ -100,4 +100,4 @@ class KDTree:
 
         query, place = np.nonzero(best.real > -np.inf)
         hits = best[query, place]
-        return own_ids[query], self.ids[-hits.imag.astype(int)], hits.real
+        return query, self.ids[-hits.imag.astype(int)], hits.real

@@ -58,7 +58,9 @@ def top_k(
         vectors = _matrix(pa.chunked_array(shard["vector"].chunks + block["vector"].chunks))
         tree = KDTree(shard["vec_id"].to_numpy(), vectors[: len(shard)])
         ids, floors = block["query_id"].to_numpy(), block["floor"].fill_null(-np.inf).to_numpy()
-        return pa.table(list(tree.search(ids, vectors[len(shard) :], floors, k, metric)), _HITS)
+        query, hit, score = tree.search(ids, vectors[len(shard) :], floors, k, metric)
+        counts = (score > floors[query]) | (hit < block["floor_id"].fill_null(0).to_numpy()[query])
+        return pa.table([ids[query], hit, score], _HITS).filter(counts)
 
     def wave(first: int, last: int, askers: DataFrame) -> DataFrame:
         tiles = points.where(f"shard BETWEEN {first} AND {last}").groupBy("shard", "block")
@@ -69,9 +71,10 @@ def top_k(
     def leaders(hits: DataFrame) -> DataFrame:
         return stage(top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k))
 
-    best, done = leaders(wave(0, 0, asked.selectExpr("*", "double(NULL) AS floor"))), 1
+    unbounded = asked.selectExpr("*", "double(NULL) AS floor", "bigint(NULL) AS floor_id")
+    best, done = leaders(wave(0, 0, unbounded)), 1
     while done < shards:
-        floors = best.where(f"rank = {k}").selectExpr("query_id", "score AS floor")
+        floors = best.where(f"rank = {k}").selectExpr("query_id", "score floor", "vec_id floor_id")
         stop = min(shards, done * WAVE_GROWTH)
         hits = wave(done, stop - 1, asked.join(floors, "query_id", "left"))
         best, done = leaders(best.select(_HITS).union(hits)), stop

@@ -12,7 +12,7 @@ ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 256
 # A tokenizer that gives this text the ids of its single words does not look across white space.
-_PROBE = " Two  words,\tit's\nall.\r\n1 2\v3\f'll ́ end "
+_PROBE = " Two  words,\tit's\nall.\r\n1 2\v3\f'll \u0301 end "
 
 
 class Encoder:

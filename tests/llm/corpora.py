@@ -56,7 +56,7 @@ ODD_ROWS = [
     (4, "the same row twice"),
     (None, "a row that has no id"),
     (5, LONG_TEXT),
-    (6, "😀 Ünï çödé \0 123", "de", None),
+    (6, "😀 Ünï\u00a0çödé \0 123", "de", None),
 ]
 
 

@@ -57,7 +57,7 @@ def test_odd_rows(spark):
         (6, 6, 1, True),
     ]
     digests = dict(tuples(marked, "doc_id", "text_sha256"))
-    assert digests[6] == sha256("😀Ünï çödé\x00123".encode()).hexdigest()
+    assert digests[6] == sha256("😀Ünï\u00a0çödé\x00123".encode()).hexdigest()
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "kept") == [(n, "mine") for n in (None, 3, 4, 5, 6)]

@@ -18,7 +18,7 @@ def shingles(text: str, width: int) -> set:
     return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
 
 
-@given(st.lists(st.text("aAbÄä \n ", max_size=30), min_size=1, max_size=6))
+@given(st.lists(st.text("aAbÄä \n\u00a0", max_size=30), min_size=1, max_size=6))
 def test_sets_and_overlaps_equal_brute_force(texts):
     sets = [shingles(text, 3) for text in texts]
     assert [*map(len, hashed_sets(pa.array(texts), 3))] == [*map(len, sets)]

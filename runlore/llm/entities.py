@@ -1,9 +1,15 @@
 """Finding personal data and credentials in a text."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+from runlore.llm.texts import bounds_of, owners
+
 # Common given names by script and gender. Names that are also ordinary words are left out.
 GIVEN_NAMES = {
     ("latin", "female"): """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma
@@ -47,8 +53,8 @@ _FORMS = [
 _ENTITY = regex.compile(rf"(?<!\w)(?:{'|'.join(_FORMS)})(?!\w)")
 _CAPITALISED = regex.compile(rf"(?<!\w){_SURNAME}(?!\w)")
 
-# Every form holds one of these signs, so a text without any needs no closer look.
-SIGNS = (
+# Every form holds one of these signs and lies within a line, so other lines need no closer look.
+_SIGNS = (
     rf"@|(?:[0-9][ ().-]{{0,2}}){{4}}|:[0-9A-Fa-f]{{0,4}}:|{_KEY_PREFIX}"
     rf"""|{_SECRET_NAME}["']? ?[=:]|(?:{_TITLE}|{_GIVEN}) """
 )
@@ -65,15 +71,31 @@ class Entity(NamedTuple):
     value: str
 
 
-def find_entities(text: str) -> list[Entity]:
-    """The mentions in a text, in order and without overlap.
+def has_signs(texts: pa.Array) -> np.ndarray:
+    """Whether each text may hold an entity; a hundred times faster than finding out."""
+    return pc.match_substring_regex(texts, _SIGNS).to_numpy(zero_copy_only=False)
+
+
+def find_entities(texts: pa.Array) -> list[list[Entity]]:
+    """The mentions in each text, in order and without overlap.
 
     A person is recognised by a title or a known given name. Their names then count wherever else
     they stand in that text. A long number is a card only if its check digit is right.
     """
+    split = pc.split_pattern(texts, "\n")
+    lines, first_lines = split.flatten(), split.offsets.to_numpy()
+    starts, suspect = bounds_of(pc.utf8_length(lines).to_numpy() + 1), has_signs(lines)
+    regions: list[list] = [[] for _ in range(len(texts))]
+    for line, text in zip(np.flatnonzero(suspect), owners(first_lines)[suspect]):
+        regions[text].append((starts[line : line + 2] - starts[first_lines[text]]).tolist())
+    return list(map(_mentions, texts.to_pylist(), regions))
+
+
+def _mentions(text: str, regions: Iterable[list[int]]) -> list[Entity]:
     found = [
         Entity(*match.span(kind), kind, _canonical(kind, written))
-        for match in _ENTITY.finditer(text)
+        for start, end in regions
+        for match in _ENTITY.finditer(text, start, end)
         for kind, written in match.groupdict().items()
         if written
     ]

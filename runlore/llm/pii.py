@@ -4,13 +4,11 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlore.frames import stage, stage_counted
-from runlore.llm.entities import SIGNS, find_entities
+from runlore.llm.entities import find_entities, has_signs
 from runlore.llm.records import map_records
 from runlore.llm.surrogates import propose, render
 from runlore.llm.texts import id_and_text, map_texts
@@ -33,13 +31,15 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     are replaced. All mentions of one entity get the same surrogate, each in its own layout.
 
     Every row comes back, repeated ones and those without an id too; other columns are ignored.
-    A text without entities, null and empty included, is unchanged and is never shuffled.
+    A text without entities, null and empty included, is unchanged. Only texts with a sign of one
+    are shuffled.
     """
     if not key:
         raise ValueError("The key must not be empty.")
-    screened = map_texts(id_and_text(documents), _screen, "has_signs boolean", keep_text=True)
-    suspects = stage(screened.where("has_signs").drop("has_signs"))
-    searched = map_texts(suspects, _search, _ENTITIES, keep_text=True)
+    texts = id_and_text(documents)
+    screened = map_texts(texts, lambda block: [has_signs(block)], "suspect boolean", keep_text=True)
+    suspects = stage(screened.where("suspect").drop("suspect"))
+    searched = map_texts(suspects, lambda block: [find_entities(block)], _ENTITIES, keep_text=True)
     searched = stage(searched.withColumn("row", F.monotonically_increasing_id()))
 
     mentions = searched.selectExpr("row", "inline(entities)")
@@ -50,7 +50,7 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     )
     edited = searched.drop("entities").join(edits.hint("shuffle_hash"), "row", "left")
     rewritten = map_records(edited, _rewrite, f"doc_id bigint, text string, surrogates {_SPANS}")
-    untouched = screened.where("NOT has_signs")
+    untouched = screened.where("NOT suspect")
     return rewritten.union(untouched.selectExpr("doc_id", "text", f"CAST(array() AS {_SPANS})"))
 
 
@@ -80,14 +80,6 @@ def build_vault(entities: DataFrame, key: bytes) -> DataFrame:
             return vault
 
 
-def _screen(texts: pa.Array) -> list[pa.Array]:
-    return [pc.match_substring_regex(texts, SIGNS)]
-
-
-def _search(texts: pa.Array) -> list[list]:
-    return [[find_entities(text) for text in texts.to_pylist()]]
-
-
 def _offer(entities: Iterator[dict], key: bytes, number: int) -> Iterator[dict]:
     last, widening = number * ATTEMPTS_PER_PASS, max(0, number + 1 - PASSES_IN_FORMAT)
     for entity in entities:

@@ -20,9 +20,6 @@ from runlore.sources.storage import Folder
 from runlore.sources.tables import require_count
 from runlore.sources.versions import Versions
 
-# Once the changed rows take this share of the base's size, the next upsert writes a new base.
-REWRITE_SHARE = 0.25
-
 
 class State(NamedTuple):
     """The folders of one version; ``changes`` may be empty, and ``label`` is the owner's own."""
@@ -117,7 +114,9 @@ class KeyedTable:
         rows = rows.repartition(buckets, *self.key)
         if state.changes:
             base, changes = self._scan(state.base, buckets), self._scan(state.changes, buckets)
-            is_whole = estimated_bytes(changes) >= REWRITE_SHARE * estimated_bytes(base)
+            # A new base is due once rewriting the changes has cost as much as writing one would.
+            rewritten = estimated_bytes(changes) ** 2 / (2 * estimated_bytes(rows))
+            is_whole = rewritten >= estimated_bytes(base)
             rows = self._overlay(self._overlay(base, changes) if is_whole else changes, rows)
         folder, _ = self._write(rows, buckets)
         folders = {"base": folder, "changes": ""} if is_whole else {"changes": folder}

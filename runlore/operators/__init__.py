@@ -4,7 +4,7 @@
 - The run history: ``records``, ``run_stats``, ``fleet``, ``failures``, ``causes``, ``trends``,
   ``forecasts``, ``audits``.
 - Pages: ``reports``, ``chunking``.
-- Texts as vectors: ``embedding``, ``latent_space``, ``onnx_model``.
+- Texts as vectors: ``embedding``, ``latent_space``, ``word_pieces``, ``onnx_model``.
 - Search, from the top down: ``retrieval``, ``neighbours``, ``cells``, ``matching``, ``clustering``.
-- Requests: ``requests``, ``answering``, ``playbook``, ``readonly_sql``.
+- Requests: ``requests``, ``answering``, ``questions``, ``playbook``, ``readonly_sql``.
 """

@@ -113,7 +113,8 @@ class NearDuplicates:
             return links
         unsettled = lookup(members, crowded, ["pivot"], "node")
         seats = self._seat(self._contenders(unsettled, connected_components(links), candidates))
-        return links.union(self._confirm(seats, candidates, rest_meets_rest=True))
+        # Staged, because labelling in the same task would need a second Python worker per core.
+        return links.union(stage(self._confirm(seats, candidates, rest_meets_rest=True)))
 
     def _contenders(self, members: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
         """The members of crowded buckets that could still link two components.

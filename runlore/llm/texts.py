@@ -39,6 +39,8 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         for start, stop in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
             block = batch.slice(start, stop - start)
             yield block, block["text"].fill_null("")
+        # Workers are reused, and would otherwise keep the peak memory of every operator they ran.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -12,6 +12,7 @@ overlaps and only a spanning forest of the confirmed links comes out.
    and each two blocks make a tile, unless both belong to the bucket's largest component.
 
 So a huge group of close copies, or a passage in a huge number of documents, costs linear work.
+Only unlinked documents that have nearly all their shingles in common with others cost more.
 """
 
 import math
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlore.frames import stage, stage_counted
+from runlore.llm.reach import reaches
 from runlore.llm.removal import TEXT_KEY, keep_rows
 from runlore.llm.shingles import band_keys, hashed_sets, overlaps, similarity_sketches
 from runlore.llm.texts import id_and_text, map_texts
@@ -126,9 +128,9 @@ class NearDuplicates:
         placed = members.join(labels, "node", "left")
         placed = stage(placed.withColumn("component", F.coalesce("component", "node")))
         nodes = placed.select("node", "component").distinct()
-        reaches = self._reaches(_texts_of(texts, placed).join(nodes, "node"))
+        reached = reaches(_texts_of(texts, placed).join(nodes, "node"), self.width)
         top, bottom = self.similarity.as_integer_ratio()
-        hopeful = stage(placed.join(reaches, "node").where(f"reach * {bottom} >= size * {top}"))
+        hopeful = stage(placed.join(reached, "node").where(f"reach * {bottom} >= size * {top}"))
         smallest = stage(hopeful.groupBy("bucket").agg(F.expr("min(size) AS smallest")))
         sized = lookup(hopeful, smallest, ["bucket"], "node")
         viable = stage(sized.where(f"reach * {top + bottom} >= (size + smallest) * {top}"))
@@ -139,15 +141,6 @@ class NearDuplicates:
             "bucket AS crowd", "node", "size", "component = core AS is_core"
         )
 
-    def _reaches(self, texts: DataFrame) -> DataFrame:
-        """For each ``node``, how many of its shingles also occur outside its ``component``."""
-        listed = map_texts(texts, self._list_shingles, "shingles array<bigint>")
-        uses = stage(listed).selectExpr("node", "component", "explode(shingles) AS shingle")
-        spans = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_common"))
-        common = counted_keys(*stage_counted(spans.where("is_common").select("shingle")))
-        shared = uses.join(common, "shingle", "left_semi")
-        return shared.groupBy("node").agg(F.expr("count(*) AS reach"))
-
     def _seat(self, crowds: DataFrame) -> DataFrame:
         """Deal each crowd into blocks: first those of the rest, then those of its core."""
         weight = f"least(size + {BASE_WEIGHT}, {self.block_weight}) / {self.block_weight}"
@@ -184,9 +177,6 @@ class NearDuplicates:
         keys = band_keys(similarity_sketches(sets, self.bands * BAND_WIDTH), BAND_WIDTH)
         return [*map(len, sets)], [*map(xxhash.xxh3_128_digest, sets)], list(keys)
 
-    def _list_shingles(self, texts: pa.Array) -> list[list[np.ndarray]]:
-        return [[hashes.view(np.int64) for hashes in hashed_sets(texts, self.width)]]
-
 
 def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     nodes = counted_keys(*stage_counted(wanted.select("node").distinct()))

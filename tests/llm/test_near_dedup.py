@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from runlore.llm import queries, queries_sql
+from runlore.frames import local_rows
+from runlore.llm import queries, queries_sql, reach
 from runlore.llm.near_dedup import BAND_WIDTH, NearDuplicates
 from runlore.llm.shingles import band_keys, hashed_sets, overlaps, similarity_sketches
 from tests.llm.corpora import documents, edited, odd_documents, prose, write_corpus
@@ -43,6 +44,18 @@ def test_the_query_matches_its_sql(spark):
     assert_matches_sql(queries.near_copies(spark, folder), folder, queries_sql.NEAR_COPIES)
 
 
+def test_reach_counts_the_shingles_found_in_other_components(spark, monkeypatch):
+    monkeypatch.setattr(reach, "SHINGLES_PER_SHARD", 300)
+    random = Random(3)
+    rows = [(n, " ".join(random.choices("abcdefghijk", k=20)), n % 7) for n in range(60)]
+    texts = local_rows(spark, rows, "node bigint, text string, component bigint")
+    expected = []
+    for node, text, component in rows:
+        others = (shingles(other, 3) for _, other, group in rows if group != component)
+        expected.append((node, len(shingles(text, 3) & set().union(*others))))
+    assert tuples(reach.reaches(texts, 3)) == expected
+
+
 def test_crowded_buckets_lose_no_link(spark, tmp_path):
     random = Random(2)
     base, passage, drifting = (prose(random, 150) for _ in range(3))

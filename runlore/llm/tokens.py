@@ -1,16 +1,17 @@
 """Token ids of texts, from a tokenizer file of the ``tokenizers`` library."""
 
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from runlore.llm.texts import Words, raw_bytes
+from runlore.llm.texts import Words
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 128
 # A tokenizer that gives this text the ids of its single words does not look across white space.
 _PROBE = " Two  words,\tit's\nall.\r\n1 2\v3\f'll \u0301 end "
 
@@ -19,15 +20,17 @@ class Encoder:
     """Gives the ids that the tokenizer gives, without special tokens, as bytes of ``ID_TYPE``.
 
     If the tokenizer drops white space, each spelling is encoded once and then remembered, which
-    is several times faster than encoding running text.
+    is several times faster than encoding running text. Common words come early, so the first
+    ``MAX_REMEMBERED_WORDS`` are the ones worth keeping.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
-        self._by_word = self._ids([_PROBE]).tobytes() == self._ids(_PROBE.split()).tobytes()
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._by_word = np.array_equal(self._ids([_PROBE]), self._ids(_PROBE.split()))
         if self._by_word:
             # No word holds a line break, so as a token of its own it marks where each word ends.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -37,21 +40,32 @@ class Encoder:
         if not self._by_word:
             return [self._ids([text]).tobytes() for text in texts.to_pylist()]
         words = Words.split(texts)
-        spelled = self._encode_words(words.vocabulary.to_numpy(zero_copy_only=False))
-        ids, word_bounds = raw_bytes(spelled.take(words.codes))
-        return [ids[start:stop].tobytes() for start, stop in pairwise(word_bounds[words.bounds])]
-
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
-        known = self._remembered
-        if len(known) > MAX_REMEMBERED_WORDS:
-            known.clear()
-        for new in batched([word for word in words if word not in known], WORDS_PER_CALL):
-            ids = self._ids(["\n".join(new) + "\n"])
-            ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n")) * ID_TYPE.itemsize
-            packed, spans = ids.tobytes(), pairwise([-ID_TYPE.itemsize, *ends.tolist()])
-            known.update(zip(new, (packed[start + ID_TYPE.itemsize : end] for start, end in spans)))
-        return pa.array([known[word] for word in words], pa.large_binary())
+        per_word = self._recall(words.vocabulary).take(words.codes)
+        ids, bounds = per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.bounds]
+        return [ids[start:stop].astype(ID_TYPE).tobytes() for start, stop in pairwise(bounds)]
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words."""
+        # The few words are hashed and the many known ones looked up, not the other way round.
+        wanted_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        if len(self._known_words) < MAX_REMEMBERED_WORDS:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        spellings = words.to_numpy(zero_copy_only=False)
+        calls = (spellings[n : n + WORDS_PER_CALL] for n in range(0, len(words), WORDS_PER_CALL))
+        ids = self._ids(["\n".join(some) + "\n" for some in calls])
+        is_end = ids == self._tokenizer.token_to_id("\n")
+        ends = np.flatnonzero(is_end) - np.arange(len(words))
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[~is_end])
 
     def _ids(self, texts: list[str]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.fromiter(chain(*(encoding.ids for encoding in encodings)), ID_TYPE)
+        encode = self._tokenizer.encode_batch_fast
+        encoded = (encode([text], add_special_tokens=False)[0].ids for text in texts)
+        return np.fromiter(chain.from_iterable(encoded), ID_TYPE)

@@ -65,7 +65,7 @@ def test_equal_lengths_leave_little_padding(length):
 def test_remembered_words_give_the_tokenizers_ids(name):
     definition = Path(tokenizer_file(name)).read_text("utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
-    parts = st.sampled_from([*" \n\t\v\x1c\x85\u00a0\u0301Σİ'", "'s", "<|endoftext|>", "word", "12"])
+    parts = st.sampled_from([*" \n\t\v\x1c\x85\u00a0\u0301Σİ'", "'s", "<|endoftext|>", "ab", "12"])
 
     @settings(deadline=None)
     @given(st.lists(st.lists(parts | st.text(max_size=3)).map("".join), min_size=1, max_size=4))

@@ -1,9 +1,13 @@
 from random import Random
 
+import pytest
+from pyspark import TaskContext
+
 import corpus_pipeline
 from runlore.frames import local_rows, stage
 from runlore.llm.queries import read_corpus
 from tests.llm.corpora import INSULTS, documents, edited, odd_documents, prose, write_corpus
+from tests.support import data_dir, tuples
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
@@ -40,3 +44,16 @@ def test_an_empty_corpus(spark, tmp_path):
     labels = local_rows(spark, [], "doc_id bigint, toxic int")
     folder = write_corpus(tmp_path, documents=documents(spark, []), labels=labels)
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["exact_dedup", "near_dedup", "packing"])
+def test_tasks_that_fail_midway_change_nothing(spark, name):
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    folder, apply = data_dir("sf0.001"), dict(corpus_pipeline.STAGES)[name]
+    docs = read_corpus(spark, folder)
+    retried = apply(spark, docs.mapInArrow(flaky, docs.schema), folder)
+    assert tuples(stage(retried)) == tuples(apply(spark, docs, folder))

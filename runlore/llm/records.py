@@ -3,18 +3,29 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_ROWS = 1000
 BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python ``BATCH_BYTES`` at a time, unless the session has a size.
+
+    A task holds several copies of its batch outside the heap, which adds up at Spark's default.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def map_records(
     rows: DataFrame, transform: Callable[[Iterator[dict]], Iterable[dict]], columns: str
 ) -> DataFrame:
     """Stream each partition through ``transform`` as dictionaries; absent keys become null."""
+    keep_batches_small(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from runlore.frames import spread
+from runlore.llm.records import keep_batches_small
 
 WHITESPACE = b" \t\n\v\f\r"
 PUNCTUATION = string.punctuation.encode()
@@ -22,7 +23,8 @@ ROW_BYTES = 1 << 10
 
 
 def share_out(rows: DataFrame) -> DataFrame:
-    """Give every core a part of a corpus that is too small to have a split for each."""
+    """Ready texts for Python: small batches, and a part for every core even of a small corpus."""
+    keep_batches_small(rows.sparkSession)
     return spread(rows, task_bytes=512 << 10, split_bytes=2 << 20)
 
 

@@ -44,11 +44,14 @@ def pack(
     if capacity < 1:
         raise ValueError("capacity must be positive.")
     context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    shared = context.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     ending = np.array(end_id, ID_TYPE).tobytes()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        # A worker keeps a broadcast value between tasks, and so the words that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         encoded = (
             (doc_id, ids + ending)
             for block, texts in blocks(batches)

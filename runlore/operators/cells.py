@@ -90,7 +90,8 @@ class CellIndex:
 
     def select(self, *columns: str) -> Self:
         """The same index, whose hits carry only these columns of their entries."""
-        return replace(self, entries=self.entries.select(*columns, "cell", "embedding"))
+        kept = dict.fromkeys([*columns, "cell", "embedding"])
+        return replace(self, entries=self.entries.select(*kept))
 
     def search(self, queries: DataFrame, search: Search, depth: int | None = None) -> DataFrame:
         """Each query's ranked hits, with true scores, among the entries of its nearest cells.

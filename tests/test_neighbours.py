@@ -282,8 +282,20 @@ def test_a_stored_index_is_fitted_once_and_moves_only_hits(spark, tmp_path, monk
     question = local_rows(spark, [(1, "late rows")], "question_id bigint, question string")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         shuffles = shuffled_columns(retrieval.question_contexts(question, index.open()))
-    # Each of the four hits is a hot key of so small a join, and so goes to two partitions.
-    assert {rows for columns, rows in shuffles if "content" in columns} == {4 * 2}
+    assert shuffles and not any("content" in columns for columns, _ in shuffles)
+    assert max(rows for _, rows in shuffles) <= 4
+
+
+def test_an_exact_search_fetches_the_same_texts_for_few_and_for_many_hits(spark, monkeypatch):
+    index, probes = read_tables(spark, data_dir("sf0.01"), "kb_index", "probe_searches")
+    contents = _column(stored(data_dir("sf0.01"), "kb_index"), "chunk_id", "content")
+    few = retrieval.search_by_vector(index, probes, "probe_id", 64)
+    assert shuffled_columns(few) == []
+    monkeypatch.setattr(retrieval, "MAX_BROADCAST_KEYS", 0)
+    many = retrieval.search_by_vector(index, probes, "probe_id", 64)
+    hits = records(few.orderBy("probe_id", "rank"))
+    assert hits and all(hit["content"] == contents[hit["chunk_id"]] for hit in hits)
+    assert records(many.orderBy("probe_id", "rank")) == hits
 
 
 def test_a_flood_of_copies_does_not_starve_the_cells(spark):

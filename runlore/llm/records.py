@@ -7,18 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_ROWS = 1000
-BATCH_BYTES = 8 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
+from runlore.batches import BATCH_BYTES, keep_batches_small
 
-def keep_batches_small(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python ``BATCH_BYTES`` at a time, unless the session has a size.
-
-    A task holds several copies of its batch outside the heap, which adds up at Spark's default.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+BATCH_ROWS = 1000
 
 
 def map_records(

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from runlore.batches import keep_batches_small
 from runlore.frames import spread
-from runlore.llm.records import keep_batches_small
 
 WHITESPACE = b" \t\n\v\f\r"
 PUNCTUATION = string.punctuation.encode()

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlore.batches import in_slices
 from runlore.frames import spread
 from runlore.functions.columns import ColumnOrName
 from runlore.functions.vectors import to_vectors
@@ -42,7 +43,7 @@ class Embedder:
 
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load()
-            for texts in batches:
+            for texts in in_slices(batches):
                 yield to_vectors(model(texts))
 
         return F.arrow_udf(embed, VECTOR)(text)

@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from runlore.batches import in_slices, keep_batches_small
 from runlore.errors import DocumentWriteError, MissingInputError
 from runlore.frames import local_rows, spread, stage
 from runlore.schemas import column_list
@@ -71,12 +72,13 @@ def write_documents(documents: DataFrame, folder: str, keep_content: bool = Fals
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = connect(uri)
-        for batch in batches:
+        for batch in in_slices(batches):
             files = zip(batch["file_name"].to_pylist(), batch["content"].to_pylist())
             errors = [_try_write(file_system, path, name, text or "") for name, text in files]
             yield batch.select(kept.names).append_column("error", pa.array(errors, pa.string()))
 
     Folder(documents.sparkSession, folder).create()
+    keep_batches_small(documents.sparkSession)
     tally = Observation()
     attempts = spread(documents).mapInArrow(write, f"{column_list(kept)}, error string")
     counts = [F.expr("count_if(error IS NULL) AS written"), F.expr("count(error) AS failed")]

@@ -10,6 +10,7 @@ from runlore.functions.vectors import to_vectors
 from runlore.operators.embedding import Embedder
 from runlore.operators.matching import Search
 from runlore.operators.neighbours import exact_neighbours
+from runlore.sources import documents
 from tests.support import tuples
 
 MB = 1 << 20
@@ -60,3 +61,11 @@ def test_an_exact_search_holds_few_vectors(spark, tasks, vectors):
     few = spark.createDataFrame(pa.table(vectors[:5]))
     exact_neighbours(few, few.withColumnRenamed("id", "query"), Search("query", ("id",), 256, 4))
     assert _peak_bytes(tasks[0], vectors) < 12 * MB
+
+
+def test_writing_holds_few_documents(spark, tasks, tmp_path):
+    names = [f"{number}.md" for number in range(200)]
+    pages = pa.record_batch({"file_name": names, "content": ["a" * 100_000] * 200})
+    documents.write_documents(spark.createDataFrame(pa.table(pages[:1])), str(tmp_path))
+    assert _peak_bytes(tasks[0], pages) < 4 * MB
+    assert [(tmp_path / name).stat().st_size for name in names] == [100_000] * 200

@@ -44,4 +44,6 @@ def packed(rows: DataFrame, name: str) -> DataFrame:
 
 def unpacked(value: pa.BinaryScalar) -> pa.Table:
     """The rows of one ``packed`` value."""
+    # Arrow would otherwise keep the memory of the values that were unpacked before.
+    pa.default_memory_pool().release_unused()
     return pa.ipc.open_stream(value.as_buffer()).read_all()

@@ -32,8 +32,8 @@ TILE_ROWS = 16_384
 TILES_PER_TASK = 4
 # Fewer comparisons than this do not repay the start of a task.
 MIN_TASK_PAIRS = 1_000_000
-# The vector elements and visited cells of all the queries that a task holds at once.
-BLOCK_NUMBERS = 1 << 22
+# What a task holds of its queries: a vector element or a visited cell counts 1, and a hit more.
+BLOCK_NUMBERS, NUMBERS_PER_HIT = 1 << 22, 32
 # The fewest tasks among which one block of queries divides a large index.
 MIN_LANES = 4
 _TILE = ["query_part", "entry_part"]
@@ -121,8 +121,8 @@ class CellIndex:
         log.info("The search compares %d pairs.", pairs := visitors @ sizes)
         shelves = max(1, math.ceil(sizes[visitors > 0].sum() / TILE_ROWS))
         if shelves > 1 and len(sizes) > 1:
-            numbers = count * (search.dimensions + min(depth, len(sizes)))
-            blocks = math.ceil(numbers / BLOCK_NUMBERS)
+            per_query = search.dimensions + min(depth, len(sizes)) + NUMBERS_PER_HIT * search.k
+            blocks = math.ceil(count * per_query / BLOCK_NUMBERS)
             return search.rank(_sweep(asked, entries, search, route, blocks, shelves))
         cores = asked.sparkSession.sparkContext.defaultParallelism
         blocks = math.ceil(max(1, count / TILE_ROWS, min(cores, pairs / MIN_TASK_PAIRS)))

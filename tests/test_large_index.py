@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, data_dir, directions, tuples
 SEARCHES = [
     "prepare_request_context",
     "answer_questions",
+    "approximate_similarity_search",
 ]
 
 

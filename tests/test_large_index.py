@@ -14,6 +14,7 @@ SEARCHES = [
     "prepare_request_context",
     "answer_questions",
     "approximate_similarity_search",
+    "search_synced_index",
 ]
 
 

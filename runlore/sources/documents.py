@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from runlore.batches import in_slices, keep_batches_small
+from runlore.batches import SLICE_BYTES, in_slices, keep_batches_small
 from runlore.errors import DocumentWriteError, MissingInputError
 from runlore.frames import local_rows, spread, stage
 from runlore.schemas import column_list
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 MAX_NAME_BYTES = 255
 FILES_PER_TASK = 5_000
-BYTES_PER_BATCH = 16 << 20
+BYTES_PER_BATCH = SLICE_BYTES
 NAMES_PER_PAGE = 100_000
 _NAME = "file_name string"
 

@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from runlore.functions.vectors import to_vectors
 from runlore.operators.embedding import Embedder
@@ -69,3 +70,12 @@ def test_writing_holds_few_documents(spark, tasks, tmp_path):
     documents.write_documents(spark.createDataFrame(pa.table(pages[:1])), str(tmp_path))
     assert _peak_bytes(tasks[0], pages) < 4 * MB
     assert [(tmp_path / name).stat().st_size for name in names] == [100_000] * 200
+
+
+def test_reading_holds_few_documents_and_cuts_none(tmp_path):
+    pages = {f"{number}.md": "a" * 100_000 for number in range(100)} | {"long.md": "b" * 2 * MB}
+    for name, text in pages.items():
+        (tmp_path / name).write_text(text)
+    batches = list(documents._read_files(fs.LocalFileSystem(), str(tmp_path), [*pages]))
+    assert pa.Table.from_batches(batches)["content"].to_pylist() == [*pages.values()]
+    assert max(batch.nbytes for batch in batches) < 4 * MB

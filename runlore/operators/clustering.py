@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlore.batches import in_slices
 from runlore.errors import IntegrityError
 from runlore.functions.vectors import (
     ArrowRows,
@@ -73,7 +74,7 @@ def draw_directions(vectors: DataFrame, row_count: int, dimensions: int, cells:
     def lowest(share: float) -> np.ndarray:
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scatter = 1e6 * np.random.default_rng(0).normal(size=dimensions)
-            for batch in batches:
+            for batch in in_slices(batches):
                 _, points = usable_rows(batch, dimensions)
                 draws, first = np.unique((points.round(5) * scatter).sum(1) % 1, return_index=True)
                 drawn = to_vectors(points[first[draws < share]], np.float64)
@@ -101,7 +102,10 @@ def cell_of(entries: DataFrame, centres: np.ndarray) -> Column:
         cells[rows["row"].to_numpy()] = nearest_centre(points, shared.value)
         return pa.array(cells, mask=cells < 0)
 
-    return F.arrow_udf(place, "int")("embedding")
+    def place_all(vectors: pa.Array) -> pa.Array:
+        return pa.concat_arrays([place(some) for some in in_slices([vectors])])
+
+    return F.arrow_udf(place_all, "int")("embedding")
 
 
 def with_cells(entries: DataFrame, dividers: np.ndarray, centres: np.ndarray) -> DataFrame:
@@ -148,7 +152,9 @@ def _refine(
         return rows["cell"].to_numpy(), to_matrix(rows["totals"], width)
 
     columns = "cell bigint, totals array<double>"
-    parts = vectors.select("embedding").mapInArrow(lambda rows: add_up(map(placed, rows)), columns)
+    parts = vectors.select("embedding").mapInArrow(
+        lambda rows: add_up(map(placed, in_slices(rows))), columns
+    )
     merged = parts.repartition("cell").mapInArrow(lambda rows: add_up(map(unpacked, rows)), columns)
     used, totals = unpacked(merged.toArrow())
     # An empty cell keeps its centre.

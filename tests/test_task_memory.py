@@ -8,6 +8,7 @@ import pytest
 from pyarrow import fs
 
 from runlore.functions.vectors import to_vectors
+from runlore.operators.clustering import draw_directions, fit_centres
 from runlore.operators.embedding import Embedder
 from runlore.operators.matching import Search
 from runlore.operators.neighbours import exact_neighbours
@@ -79,3 +80,12 @@ def test_reading_holds_few_documents_and_cuts_none(tmp_path):
     batches = list(documents._read_files(fs.LocalFileSystem(), str(tmp_path), [*pages]))
     assert pa.Table.from_batches(batches)["content"].to_pylist() == [*pages.values()]
     assert max(batch.nbytes for batch in batches) < 4 * MB
+
+
+def test_fitting_cells_holds_few_vectors(spark, tasks, vectors):
+    few = spark.createDataFrame(pa.table(vectors[:1_000]))
+    seeds = draw_directions(few, 1_000, 256, 4)
+    assert _peak_bytes(tasks[0], vectors) < 12 * MB
+    tasks.clear()
+    fit_centres(few, seeds, passes=1)
+    assert _peak_bytes(tasks[0], vectors) < 12 * MB

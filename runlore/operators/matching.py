@@ -71,10 +71,11 @@ class Search:
                 floors[counts == self.k] = score[counts.cumsum()[counts == self.k] - 1]
         found, query, score = self._merged(held)
         asked = queries.take(query)
+        rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
         return pa.table(
             [*asked.columns, *found.columns, pa.array(score)],
             [*asked.column_names, *found.column_names, "score"],
-        )
+        ).filter(rank <= asked["k"].to_numpy())
 
     def rank(self, hits: DataFrame) -> DataFrame:
         """Merge the hits of all tasks into each query's best, with their ``rank`` from 1."""

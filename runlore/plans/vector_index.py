@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlore.errors import MissingInputError
-from runlore.frames import spread, stage_counted
+from runlore.frames import stage_counted
 from runlore.operators.cells import CellIndex, Cells
 from runlore.operators.chunking import change_feed
 from runlore.operators.clustering import cell_of
@@ -112,13 +112,16 @@ class VectorIndex:
     def _build(self, chunks: DataFrame) -> int:
         require_key(chunks, "chunk_id")
         entries = chunks.selectExpr("chunk_id", *CHUNK_VALUES, *_NO_REVISION, "false AS changed")
-        return self._store_all(spread(entries))
+        return self._store_all(entries)
 
     def _store_all(self, entries: DataFrame) -> int:
+        # Shuffling before embedding shares out that work, and the vectors never have to move.
+        entries = self.table.in_buckets(entries)
         embedded, count = stage_counted(with_embedding(entries, "content", self.embedder))
         cells = Cells.fit(embedded, count, self.embedder.dimensions, self.cells)
         cells.save(self.table.spark, self._cells_path(label := uuid.uuid4().hex))
-        self.table.replace(embedded.withColumn("cell", cell_of(embedded, cells.centres)), label)
+        placed = embedded.withColumn("cell", cell_of(embedded, cells.centres))
+        self.table.replace(placed, label, is_bucketed=True)
         log.info("The index holds %d entries and is %s.", count, "ready" if count else "not ready")
         return count
 

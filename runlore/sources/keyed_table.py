@@ -13,7 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlore.frames import RowCounter, estimated_bytes, local_rows, stage_counted
+from runlore.frames import (
+    MIN_TASK_BYTES,
+    SPLIT_BYTES,
+    RowCounter,
+    estimated_bytes,
+    local_rows,
+    stage_counted,
+)
 from runlore.functions.columns import sql_string
 from runlore.session import on_one_machine
 from runlore.sources.storage import Folder
@@ -93,12 +100,24 @@ class KeyedTable:
             .fillna({"is_stored": False})
         )
 
-    def replace(self, rows: DataFrame, label: str = "") -> int:
-        """Make ``rows`` the whole table, in one bucket per shuffle partition, and count them."""
-        number, buckets = self.versions.latest(), self.spark.sparkContext.defaultParallelism
-        if not on_one_machine(self.spark):
-            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        base, count = self._write(_flagged(rows).repartition(buckets, *self.key), buckets)
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` into the buckets of a new base; small buckets share a partition."""
+        cores, size = self.spark.sparkContext.defaultParallelism, estimated_bytes(rows)
+        bucketed = rows.repartition(self._new_buckets(), *self.key)
+        if size >= cores * SPLIT_BYTES:
+            return bucketed
+        return bucketed.coalesce(min(cores, 1 + size // MIN_TASK_BYTES))
+
+    def replace(self, rows: DataFrame, label: str = "", is_bucketed: bool = False) -> int:
+        """Make ``rows`` the whole table, in one bucket per shuffle partition, and count them.
+
+        ``is_bucketed`` spares the shuffle for rows that still lie as ``in_buckets`` left them.
+        Other rows would be stored just as correctly, but in many small files.
+        """
+        number, buckets = self.versions.latest(), self._new_buckets()
+        if not is_bucketed:
+            rows = rows.repartition(buckets, *self.key)
+        base, count = self._write(_flagged(rows), buckets)
         self.versions.publish(number + 1, *State(base, "", str(buckets), label))
         return count
 
@@ -123,6 +142,11 @@ class KeyedTable:
         self.versions.publish(number + 1, *state._replace(**folders))
         return count
 
+    def _new_buckets(self) -> int:
+        if on_one_machine(self.spark):
+            return self.spark.sparkContext.defaultParallelism
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _stored(self, state: State | None) -> DataFrame:
         if state is None:
             return local_rows(self.spark, [], f"{self.columns}, deleted boolean")

@@ -1,6 +1,7 @@
 """Searches of an index that is too large for one task to hold."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from runlore.cli import named_queries
@@ -8,7 +9,17 @@ from runlore.frames import local_rows, stage
 from runlore.operators import cells
 from runlore.operators.cells import CellIndex
 from runlore.operators.matching import Search
-from tests.support import assert_same_rows, data_dir, directions, tuples
+from runlore.plans.vector_index import VectorIndex
+from runlore.sources.keyed_table import KeyedTable
+from runlore.sources.tables import read_table
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    directions,
+    shuffled_columns,
+    tuples,
+    write_tables,
+)
 
 SEARCHES = [
     "prepare_request_context",
@@ -60,3 +71,28 @@ def test_ties_and_groups_are_settled_across_shelves_and_blocks(spark, monkeypatc
     spec = Search("query", ("family", "entry"), 4, 5, one_per_group=one_per_group)
     hits = CellIndex.build(entries, 4, cells=6).search(queries, spec, depth=6)
     assert_same_rows(tuples(hits.drop("cell")), expected)
+
+
+def test_a_task_passes_on_no_more_hits_than_each_query_asks_for():
+    queries = pa.table({"query": [1, 2, 3], "k": [1, 3, 9], "embedding": [[1.0, 0.0]] * 3})
+    entries = pa.table({"entry": range(20), "embedding": [[1.0, n / 10] for n in range(20)]})
+    hits = Search("query", ("entry",), 2, 8).hits(queries, [entries[2:], entries[:2]])
+    expected = [(query, n) for query, k in ((1, 1), (2, 3), (3, 8)) for n in range(k)]
+    assert [(hit["query"], hit["entry"]) for hit in hits.to_pylist()] == expected
+
+
+def test_a_build_shuffles_no_vectors_and_writes_one_file_per_bucket(spark, tmp_path, monkeypatch):
+    chunks = [{"chunk_id": f"{n:03}", "content": f"page {n} of part {n % 7}"} for n in range(300)]
+    folder = write_tables(tmp_path, kb_chunks=chunks)
+    write, moved = KeyedTable._write, set()
+
+    def watched_write(table, rows, buckets):
+        moved.update(*(columns for columns, _ in shuffled_columns(rows)))
+        return write(table, rows, buckets)
+
+    monkeypatch.setattr(KeyedTable, "_write", watched_write)
+    index = VectorIndex(spark, str(tmp_path / "index"))
+    index.build(read_table(spark, folder, "kb_chunks").repartition(5))
+    assert "embedding" not in moved
+    assert len(index.read().inputFiles()) <= int(index.table.state().buckets)
+    assert tuples(index.read(), "chunk_id", "content") == [tuple(c.values()) for c in chunks]
